@@ -49,8 +49,8 @@ def _lookup(values: list[int], index: Column) -> Column:
 
 def json_level_code(level_text: Column) -> Column:
     """Code of a JSON level text; NULL, unknown or lower-case text gives 0."""
-    return first_match([(level_text == name, F.lit(code)) for name, code in JSON_LEVELS.items()],
-                       F.lit(0))
+    codes = F.create_map(*[x for name, code in JSON_LEVELS.items() for x in (F.lit(name), F.lit(code))])
+    return F.coalesce(F.try_element_at(codes, level_text), F.lit(0))
 
 
 def nginx_level_code(level_prefix: Column) -> Column:

@@ -6,35 +6,42 @@ executors and never call back into Python.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Control character used to join captured groups; lines that contain it take a
-# slower but exact path.
+# Control character used to join captured groups. A line that already holds
+# it has it read as U+FFFD, so the split below can never misalign.
 _SEP = "\u0001"
 
 
-def regex_groups(text: Column, pattern: str, n: int) -> tuple[Column, list[Column]]:
-    """Match an anchored ``pattern`` once and return ``(matched, [group1..groupN])``.
+def regex_parts(text: Column, pattern: str, n: int) -> Column:
+    """Match an anchored ``pattern`` once and return its groups as one array.
 
     ``regexp_extract`` re-runs the whole regular expression for every group it
-    returns. A nine-group grammar would scan each line nine times, so instead
-    the line is rewritten in a single ``regexp_replace`` into its groups joined
-    by a control character and split once. Groups that did not take part in the
-    match come back as ``''``, as with ``regexp_extract``. Unmatched text gives
-    ``matched`` false and NULL groups. Text that already holds the separator
-    falls back to one ``regexp_extract`` per group, so the result is exact for
-    every input.
+    returns, so a nine-group grammar would scan each line nine times. Instead
+    the line is rewritten in a single ``regexp_replace`` into its groups, each
+    preceded by a control character, and split once. A match gives
+    ``['', g1, .., gn]`` (groups that did not take part are ``''``); no match
+    gives ``[text]``. Read groups with :func:`part` and :func:`parts_matched`.
+
+    The array should be materialised as a column of its own (one ``select``)
+    before its groups are read, so the expression runs once per row.
     """
+    safe = F.replace(text, F.lit(_SEP), F.lit("\ufffd"))
     replacement = _SEP + _SEP.join(f"${i}" for i in range(1, n + 1))
-    rewritten = F.regexp_replace(text, "(?s)" + pattern + ".*", replacement)
-    parts = F.split(rewritten, _SEP, -1)
-    slow = F.array(F.lit(""), *[F.regexp_extract(text, pattern, i) for i in range(1, n + 1)])
-    has_sep = text.contains(_SEP)
-    arr = F.when(has_sep, slow).otherwise(parts)
-    matched = F.when(has_sep, text.rlike(pattern)).otherwise(rewritten.startswith(_SEP))
-    groups = [F.when(matched, F.get(arr, i)) for i in range(1, n + 1)]
-    return matched, groups
+    return F.split(F.regexp_replace(safe, "(?s)" + pattern + ".*", replacement), _SEP, -1)
+
+
+def part(parts: Column, i: int) -> Column:
+    """Group ``i`` (from 1) of :func:`regex_parts`; NULL when the pattern did not match."""
+    return F.get(parts, i)
+
+
+def parts_matched(parts: Column) -> Column:
+    """True when the :func:`regex_parts` array comes from a match."""
+    return F.size(parts) > 1
 
 
 def leading_digits(text: Column) -> Column:
@@ -83,6 +90,11 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
 
 
-def icontains_any(lowered: Column, needles: list[str]) -> Column:
-    """``contains_any`` on text already passed through ``ascii_lower``."""
-    return contains_any(lowered, [n.lower() for n in needles])
+def icontains_any(text: Column, needles: list[str]) -> Column:
+    """True when ``text`` contains one of ``needles``, ignoring ASCII case only.
+
+    One regular expression per rule: Java's ``(?i)`` without the Unicode flag
+    folds ASCII letters and nothing else, which is exactly the rule semantics.
+    """
+    pattern = "(?i)(?:" + "|".join(re.escape(n) for n in needles) + ")"
+    return F.coalesce(text, F.lit("")).rlike(pattern)

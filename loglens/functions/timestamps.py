@@ -3,6 +3,10 @@
 Zone offsets and fractions are ignored on purpose: the logs are compared on one
 wall-clock axis, and a time that names no real moment (30 February, hour 24,
 second 60) becomes NULL instead of rolling over into the next day.
+
+Each layout is matched once with :func:`regex_parts`; the ``*_parts`` helpers
+return that array (materialise it as a column) and the ``ts_from_*`` helpers
+build the timestamp from it.
 """
 
 from __future__ import annotations
@@ -10,59 +14,95 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loglens.functions.text import digits_to_int, regex_groups
+from loglens.functions.text import digits_to_int, part, regex_parts
 
 # English month abbreviations, in calendar order, as written in Apache and
 # syslog time stamps (case-sensitive).
 MONTH_ABBREVIATIONS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun",
                        "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
-_MONTHS = F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS])
+# dd/Mon/yyyy:HH:mm:ss at the start of an access-log bracket.
+APACHE_TIME = r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})"
+# yyyy-MM-ddTHH:mm:ss at the start of a JSON timestamp value; the T is required.
+ISO_TIME = r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})"
+# yyyy/MM/dd HH:mm:ss at the start of an Nginx error line.
+NGINX_TIME = r"^(\d{4})/(\d{1,2})/(\d{1,2}) +(\d{1,2}):(\d{1,2}):(\d{1,2})"
+# HH:mm:ss, the whole syslog clock field.
+SYSLOG_CLOCK = r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$"
 
 
 def month_number(abbrev: Column) -> Column:
-    """1-12 for a case-sensitive English month abbreviation, 0 otherwise."""
-    return F.coalesce(F.array_position(_MONTHS, abbrev), F.lit(0)).cast("int")
+    """1-12 for a case-sensitive English month abbreviation, NULL otherwise."""
+    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
+                            for x in (F.lit(m), F.lit(i + 1))])
+    return F.try_element_at(months, abbrev)
 
 
 def utc_timestamp(year: Column, month: Column, day: Column,
                   hour: Column, minute: Column, second: Column) -> Column:
-    """Timestamp of the given UTC wall-clock fields; NULL unless they name a real moment."""
-    ts = F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC"))
-    return F.when((second >= 0) & (second < 60), ts)
+    """Timestamp of the given UTC wall-clock fields; NULL unless they name a real moment.
+
+    ``make_timestamp`` reads second 60 as the next minute, so it is refused here.
+    """
+    sec = F.when(second < 60, second)
+    return F.try_make_timestamp(year, month, day, hour, minute, sec, F.lit("UTC"))
+
+
+def _n(parts: Column, i: int) -> Column:
+    return digits_to_int(part(parts, i), "int")
+
+
+def apache_time_parts(bracket_text: Column) -> Column:
+    return regex_parts(bracket_text, APACHE_TIME, 6)
+
+
+def ts_from_apache_parts(parts: Column) -> Column:
+    """Timestamp from :func:`apache_time_parts`; the zone offset is ignored."""
+    return F.when(F.size(parts) > 1, utc_timestamp(
+        _n(parts, 3), month_number(part(parts, 2)), _n(parts, 1),
+        _n(parts, 4), _n(parts, 5), _n(parts, 6)))
 
 
-def ts_apache(bracket_text: Column) -> Column:
-    """``dd/Mon/yyyy:HH:mm:ss`` at the start of the bracket text, offset ignored."""
-    matched, (d, mon, y, h, mi, s) = regex_groups(
-        bracket_text, r"^(\d{1,2})/([A-Za-z]{3})/(\d{4}):(\d{1,2}):(\d{1,2}):(\d{1,2})", 6)
-    return F.when(matched, utc_timestamp(digits_to_int(y), month_number(mon), digits_to_int(d),
-                                         digits_to_int(h), digits_to_int(mi), digits_to_int(s)))
+def iso_time_parts(text: Column) -> Column:
+    return regex_parts(text, ISO_TIME, 6)
 
 
-def ts_iso8601(text: Column) -> Column:
-    """Leading ``yyyy-MM-ddTHH:mm:ss``; fraction and zone are ignored, the ``T`` is required."""
-    matched, (y, mo, d, h, mi, s) = regex_groups(
-        text, r"^(\d{4})-(\d{1,2})-(\d{1,2})T(\d{1,2}):(\d{1,2}):(\d{1,2})", 6)
-    return F.when(matched, utc_timestamp(digits_to_int(y), digits_to_int(mo), digits_to_int(d),
-                                         digits_to_int(h), digits_to_int(mi), digits_to_int(s)))
+def nginx_time_parts(line: Column) -> Column:
+    return regex_parts(line, NGINX_TIME, 6)
 
 
-def ts_syslog(month_text: Column, day_text: Column, clock_text: Column, year: Column) -> Column:
-    """Syslog ``Mon d HH:mm:ss`` fields placed in ``year`` (syslog carries no year)."""
-    matched, (h, mi, s) = regex_groups(clock_text, r"^(\d{1,2}):(\d{1,2}):(\d{1,2})$", 3)
+def ts_from_ymd_parts(parts: Column) -> Column:
+    """Timestamp from :func:`iso_time_parts` or :func:`nginx_time_parts`."""
+    return F.when(F.size(parts) > 1, utc_timestamp(
+        _n(parts, 1), _n(parts, 2), _n(parts, 3), _n(parts, 4), _n(parts, 5), _n(parts, 6)))
+
+
+def syslog_clock_parts(clock_text: Column) -> Column:
+    return regex_parts(clock_text, SYSLOG_CLOCK, 3)
+
+
+def ts_from_syslog(month_text: Column, day_text: Column, clock_parts: Column,
+                   year: Column) -> Column:
+    """Syslog ``Mon d HH:mm:ss`` placed in ``year`` (syslog carries no year)."""
     day_ok = day_text.rlike(r"^\d{1,2}$")
-    return F.when(matched & day_ok,
-                  utc_timestamp(year, month_number(month_text), digits_to_int(day_text),
-                                digits_to_int(h), digits_to_int(mi), digits_to_int(s)))
+    return F.when(day_ok & (F.size(clock_parts) > 1), utc_timestamp(
+        year, month_number(month_text), digits_to_int(day_text, "int"),
+        _n(clock_parts, 1), _n(clock_parts, 2), _n(clock_parts, 3)))
+
+
+def utc_wall_clock(ts: Column) -> Column:
+    """``ts`` shifted so that rendering it in the session time zone shows UTC wall-clock time."""
+    return F.to_utc_timestamp(ts, F.current_timezone())
+
+
+def utc_text(ts: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
+    """``ts`` formatted as UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(utc_wall_clock(ts), pattern)
 
 
-def ts_nginx(line: Column) -> Column:
-    """Leading ``yyyy/MM/dd HH:mm:ss`` of an Nginx error line."""
-    matched, (y, mo, d, h, mi, s) = regex_groups(
-        line, r"^(\d{4})/(\d{2})/(\d{2}) (\d{2}):(\d{2}):(\d{2})", 6)
-    return F.when(matched, utc_timestamp(digits_to_int(y), digits_to_int(mo), digits_to_int(d),
-                                         digits_to_int(h), digits_to_int(mi), digits_to_int(s)))
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of ``ts``."""
+    return F.to_date(utc_wall_clock(ts))
 
 
 def event_epoch(ts: Column) -> Column:

@@ -1,0 +1 @@
+"""Jobs: each reads stored tables or log folders and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Sources and sinks: stored tables, log directories and rendered log lines."""
