@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens import MODE_BITS, MODES
+from loglens.functions.cache import expression_cache
 from loglens.functions.levels import category_names, severity_name
 from loglens.functions.timestamps import utc_text
 from loglens.operators import classify as C
@@ -51,24 +52,35 @@ def classify_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None =
     """
     if keep is None:
         keep = [c for c in ("source_file", "line_no") if c in lines.columns]
+    parsed, rules, outputs = classify_layers()
+    df = P.parse_lines(lines, year=year, keep=keep)
+    df = df.select("*", parsed.alias("parsed"))
+    df = df.select("*", *rules)
+    return df.select(*keep, *outputs)
+
+
+@expression_cache
+def classify_layers() -> tuple[Column, list[Column], list[Column]]:
+    """``parsed``, the rule-condition columns and the output columns of :func:`classify_lines`."""
     c = F.col
     fmt = c("format")
-    df = P.parse_lines(lines, year=year, keep=keep)
     parsed = F.when(fmt == "apache", c("apache_accepted")).otherwise(fmt != "unknown")
-    df = df.withColumn("parsed", parsed)
 
     def on(f: str, rules: dict[str, Column]) -> dict[str, Column]:
         return {k: F.when((fmt == f) & c("parsed"), v) for k, v in rules.items()}
 
     # Rule conditions, one column each, evaluated once per row on their own format.
-    df, ra = C.with_rules(df, on("apache", C.apache_rules(
-        c("apache_url"), c("apache_status_code"), c("apache_response_size"),
-        F.coalesce(c("apache_user_agent"), F.lit("")))), "_ra_")
-    df, rj = C.with_rules(df, on("json", C.json_rules(
-        c("json_level"), c("json_service"), c("json_message"))), "_rj_")
-    df, rs = C.with_rules(df, on("syslog", C.syslog_rules(
-        c("syslog_service"), c("syslog_message"), c("syslog_is_sudo_attempt"))), "_rs_")
-    df, rn = C.with_rules(df, on("nginx", C.nginx_rules(c("nginx_message"))), "_rn_")
+    per_format = {
+        "_ra_": on("apache", C.apache_rules(
+            c("apache_url"), c("apache_status_code"), c("apache_response_size"),
+            F.coalesce(c("apache_user_agent"), F.lit("")))),
+        "_rj_": on("json", C.json_rules(c("json_level"), c("json_service"), c("json_message"))),
+        "_rs_": on("syslog", C.syslog_rules(
+            c("syslog_service"), c("syslog_message"), c("syslog_is_sudo_attempt"))),
+        "_rn_": on("nginx", C.nginx_rules(c("nginx_message"))),
+    }
+    rules = [col.alias(prefix + k) for prefix, group in per_format.items() for k, col in group.items()]
+    ra, rj, rs, rn = ({k: c(prefix + k) for k in group} for prefix, group in per_format.items())
 
     outcomes = {
         "apache": C.apache_outcome(ra, c("apache_method"), c("apache_url"),
@@ -87,8 +99,8 @@ def classify_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None =
     def field(**per_format: Column) -> Column:
         return F.when(c("parsed"), _pick(fmt, per_format))
 
-    return df.select(
-        *keep, "format", "parsed",
+    outputs = [
+        c("format"), c("parsed"),
         field(apache=c("apache_ts"), json=c("json_ts"), syslog=c("syslog_ts"),
               nginx=c("nginx_ts")).alias("ts"),
         field(apache=P.empty_to_null(c("apache_ip")), json=c("json_ip"),
@@ -110,7 +122,8 @@ def classify_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None =
         outcome(0).cast("int").alias("event_types"),
         outcome(1).cast("int").alias("severity"),
         outcome(2).alias("description"),
-    )
+    ]
+    return parsed, rules, outputs
 
 
 def barrier(df: DataFrame) -> DataFrame:

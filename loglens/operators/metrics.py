@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens import MODE_BITS, MODES
+from loglens.functions.cache import expression_cache
 from loglens.operators.events import event_address
 
 SUMMARY_COUNTERS = ["total", "parsed", "info", "warn", "error", "critical", "http_4xx",
@@ -68,12 +69,18 @@ def counters_by_mode(events: DataFrame, modes: list[str] | None = None,
     Columns: ``group_by`` columns, mode, then total, parsed, info, warn, error,
     critical, http_4xx, http_5xx, security, performance.
     """
-    modes = modes or MODES
     group_by = group_by or []
+    aggs, rows = counter_expressions(tuple(modes or MODES))
+    grouped = events.groupBy(*group_by).agg(*aggs) if group_by else events.agg(*aggs)
+    return grouped.select(*group_by, rows)
+
+
+@expression_cache
+def counter_expressions(modes: tuple[str, ...]) -> tuple[list[Column], Column]:
+    """Aggregate expressions of all counters, and the generator that lays them out per mode."""
     aggs = [c.alias(f"_{k}") for k, c in _shared_counters().items()]
     for m in modes:
         aggs += [c.alias(f"_{m}_{k}") for k, c in _mode_counters(m).items()]
-    grouped = events.groupBy(*group_by).agg(*aggs) if group_by else events.agg(*aggs)
 
     def row(m: str) -> Column:
         vals = []
@@ -82,7 +89,7 @@ def counters_by_mode(events: DataFrame, modes: list[str] | None = None,
             vals.append(F.col(name).cast("bigint").alias(k))
         return F.struct(F.lit(m).alias("mode"), *vals)
 
-    return grouped.select(*group_by, F.inline(F.array(*[row(m) for m in modes])))
+    return aggs, F.inline(F.array(*[row(m) for m in modes]))
 
 
 def summary(events: DataFrame, modes: list[str] | None = None) -> DataFrame:

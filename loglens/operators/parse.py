@@ -29,6 +29,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.cache import expression_cache
 from loglens.functions.json_fields import json_raw, json_value
 from loglens.functions.levels import json_level_code, nginx_level_code
 from loglens.functions.text import (contains_any, digits_to_int, empty_to_null, leading_int, part,
@@ -120,14 +121,21 @@ def parse_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None = Non
     """
     if keep is None:
         keep = [c for c in ("source_file", "line_no") if c in lines.columns]
-    formats = formats or FORMATS
+    l1, l2, l3 = parse_layers(tuple(formats or FORMATS), year)
+    df = with_format(non_empty(lines))
+    df = df.select(*keep, "format", "line", *l1)
+    df = df.select(*keep, "format", "line", *l2)
+    return df.select(*keep, "format", "line", *l3)
+
+
+@expression_cache
+def parse_layers(formats: tuple[str, ...], year: int) -> tuple[list[Column], ...]:
+    """The three projection layers of :func:`parse_lines`, built once per Spark context."""
     line, fmt = F.col("line"), F.col("format")
 
     def on(f: str, value: Column) -> Column:
         return F.when(fmt == f, value)
 
-    df = with_format(non_empty(lines))
-
     # Layer 1: one pass of each grammar over the line.
     l1 = []
     if "apache" in formats:
@@ -154,7 +162,6 @@ def parse_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None = Non
                   ).alias("nginx_connection_id"),
                on("nginx", F.regexp_extract(line, NGINX_MESSAGE_PATTERN, 1)).alias("nginx_message"),
                on("nginx", F.regexp_extract(line, NGINX_CLIENT_PATTERN, 1)).alias("_nip")]
-    df = df.select(*keep, "format", "line", *l1)
 
     # Layer 2: typed fields read out of the captured groups.
     l2 = []
@@ -200,7 +207,6 @@ def parse_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None = Non
                on("nginx", digits_to_int(part(npt, 2), "int")).alias("nginx_tid"),
                F.col("nginx_connection_id"), F.col("nginx_message"),
                empty_to_null(F.col("_nip")).alias("nginx_ip")]
-    df = df.select(*keep, "format", "line", *l2)
 
     # Layer 3: timestamps and syslog flags.
     l3 = []
@@ -225,7 +231,7 @@ def parse_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None = Non
     if "nginx" in formats:
         l3 += [(ts_from_ymd_parts(F.col("_nt")) if c == "ts" else F.col(f"nginx_{c}"))
                .alias(f"nginx_{c}") for c in NGINX_COLUMNS]
-    return df.select(*keep, "format", "line", *l3)
+    return l1, l2, l3
 
 
 def _format_rows(lines: DataFrame, fmt: str, columns: list[str], keep: list[str],
