@@ -6,8 +6,6 @@ executors and never call back into Python.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -77,24 +75,17 @@ def contains_any(text: Column, needles: list[str]) -> Column:
     return cond
 
 
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_LOWER = "abcdefghijklmnopqrstuvwxyz"
-
-
-def ascii_lower(text: Column) -> Column:
-    """Lower-case ASCII letters only, leaving every other character as it is.
+def fold_case(text: Column) -> Column:
+    """Lower-cases ``text`` so that comparing it ignores ASCII case and nothing else.
 
-    Keyword rules ignore ASCII case and nothing else; Unicode lower-casing could
-    turn a non-ASCII letter into an ASCII one and create a false match.
+    Unicode lower-casing turns exactly two non-ASCII characters into ASCII
+    letters (U+0130 and U+212A, which become 'i' and 'k'); they are replaced by
+    U+FFFD first, so no keyword can match through them. NULL becomes ''.
+    Materialise the result as a column when several rules test it.
     """
-    return F.translate(F.coalesce(text, F.lit("")), _UPPER, _LOWER)
+    return F.lower(F.translate(F.coalesce(text, F.lit("")), "\u0130\u212a", "\ufffd\ufffd"))
 
 
-def icontains_any(text: Column, needles: list[str]) -> Column:
-    """True when ``text`` contains one of ``needles``, ignoring ASCII case only.
-
-    One regular expression per rule: Java's ``(?i)`` without the Unicode flag
-    folds ASCII letters and nothing else, which is exactly the rule semantics.
-    """
-    pattern = "(?i)(?:" + "|".join(re.escape(n) for n in needles) + ")"
-    return F.coalesce(text, F.lit("")).rlike(pattern)
+def icontains_any(folded: Column, needles: list[str]) -> Column:
+    """True when the :func:`fold_case` text contains one of ``needles``, ignoring ASCII case."""
+    return contains_any(folded, [n.lower() for n in needles])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from loglens.functions.levels import (ERROR, PERFORMANCE, SECURITY, TRAFFIC, json_level_code,
                                       nginx_base_severity, nginx_level_code, severity_name,
                                       syslog_base_severity)
-from loglens.functions.text import contains_any, head, icontains_any
+from loglens.functions.text import contains_any, fold_case, head, icontains_any
 from loglens.operators.parse import syslog_flags
 
 DESCRIPTION_WIDTH = 255
@@ -84,17 +84,21 @@ def _num(c: Column) -> Column:
     return F.coalesce(c, F.lit(0)).cast("string")
 
 
-def apache_rules(url: Column, status: Column, size: Column, user_agent: Column) -> dict[str, Column]:
-    """Conditions of rules A1-A9 over one access request."""
+def apache_rules(url: Column, status: Column, size: Column, url_folded: Column,
+                 agent_folded: Column) -> dict[str, Column]:
+    """Conditions of rules A1-A9 over one access request.
+
+    ``url_folded`` and ``agent_folded`` are the :func:`fold_case` texts.
+    """
     url = F.coalesce(url, F.lit(""))
     status = F.coalesce(status, F.lit(0))
     size = F.coalesce(size, F.lit(0).cast("bigint"))
     return {
         "unauthorized": status.isin(401, 403),
-        "injection": icontains_any(url, SQL_INJECTION),
-        "xss": icontains_any(url, XSS),
+        "injection": icontains_any(url_folded, SQL_INJECTION),
+        "xss": icontains_any(url_folded, XSS),
         "traversal": contains_any(url, PATH_TRAVERSAL),
-        "scanner": icontains_any(user_agent, SCANNER_AGENTS),
+        "scanner": icontains_any(agent_folded, SCANNER_AGENTS),
         "large": size > LARGE_RESPONSE_BYTES,
         "server_error": (status >= 500) & (status < 600),
         "unavailable": status == 503,
@@ -137,8 +141,8 @@ def apache_outcome(r: dict[str, Column], method: Column, url: Column, status: Co
     return types, severity, _cut(description)
 
 
-def json_rules(level: Column, service: Column, message: Column) -> dict[str, Column]:
-    """Conditions of rules J1-J7 over one application record (``level`` is the 0-4 code)."""
+def json_rules(service: Column, message: Column) -> dict[str, Column]:
+    """Conditions of rules J1-J6 over the :func:`fold_case` service and message."""
     return {
         "auth": icontains_any(message, JSON_AUTH_MESSAGES),
         "security_service": icontains_any(service, JSON_SECURITY_SERVICES),
@@ -165,13 +169,10 @@ def json_outcome(r: dict[str, Column], level: Column, service: Column,
 
 
 def syslog_rules(service: Column, message: Column, is_sudo_attempt: Column) -> dict[str, Column]:
-    """Conditions of rules Y2b and Y4-Y9 over one syslog record."""
-    service = F.coalesce(service, F.lit(""))
-    message = F.coalesce(message, F.lit(""))
-    names = "|".join(SECURITY_SERVICE_NAMES)
+    """Conditions of rules Y2b and Y4-Y9 over the :func:`fold_case` service and message."""
     return {
         "sudo_failure": is_sudo_attempt & icontains_any(message, SUDO_FAILURES),
-        "security_service": (service.rlike("(?i)^(?:" + names + ")$")
+        "security_service": (service.isin(SECURITY_SERVICE_NAMES)
                              | icontains_any(service, SECURITY_SERVICE_PARTS)),
         "brute": icontains_any(message, BRUTE_FORCE_MESSAGES),
         "system_failure": icontains_any(message, SYSTEM_FAILURES),
@@ -202,7 +203,7 @@ def syslog_outcome(r: dict[str, Column], priority: Column, service: Column, pid:
 
 
 def nginx_rules(message: Column) -> dict[str, Column]:
-    """Conditions of rules N1-N5 over one Nginx error record."""
+    """Conditions of rules N1-N5 over the :func:`fold_case` message."""
     return {
         "denied": icontains_any(message, NGINX_DENIALS),
         "tls": icontains_any(message, NGINX_TLS),
@@ -255,8 +256,10 @@ def classify_access_records(records: DataFrame) -> DataFrame:
     """
     c = F.col
     agent = F.coalesce(c("user_agent"), F.lit(""))
-    df, r = with_rules(records, apache_rules(c("url"), c("status_code"), c("response_size"), agent),
-                       "_r_")
+    folded = records.select("*", fold_case(c("url")).alias("_url_f"),
+                            fold_case(c("user_agent")).alias("_agent_f"))
+    df, r = with_rules(folded, apache_rules(c("url"), c("status_code"), c("response_size"),
+                                            c("_url_f"), c("_agent_f")), "_r_")
     return _classified(df, "request_id", apache_outcome(
         r, c("method"), c("url"), c("status_code"), c("response_size"), agent, c("ip")))
 
@@ -266,9 +269,11 @@ def classify_app_records(records: DataFrame) -> DataFrame:
     c = F.col
     df = records.select("record_id", json_level_code(c("level")).alias("_level"),
                         F.coalesce(c("service"), F.lit("")).alias("_service"),
-                        F.coalesce(c("message"), F.lit("")).alias("_message"))
+                        F.coalesce(c("message"), F.lit("")).alias("_message"),
+                        fold_case(c("service")).alias("_service_f"),
+                        fold_case(c("message")).alias("_message_f"))
     level, service, message = c("_level"), c("_service"), c("_message")
-    df, r = with_rules(df, json_rules(level, service, message), "_r_")
+    df, r = with_rules(df, json_rules(c("_service_f"), c("_message_f")), "_r_")
     return _classified(df, "record_id", json_outcome(r, level, service, message))
 
 
@@ -280,8 +285,11 @@ def classify_syslog_records(records: DataFrame) -> DataFrame:
                         F.coalesce(c("service"), F.lit("")).alias("_service"),
                         F.coalesce(c("pid"), F.lit(0)).alias("_pid"),
                         F.coalesce(c("message"), F.lit("")).alias("_message"),
+                        fold_case(c("service")).alias("_service_f"),
+                        fold_case(c("message")).alias("_message_f"),
                         *[v.alias("_" + k) for k, v in flags.items()])
-    df, r = with_rules(df, syslog_rules(c("_service"), c("_message"), c("_is_sudo_attempt")), "_r_")
+    df, r = with_rules(df, syslog_rules(c("_service_f"), c("_message_f"), c("_is_sudo_attempt")),
+                       "_r_")
     return _classified(df, "record_id", syslog_outcome(
         r, c("_priority"), c("_service"), c("_pid"), c("_message"), c("_is_auth_failure"),
         c("_is_sudo_attempt"), c("_is_firewall_block")))
@@ -291,6 +299,7 @@ def classify_nginx_records(records: DataFrame) -> DataFrame:
     """(record_id, event_types, severity, description) for typed Nginx records."""
     c = F.col
     df = records.select("record_id", nginx_level_code(F.coalesce(c("level"), F.lit(""))).alias("_level"),
-                        F.coalesce(c("message"), F.lit("")).alias("_message"), c("client_ip"))
-    df, r = with_rules(df, nginx_rules(c("_message")), "_r_")
+                        F.coalesce(c("message"), F.lit("")).alias("_message"),
+                        fold_case(c("message")).alias("_message_f"), c("client_ip"))
+    df, r = with_rules(df, nginx_rules(c("_message_f")), "_r_")
     return _classified(df, "record_id", nginx_outcome(r, c("_level"), c("_message"), c("client_ip")))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from loglens import MODE_BITS, MODES
 from loglens.functions.cache import expression_cache
 from loglens.functions.levels import category_names, severity_name
+from loglens.functions.text import fold_case
 from loglens.functions.timestamps import utc_text
 from loglens.operators import classify as C
 from loglens.operators import parse as P
@@ -52,19 +53,23 @@ def classify_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None =
     """
     if keep is None:
         keep = [c for c in ("source_file", "line_no") if c in lines.columns]
-    parsed, rules, outputs = classify_layers()
+    parsed, folded, rules, outputs = classify_layers()
     df = P.parse_lines(lines, year=year, keep=keep)
-    df = df.select("*", parsed.alias("parsed"))
+    df = df.select("*", parsed.alias("parsed"), *folded)
     df = df.select("*", *rules)
     return df.select(*keep, *outputs)
 
 
 @expression_cache
-def classify_layers() -> tuple[Column, list[Column], list[Column]]:
-    """``parsed``, the rule-condition columns and the output columns of :func:`classify_lines`."""
+def classify_layers() -> tuple[Column, list[Column], list[Column], list[Column]]:
+    """``parsed``, case-folded texts, rule conditions and outputs of :func:`classify_lines`."""
     c = F.col
     fmt = c("format")
     parsed = F.when(fmt == "apache", c("apache_accepted")).otherwise(fmt != "unknown")
+    texts = {"apache": ["url", "user_agent"], "json": ["service", "message"],
+             "syslog": ["service", "message"], "nginx": ["message"]}
+    folded = [F.when(fmt == f, fold_case(c(f"{f}_{t}"))).alias(f"_f_{f}_{t}")
+              for f, names in texts.items() for t in names]
 
     def on(f: str, rules: dict[str, Column]) -> dict[str, Column]:
         return {k: F.when((fmt == f) & c("parsed"), v) for k, v in rules.items()}
@@ -73,11 +78,11 @@ def classify_layers() -> tuple[Column, list[Column], list[Column]]:
     per_format = {
         "_ra_": on("apache", C.apache_rules(
             c("apache_url"), c("apache_status_code"), c("apache_response_size"),
-            F.coalesce(c("apache_user_agent"), F.lit("")))),
-        "_rj_": on("json", C.json_rules(c("json_level"), c("json_service"), c("json_message"))),
+            c("_f_apache_url"), c("_f_apache_user_agent"))),
+        "_rj_": on("json", C.json_rules(c("_f_json_service"), c("_f_json_message"))),
         "_rs_": on("syslog", C.syslog_rules(
-            c("syslog_service"), c("syslog_message"), c("syslog_is_sudo_attempt"))),
-        "_rn_": on("nginx", C.nginx_rules(c("nginx_message"))),
+            c("_f_syslog_service"), c("_f_syslog_message"), c("syslog_is_sudo_attempt"))),
+        "_rn_": on("nginx", C.nginx_rules(c("_f_nginx_message"))),
     }
     rules = [col.alias(prefix + k) for prefix, group in per_format.items() for k, col in group.items()]
     ra, rj, rs, rn = ({k: c(prefix + k) for k in group} for prefix, group in per_format.items())
@@ -123,7 +128,7 @@ def classify_layers() -> tuple[Column, list[Column], list[Column]]:
         outcome(1).cast("int").alias("severity"),
         outcome(2).alias("description"),
     ]
-    return parsed, rules, outputs
+    return parsed, folded, rules, outputs
 
 
 def barrier(df: DataFrame) -> DataFrame:
