@@ -135,3 +135,132 @@ def roll_up_summaries(daily: DataFrame, ip_rows: DataFrame, k: int = 10) -> Data
             .select("mode", *STORED_COUNTERS,
                     F.coalesce(F.col("top_ips"), F.array().cast(
                         "array<struct<ip:string,count:bigint>>")).alias("top_ips")))
+
+
+# Reference SQL over the CTEs of classified_lines.sql (see loglens.plans.reference).
+_MODE_COUNTS = """, modes AS (SELECT * FROM (VALUES ('full'), ('security'), ('performance'), ('traffic')) v(mode)),
+totals AS (
+    SELECT CAST(count(*) AS BIGINT) AS total, CAST(count_if(parsed) AS BIGINT) AS parsed,
+        CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 400 AND 499) AS BIGINT) AS http_4xx,
+        CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 500 AND 599) AS BIGINT) AS http_5xx
+    FROM events),
+per_mode AS (
+    SELECT mode, count_if(severity IN (0, 1)) AS info, count_if(severity = 2) AS warn,
+        count_if(severity = 3) AS error, count_if(severity = 4) AS critical,
+        count_if(event_types & 1 <> 0) AS security, count_if(event_types & 2 <> 0) AS performance
+    FROM mode_rows GROUP BY mode),
+counted AS (
+    SELECT modes.mode, total, parsed,
+        CAST(coalesce(info, 0) AS BIGINT) AS info, CAST(coalesce(warn, 0) AS BIGINT) AS warn,
+        CAST(coalesce(error, 0) AS BIGINT) AS error, CAST(coalesce(critical, 0) AS BIGINT) AS critical,
+        http_4xx, http_5xx,
+        CAST(coalesce(security, 0) AS BIGINT) AS security,
+        CAST(coalesce(performance, 0) AS BIGINT) AS performance
+    FROM modes CROSS JOIN totals LEFT JOIN per_mode ON per_mode.mode = modes.mode)
+"""
+SUMMARY_SQL = _MODE_COUNTS + "SELECT * FROM counted"
+LINE_TOTALS_SQL = """SELECT CAST(count(*) AS BIGINT) AS total, CAST(count_if(parsed) AS BIGINT) AS parsed,
+    coalesce(100.0 * count_if(parsed) / nullif(count(*), 0), 0.0) AS parse_rate FROM events"""
+SEVERITY_COUNTS_SQL = _MODE_COUNTS + """SELECT mode, info, warn, error, critical,
+    error + critical AS errors_total FROM counted"""
+HTTP_ERROR_COUNTS_SQL = """SELECT
+    CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 400 AND 499) AS BIGINT) AS http_4xx,
+    CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 500 AND 599) AS BIGINT) AS http_5xx
+    FROM events"""
+CATEGORY_COUNTS_SQL = _MODE_COUNTS + "SELECT mode, security, performance FROM counted"
+_IP_COUNTS = """, ip_counts AS (
+    SELECT source_file, ip FROM events
+    WHERE parsed AND format IN ('apache', 'json', 'nginx') AND ip IS NOT NULL AND ip <> '')
+"""
+IP_COUNTS_SQL = _IP_COUNTS + "SELECT ip, CAST(count(*) AS BIGINT) AS count FROM ip_counts GROUP BY ip"
+IP_COUNTS_MATCHED_SQL = """, addressed AS (
+    SELECT mode, CASE WHEN format = 'syslog' THEN auth_ip ELSE ip END AS ip FROM mode_rows)
+SELECT mode, ip, CAST(count(*) AS BIGINT) AS count FROM addressed
+WHERE ip IS NOT NULL AND ip <> '' GROUP BY mode, ip"""
+SUMMARY_BY_SOURCE_SQL = """, files AS (
+    SELECT source_file, CAST(count(*) AS BIGINT) AS total, CAST(count_if(parsed) AS BIGINT) AS parsed,
+        CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 400 AND 499) AS BIGINT) AS http_4xx,
+        CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 500 AND 599) AS BIGINT) AS http_5xx
+    FROM events GROUP BY source_file),
+matched AS (
+    SELECT source_file, count_if(severity IN (0, 1)) AS info, count_if(severity = 2) AS warn,
+        count_if(severity = 3) AS error, count_if(severity = 4) AS critical,
+        count_if(event_types & 1 <> 0) AS security, count_if(event_types & 2 <> 0) AS performance
+    FROM mode_rows WHERE mode = 'full' GROUP BY source_file)
+SELECT f.source_file, total, parsed, CAST(coalesce(info, 0) AS BIGINT) AS info,
+    CAST(coalesce(warn, 0) AS BIGINT) AS warn, CAST(coalesce(error, 0) AS BIGINT) AS error,
+    CAST(coalesce(critical, 0) AS BIGINT) AS critical, http_4xx, http_5xx,
+    CAST(coalesce(security, 0) AS BIGINT) AS security, CAST(coalesce(performance, 0) AS BIGINT) AS performance
+FROM files f LEFT JOIN matched m ON m.source_file = f.source_file"""
+TOP_IPS_SQL = _IP_COUNTS + """, counts AS (SELECT ip, CAST(count(*) AS BIGINT) AS count FROM ip_counts GROUP BY ip)
+SELECT CAST(rank AS INTEGER) AS rank, ip, count FROM (
+    SELECT ip, count, row_number() OVER (ORDER BY count DESC, ip) AS rank FROM counts) WHERE rank <= 10"""
+TOP_IPS_BY_SOURCE_SQL = _IP_COUNTS + """, counts AS (
+    SELECT source_file, ip, CAST(count(*) AS BIGINT) AS count FROM ip_counts GROUP BY source_file, ip)
+SELECT source_file, CAST(rank AS INTEGER) AS rank, ip, count FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY count DESC, ip) AS rank FROM counts)
+WHERE rank <= 10"""
+TOP_IPS_MATCHED_SQL = """, addressed AS (
+    SELECT mode, CASE WHEN format = 'syslog' THEN auth_ip ELSE ip END AS ip FROM mode_rows),
+counts AS (SELECT mode, ip, CAST(count(*) AS BIGINT) AS count FROM addressed
+    WHERE ip IS NOT NULL AND ip <> '' GROUP BY mode, ip)
+SELECT mode, CAST(rank AS INTEGER) AS rank, ip, count FROM (
+    SELECT *, row_number() OVER (PARTITION BY mode ORDER BY count DESC, ip) AS rank FROM counts)
+WHERE rank <= 10"""
+ACCESS_LOG_SUMMARY_SQL = """, modes AS (SELECT * FROM (VALUES ('full', 15), ('security', 1), ('performance', 2), ('traffic', 4)) v(mode, mask)),
+access AS (SELECT * FROM events WHERE format = 'apache'),
+totals AS (
+    SELECT CAST(count(*) AS BIGINT) AS total, CAST(count_if(parsed) AS BIGINT) AS parsed,
+        CAST(count_if(parsed AND status_code BETWEEN 400 AND 499) AS BIGINT) AS http_4xx,
+        CAST(count_if(parsed AND status_code BETWEEN 500 AND 599) AS BIGINT) AS http_5xx FROM access),
+per_mode AS (
+    SELECT m.mode, count_if(severity IN (0, 1)) AS info, count_if(severity = 2) AS warn,
+        count_if(severity = 3) AS error, count_if(severity = 4) AS critical,
+        count_if(event_types & 1 <> 0) AS security, count_if(event_types & 2 <> 0) AS performance
+    FROM modes m JOIN access a ON a.parsed AND a.event_types & m.mask <> 0 GROUP BY m.mode)
+SELECT modes.mode, total, parsed, CAST(coalesce(info, 0) AS BIGINT) AS info,
+    CAST(coalesce(warn, 0) AS BIGINT) AS warn, CAST(coalesce(error, 0) AS BIGINT) AS error,
+    CAST(coalesce(critical, 0) AS BIGINT) AS critical, http_4xx, http_5xx,
+    CAST(coalesce(security, 0) AS BIGINT) AS security, CAST(coalesce(performance, 0) AS BIGINT) AS performance
+FROM modes CROSS JOIN totals LEFT JOIN per_mode ON per_mode.mode = modes.mode"""
+SUMMARY_BY_DAY_SQL = """, dayed AS (
+    SELECT *, CAST(ts AS DATE) AS day, split_part(source_file, '/', 1) AS source FROM events),
+matched AS (SELECT * FROM dayed WHERE parsed AND event_types <> 0)
+SELECT d.day, d.source, d.lines_total, d.lines_parsed,
+    CAST(coalesce(m.sev_info, 0) AS BIGINT) AS sev_info, CAST(coalesce(m.sev_warn, 0) AS BIGINT) AS sev_warn,
+    CAST(coalesce(m.sev_error, 0) AS BIGINT) AS sev_error,
+    CAST(coalesce(m.sev_critical, 0) AS BIGINT) AS sev_critical, d.http_4xx, d.http_5xx,
+    CAST(coalesce(m.security_events, 0) AS BIGINT) AS security_events,
+    CAST(coalesce(m.performance_events, 0) AS BIGINT) AS performance_events
+FROM (SELECT day, source, CAST(count(*) AS BIGINT) AS lines_total, CAST(count_if(parsed) AS BIGINT) AS lines_parsed,
+        CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 400 AND 499) AS BIGINT) AS http_4xx,
+        CAST(count_if(format = 'apache' AND parsed AND status_code BETWEEN 500 AND 599) AS BIGINT) AS http_5xx
+      FROM dayed GROUP BY day, source) d
+LEFT JOIN (SELECT day, source, count_if(severity IN (0, 1)) AS sev_info, count_if(severity = 2) AS sev_warn,
+        count_if(severity = 3) AS sev_error, count_if(severity = 4) AS sev_critical,
+        count_if(event_types & 1 <> 0) AS security_events, count_if(event_types & 2 <> 0) AS performance_events
+      FROM matched GROUP BY day, source) m
+  ON m.day IS NOT DISTINCT FROM d.day AND m.source = d.source"""
+
+# Reference SQL over the stored summary tables alone.
+MERGE_SUMMARIES_SQL = """WITH sums AS (
+    SELECT mode,
+        CAST(sum(coalesce(lines_total, 0)) AS BIGINT) AS lines_total,
+        CAST(sum(coalesce(lines_parsed, 0)) AS BIGINT) AS lines_parsed,
+        CAST(sum(coalesce(sev_info, 0)) AS BIGINT) AS sev_info,
+        CAST(sum(coalesce(sev_warn, 0)) AS BIGINT) AS sev_warn,
+        CAST(sum(coalesce(sev_error, 0)) AS BIGINT) AS sev_error,
+        CAST(sum(coalesce(sev_critical, 0)) AS BIGINT) AS sev_critical,
+        CAST(sum(coalesce(http_4xx, 0)) AS BIGINT) AS http_4xx,
+        CAST(sum(coalesce(http_5xx, 0)) AS BIGINT) AS http_5xx,
+        CAST(sum(coalesce(security_events, 0)) AS BIGINT) AS security_events,
+        CAST(sum(coalesce(performance_events, 0)) AS BIGINT) AS performance_events
+    FROM daily_summaries GROUP BY mode),
+per_ip AS (
+    SELECT s.mode, c.ip, CAST(sum(c.count) AS BIGINT) AS count
+    FROM daily_ip_counts c JOIN daily_summaries s ON s.summary_id = c.summary_id
+    WHERE c.ip IS NOT NULL AND c.ip <> '' AND c.ip <> 'N/A' AND c.count > 0
+    GROUP BY s.mode, c.ip),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY mode ORDER BY count DESC, ip) AS rn FROM per_ip),
+tops AS (SELECT mode, list({'ip': ip, 'count': count} ORDER BY rn) AS top_ips FROM ranked WHERE rn <= 10 GROUP BY mode)
+SELECT sums.*, coalesce(tops.top_ips, []) AS top_ips FROM sums LEFT JOIN tops ON tops.mode = sums.mode"""

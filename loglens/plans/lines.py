@@ -154,3 +154,56 @@ def quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Non-empty lines no parser accepts, with the reason."""
     from loglens.plans.stores import quarantine_rows
     return quarantine_rows(lines(spark, base))
+
+
+# Reference SQL over the CTEs of classified_lines.sql (see loglens.plans.reference).
+DETECT_FORMAT_SQL = "SELECT source_file, line_no, format FROM tagged"
+PARSE_APACHE_SQL = """SELECT source_file, line_no, accepted, ip, ts, method, url, http_version,
+    status_code, response_size, referer, user_agent FROM apache_typed"""
+PARSE_JSON_SQL = "SELECT source_file, line_no, ts, level, service, message, ip, user_id FROM json_done"
+PARSE_SYSLOG_SQL = """SELECT source_file, line_no, priority, ts, hostname, service, pid, message,
+    is_auth_failure, is_sudo_attempt, is_firewall_block FROM syslog_done"""
+PARSE_NGINX_SQL = """SELECT source_file, line_no, ts, level, pid, tid, connection_id, message, ip
+    FROM nginx_done"""
+PARSE_MIXED_SQL = """SELECT source_file, line_no, format, parsed, ts, ip, auth_ip, status_code, level,
+    priority, hostname, pid, service, message, method, url FROM events"""
+CLASSIFIED_EVENTS_SQL = """SELECT source_file, line_no, format, parsed, ts, ip, auth_ip, status,
+    event_types, severity, description FROM events"""
+JSON_FIELD_SQL = """SELECT source_file, line_no, 'timestamp' AS key, v_ts AS value FROM json_values
+    UNION ALL SELECT source_file, line_no, 'level', v_level FROM json_values
+    UNION ALL SELECT source_file, line_no, 'service', v_service FROM json_values
+    UNION ALL SELECT source_file, line_no, 'message', v_message FROM json_values
+    UNION ALL SELECT source_file, line_no, 'metadata_ip', v_ip FROM json_values
+    UNION ALL SELECT source_file, line_no, 'metadata_user_id', v_uid FROM json_values"""
+TS_APACHE_SQL = "SELECT source_file, line_no, ts FROM apache_typed WHERE accepted"
+TS_ISO8601_SQL = "SELECT source_file, line_no, ts FROM json_done"
+TS_SYSLOG_SQL = "SELECT source_file, line_no, ts FROM syslog_done"
+TS_NGINX_SQL = "SELECT source_file, line_no, ts FROM nginx_done"
+EVENT_EPOCH_SQL = "SELECT source_file, line_no, CAST(epoch(ts) AS BIGINT) AS epoch FROM events"
+EVENT_LABELS_SQL = """SELECT source_file, line_no,
+    concat_ws(' ', CASE WHEN event_types & 1 <> 0 THEN 'SECURITY' END,
+                   CASE WHEN event_types & 2 <> 0 THEN 'PERFORMANCE' END,
+                   CASE WHEN event_types & 4 <> 0 THEN 'TRAFFIC' END,
+                   CASE WHEN event_types & 8 <> 0 THEN 'ERROR' END,
+                   CASE WHEN event_types & 16 <> 0 THEN 'NORMAL' END) AS types,
+    CASE severity WHEN 0 THEN 'INFO' WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH'
+                  WHEN 4 THEN 'CRITICAL' ELSE 'UNKNOWN' END AS severity_name
+    FROM events WHERE parsed"""
+EFFECTIVE_STATUS_SQL = "SELECT source_file, line_no, status FROM events WHERE parsed"
+FILTER_PARSED_SQL = "SELECT source_file, line_no, format FROM events WHERE parsed"
+FILTER_CATEGORIZED_SQL = """SELECT source_file, line_no, event_types, severity FROM events
+    WHERE parsed AND event_types <> 0"""
+FILTER_MODE_SQL = "SELECT mode, source_file, line_no, event_types FROM mode_rows"
+HIGH_SEVERITY_FEED_SQL = """SELECT source_file, line_no,
+    coalesce(strftime(ts, '%Y-%m-%dT%H:%M:%S'), '') AS ts,
+    concat_ws(' ', CASE WHEN event_types & 1 <> 0 THEN 'SECURITY' END,
+                   CASE WHEN event_types & 2 <> 0 THEN 'PERFORMANCE' END,
+                   CASE WHEN event_types & 4 <> 0 THEN 'TRAFFIC' END,
+                   CASE WHEN event_types & 8 <> 0 THEN 'ERROR' END) AS types,
+    CASE severity WHEN 3 THEN 'HIGH' WHEN 4 THEN 'CRITICAL' END AS severity,
+    description,
+    CASE WHEN format = 'syslog' THEN 'N/A' ELSE coalesce(ip, '') END AS ip
+    FROM mode_rows WHERE mode = 'full' AND severity >= 3"""
+QUARANTINE_SQL = """SELECT source_file, line_no, line, 'unknown_format' AS reason FROM tagged
+    WHERE format = 'unknown'
+    UNION ALL SELECT source_file, line_no, line, 'apache_rejected' FROM apache_typed WHERE NOT accepted"""

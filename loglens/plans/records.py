@@ -176,3 +176,160 @@ def write_log_shards(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     target = fresh_dir(spark, "shards")
     write(read_table(spark, base, "log_lines"), target, n)
     return read_text_lines(spark, target)
+
+
+# Reference SQL over the typed record tables.
+CLASSIFY_APACHE_SQL = """WITH r AS (
+    SELECT *, lower(translate(coalesce(url, ''), 'İK', '��')) AS f_url,
+        lower(translate(coalesce(user_agent, ''), 'İK', '��')) AS f_agent,
+        coalesce(response_size, 0) AS size
+    FROM access_records),
+rules AS (
+    SELECT *,
+        status_code IN (401, 403) AS r1,
+        (contains(f_url, ''' or ''') OR contains(f_url, 'union select') OR contains(f_url, 'drop table')
+         OR contains(f_url, '1=1') OR contains(f_url, 'admin''--')) AS r2,
+        (contains(f_url, '<script') OR contains(f_url, 'javascript:') OR contains(f_url, 'onerror=')
+         OR contains(f_url, 'onload=')) AS r3,
+        (contains(url, '../') OR contains(url, '..\\')) AS r4,
+        (contains(f_agent, 'nikto') OR contains(f_agent, 'sqlmap') OR contains(f_agent, 'nmap')
+         OR contains(f_agent, 'masscan')) AS r5,
+        size > 10485760 AS r6, status_code BETWEEN 500 AND 599 AS r7, status_code = 503 AS r8,
+        status_code = 404 AS r9
+    FROM r)
+SELECT request_id,
+    (CASE WHEN r1 OR r2 OR r3 OR r4 OR r5 THEN 1 ELSE 0 END) | (CASE WHEN r6 OR r7 OR r8 THEN 2 ELSE 0 END)
+      | 4 | (CASE WHEN r7 THEN 8 ELSE 0 END) AS event_types,
+    CASE WHEN r9 THEN 1 WHEN r8 THEN 4 WHEN r7 THEN 3 WHEN r6 THEN 2 WHEN r5 THEN 3 WHEN r4 THEN 3
+         WHEN r3 THEN 3 WHEN r2 THEN 4 WHEN r1 THEN 2 ELSE 0 END AS severity,
+    substr(CASE
+        WHEN r8 THEN 'Service unavailable: possible overload'
+        WHEN r7 THEN 'Server error ' || CAST(status_code AS VARCHAR) || ': ' || substr(url, 1, 230)
+        WHEN r6 THEN 'Large response: ' || CAST(size AS VARCHAR) || ' bytes for ' || substr(url, 1, 180)
+        WHEN r5 THEN 'Scanner detected: ' || substr(coalesce(user_agent, ''), 1, 230)
+        WHEN r4 THEN 'Path traversal: ' || substr(url, 1, 228)
+        WHEN r3 THEN 'XSS attempt: ' || substr(url, 1, 230)
+        WHEN r2 THEN 'SQL Injection attempt: ' || substr(url, 1, 220)
+        WHEN r1 THEN 'Unauthorized access: ' || substr(url, 1, 100) || ' from ' || substr(coalesce(ip, ''), 1, 40)
+        WHEN r9 THEN 'Not found: ' || substr(url, 1, 240)
+        ELSE substr(method, 1, 15) || ' ' || substr(url, 1, 220) || ' - Status ' || CAST(status_code AS VARCHAR)
+    END, 1, 255) AS description
+FROM rules"""
+CLASSIFY_JSON_SQL = """WITH r AS (
+    SELECT record_id, coalesce(service, '') AS service, coalesce(message, '') AS message,
+        CASE level WHEN 'DEBUG' THEN 0 WHEN 'INFO' THEN 1 WHEN 'WARN' THEN 2 WHEN 'WARNING' THEN 2
+                   WHEN 'ERROR' THEN 3 WHEN 'CRITICAL' THEN 4 WHEN 'FATAL' THEN 4 ELSE 0 END AS lvl,
+        lower(translate(coalesce(service, ''), 'İK', '��')) AS f_svc,
+        lower(translate(coalesce(message, ''), 'İK', '��')) AS f_msg
+    FROM app_records),
+rules AS (
+    SELECT *,
+        (contains(f_msg, 'authentication failed') OR contains(f_msg, 'invalid credentials')
+         OR contains(f_msg, 'unauthorized') OR contains(f_msg, 'access denied')
+         OR contains(f_msg, 'permission denied')) AS r1,
+        (contains(f_svc, 'auth') OR contains(f_svc, 'security') OR contains(f_svc, 'firewall')) AS r2,
+        (contains(f_msg, 'timeout') OR contains(f_msg, 'slow query') OR contains(f_msg, 'high latency')
+         OR contains(f_msg, 'connection pool exhausted') OR contains(f_msg, 'out of memory')
+         OR contains(f_msg, 'cpu') OR (contains(f_msg, 'took') AND contains(f_msg, 'ms'))) AS r3,
+        (contains(f_svc, 'database') OR contains(f_svc, 'cache') OR contains(f_svc, 'redis')
+         OR contains(f_svc, 'postgres') OR contains(f_svc, 'mysql')) AS r4,
+        (contains(f_svc, 'api') OR contains(f_svc, 'gateway') OR contains(f_svc, 'proxy')) AS r5,
+        (contains(f_msg, 'rate limit') OR contains(f_msg, 'throttled')) AS r6
+    FROM r)
+SELECT record_id,
+    (CASE WHEN r1 OR r2 OR r6 THEN 1 ELSE 0 END) | (CASE WHEN r3 OR r4 THEN 2 ELSE 0 END)
+      | (CASE WHEN r5 OR r6 THEN 4 ELSE 0 END) | (CASE WHEN lvl >= 3 THEN 8 ELSE 0 END) AS event_types,
+    CASE WHEN r1 THEN 3 ELSE lvl END AS severity,
+    substr('[' || substr(service, 1, 60) || '] '
+           || CASE lvl WHEN 0 THEN 'INFO' WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM' WHEN 3 THEN 'HIGH'
+                       ELSE 'CRITICAL' END
+           || ': ' || substr(message, 1, 160), 1, 255) AS description
+FROM rules"""
+CLASSIFY_SYSLOG_SQL = """WITH r AS (
+    SELECT record_id, coalesce(priority, 0) AS pri, coalesce(service, '') AS service,
+        coalesce(pid, 0) AS pid, coalesce(message, '') AS message,
+        lower(translate(coalesce(service, ''), 'İK', '��')) AS f_svc,
+        lower(translate(coalesce(message, ''), 'İK', '��')) AS f_msg
+    FROM syslog_records),
+flags AS (
+    SELECT *,
+        (contains(message, 'authentication failure') OR contains(message, 'Failed password')
+         OR contains(message, 'invalid user')) AS auth,
+        contains(service, 'sudo') AS sudo,
+        (contains(message, 'REJECT') OR contains(message, 'DROP')) AS fw
+    FROM r),
+rules AS (
+    SELECT *,
+        (sudo AND (contains(f_msg, 'authentication failure') OR contains(f_msg, 'incorrect password'))) AS r2b,
+        (f_svc IN ('sshd', 'sudo', 'pam') OR contains(f_svc, 'firewall') OR contains(f_svc, 'iptables')) AS r4,
+        (contains(f_msg, 'failed password') OR contains(f_msg, 'invalid user')) AS r5,
+        (contains(f_msg, 'kernel panic') OR contains(f_msg, 'out of memory') OR contains(f_msg, 'oom')) AS r6,
+        (contains(f_msg, 'segmentation fault') OR contains(f_msg, 'core dumped') OR contains(f_msg, 'died')
+         OR contains(f_msg, 'crashed')) AS r7,
+        (contains(f_svc, 'nginx') OR contains(f_svc, 'apache') OR contains(f_svc, 'http')) AS r8,
+        (contains(f_msg, 'connection') OR contains(f_msg, 'connect')) AS r9
+    FROM flags)
+SELECT record_id,
+    (CASE WHEN auth OR sudo OR fw OR r4 OR r5 THEN 1 ELSE 0 END) | (CASE WHEN r6 OR r7 THEN 10 ELSE 0 END)
+      | (CASE WHEN r8 OR r9 THEN 4 ELSE 0 END) AS event_types,
+    CASE WHEN r7 OR r6 OR r5 THEN 4 WHEN fw THEN 2 WHEN r2b THEN 4 WHEN auth THEN 3
+         ELSE [4, 4, 3, 3, 2, 1, 1, 0][(pri & 7) + 1] END AS severity,
+    substr(CASE WHEN auth THEN 'Auth failure: ' || substr(message, 1, 228)
+                ELSE substr(service, 1, 60) || '[' || CAST(pid AS VARCHAR) || ']: ' || substr(message, 1, 180)
+           END, 1, 255) AS description
+FROM rules"""
+CLASSIFY_NGINX_SQL = """WITH r AS (
+    SELECT record_id, coalesce(message, '') AS message, client_ip,
+        CASE WHEN starts_with(level, 'debug') THEN 0 WHEN starts_with(level, 'info') THEN 1
+             WHEN starts_with(level, 'notice') THEN 2 WHEN starts_with(level, 'warn') THEN 3
+             WHEN starts_with(level, 'error') THEN 4 WHEN starts_with(level, 'crit') THEN 5
+             WHEN starts_with(level, 'alert') THEN 6 WHEN starts_with(level, 'emerg') THEN 7 ELSE 0 END AS lvl,
+        lower(translate(coalesce(message, ''), 'İK', '��')) AS f_msg
+    FROM nginx_records),
+rules AS (
+    SELECT *,
+        (contains(f_msg, 'access forbidden') OR contains(f_msg, 'denied') OR contains(f_msg, 'not allowed')) AS r1,
+        (contains(f_msg, 'ssl') OR contains(f_msg, 'certificate')) AS r2,
+        (contains(f_msg, 'upstream timed out') OR contains(f_msg, 'connection refused')
+         OR contains(f_msg, 'connection reset') OR contains(f_msg, 'no live upstreams')) AS r3,
+        contains(f_msg, 'limiting requests') AS r4, contains(f_msg, 'too large') AS r5
+    FROM r),
+sev AS (
+    SELECT *, CASE WHEN r4 THEN 2 WHEN r3 THEN 3 WHEN r1 THEN 2 ELSE [0, 1, 1, 2, 3, 3, 4, 4][lvl + 1] END AS severity
+    FROM rules)
+SELECT record_id,
+    (CASE WHEN r1 OR r2 THEN 1 ELSE 0 END) | (CASE WHEN r3 OR r4 OR r5 THEN 2 ELSE 0 END) | 4 AS event_types,
+    severity,
+    substr('Nginx [' || CASE severity WHEN 0 THEN 'INFO' WHEN 1 THEN 'LOW' WHEN 2 THEN 'MEDIUM'
+                                      WHEN 3 THEN 'HIGH' ELSE 'CRITICAL' END
+           || ']: ' || substr(message, 1, 180) || ' (' || substr(coalesce(client_ip, ''), 1, 40) || ')', 1, 255)
+        AS description
+FROM sev"""
+SYSLOG_FLAGS_SQL = """SELECT record_id,
+    coalesce(contains(message, 'authentication failure') OR contains(message, 'Failed password')
+             OR contains(message, 'invalid user'), false) AS is_auth_failure,
+    coalesce(contains(service, 'sudo'), false) AS is_sudo_attempt,
+    coalesce(contains(message, 'REJECT') OR contains(message, 'DROP'), false) AS is_firewall_block
+FROM syslog_records"""
+SYSLOG_AUTH_IP_SQL = """SELECT record_id,
+    CASE WHEN (contains(message, 'authentication failure') OR contains(message, 'Failed password')
+               OR contains(message, 'invalid user')) AND strpos(message, 'from ') > 0
+         THEN nullif(regexp_extract(message, '(?s)from ([^ ]*)', 1), '') END AS auth_ip
+FROM syslog_records"""
+NORMALIZE_LEVEL_SQL = """SELECT 'app_records' AS source, record_id,
+    CASE level WHEN 'DEBUG' THEN 0 WHEN 'INFO' THEN 1 WHEN 'WARN' THEN 2 WHEN 'WARNING' THEN 2
+               WHEN 'ERROR' THEN 3 WHEN 'CRITICAL' THEN 4 WHEN 'FATAL' THEN 4 ELSE 0 END AS level_code,
+    CASE level WHEN 'DEBUG' THEN 0 WHEN 'INFO' THEN 1 WHEN 'WARN' THEN 2 WHEN 'WARNING' THEN 2
+               WHEN 'ERROR' THEN 3 WHEN 'CRITICAL' THEN 4 WHEN 'FATAL' THEN 4 ELSE 0 END AS base_severity
+FROM app_records
+UNION ALL
+SELECT 'nginx_records', record_id, code, [0, 1, 1, 2, 3, 3, 4, 4][code + 1] FROM (
+    SELECT record_id,
+        CASE WHEN starts_with(level, 'debug') THEN 0 WHEN starts_with(level, 'info') THEN 1
+             WHEN starts_with(level, 'notice') THEN 2 WHEN starts_with(level, 'warn') THEN 3
+             WHEN starts_with(level, 'error') THEN 4 WHEN starts_with(level, 'crit') THEN 5
+             WHEN starts_with(level, 'alert') THEN 6 WHEN starts_with(level, 'emerg') THEN 7 ELSE 0 END AS code
+    FROM nginx_records)
+UNION ALL
+SELECT 'syslog_records', record_id, coalesce(priority, 0) & 7,
+    [4, 4, 3, 3, 2, 1, 1, 0][(coalesce(priority, 0) & 7) + 1] FROM syslog_records"""
