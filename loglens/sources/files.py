@@ -71,9 +71,14 @@ def scan_log_dir(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(rel,) for rel, _ in files], "path string")
 
 
-def _relative(uri_col, root_uri: str):
-    """Relative path from ``_metadata.file_path`` (a URI, percent-encoded)."""
-    rel = F.substring(uri_col, len(root_uri.rstrip("/")) + 2, 1 << 30)
+def _relative(uri_col, root_path: str):
+    """Relative path from ``_metadata.file_path``, a percent-encoded URI.
+
+    ``root_path`` is the root's encoded URI path; the scheme and authority
+    before it may be written differently (``file:/`` or ``file:///``).
+    """
+    base = root_path.rstrip("/") + "/"
+    rel = F.substring(uri_col, F.instr(uri_col, base) + len(base), F.lit(1 << 30))
     return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
 
 
@@ -133,7 +138,7 @@ def read_lines(spark: SparkSession, root: str, number: bool = True) -> DataFrame
     """
     files = discover_log_files(spark, root)
     _, qroot = _fs_and_root(spark, root)
-    root_uri = qroot.toUri().toString()
+    root_uri = qroot.toUri().getRawPath()
     hidden = [(rel, uri) for rel, uri in files if rel.split("/")[-1].startswith("_")]
     plain = [uri for rel, uri in files if not rel.split("/")[-1].startswith("_")]
 
@@ -171,7 +176,7 @@ def file_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     files = discover_log_files(spark, root)
     _, qroot = _fs_and_root(spark, root)
-    root_uri = qroot.toUri().toString()
+    root_uri = qroot.toUri().getRawPath()
     plain = [uri for rel, uri in files if not rel.split("/")[-1].startswith("_")]
     hidden = [(rel, uri) for rel, uri in files if rel.split("/")[-1].startswith("_")]
     parts = []
