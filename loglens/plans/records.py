@@ -81,8 +81,8 @@ def _or_dash(c: Column) -> Column:
 
 
 def _json_string(c: Column) -> Column:
-    """A JSON string literal of ``c`` with standard escaping."""
-    return F.regexp_replace(F.to_json(F.array(c)), r"^\[(.*)\]$", "$1")
+    """A JSON string literal of ``c`` with standard escaping; NULL stays NULL."""
+    return F.when(c.isNotNull(), F.regexp_replace(F.to_json(F.array(c)), r"(?s)^\[(.*)\]$", "$1"))
 
 
 def apache_lines(records: DataFrame) -> DataFrame:
