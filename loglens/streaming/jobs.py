@@ -33,11 +33,19 @@ from loglens.operators.detect import BRUTE_FORCE_THRESHOLD, BRUTE_FORCE_WINDOW_S
 LINE_SCHEMA = "source_file string, line_no bigint, line string, ingested_at timestamp"
 
 
-def line_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines delivered as Parquet files (``LINE_SCHEMA``) into ``landing_dir``."""
-    return (spark.readStream.schema(LINE_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
-            .parquet(landing_dir))
+def line_stream(spark: SparkSession, landing_dir: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Lines delivered as Parquet files (``LINE_SCHEMA``) into ``landing_dir``.
+
+    By default a micro-batch takes every file that has arrived, so the part
+    files of one delivery are never split across batches (the file source
+    orders files by modification time only, and parts of one delivery share
+    it). Set ``max_files_per_trigger`` only when each delivery is one file.
+    """
+    reader = spark.readStream.schema(LINE_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(landing_dir)
 
 
 def text_file_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int = 1) -> DataFrame:

@@ -34,7 +34,7 @@ def _run(spark, workdir, start):
     batches, whole = _batches(spark)
     for batch in batches:
         batch.write.mode("append").parquet(landing)
-        start(jobs.line_stream(spark, landing, 1), out, checkpoint).awaitTermination()
+        start(jobs.line_stream(spark, landing), out, checkpoint).awaitTermination()
     return spark.read.parquet(out), whole
 
 
