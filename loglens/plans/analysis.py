@@ -58,9 +58,10 @@ def _per_mode(tops: DataFrame, modes: list[str]) -> DataFrame:
 def analysis(events: DataFrame, modes: list[str] | None = None, k: int = 10) -> DataFrame:
     """Counters per mode plus the ``k`` busiest client addresses (any mode)."""
     modes = modes or MODES
-    ev = events.select("format", "parsed", "ip", "status_code", "event_types", "severity")
-    counters = M.summary(ev, modes)
-    tops = _per_mode(M.top_ips_array(M.ip_counts(ev), k), modes)
+    counters = M.summary(events.select("format", "parsed", "status_code", "event_types",
+                                       "severity"), modes)
+    addressed = E.barrier(events.select("format", "parsed", "ip"))
+    tops = _per_mode(M.top_ips_array(M.ip_counts(addressed), k), modes)
     return (counters.join(tops, "mode", "left")
             .withColumn("top_ips", F.coalesce("top_ips", F.array().cast(TOP_IPS_TYPE))))
 
@@ -68,11 +69,11 @@ def analysis(events: DataFrame, modes: list[str] | None = None, k: int = 10) ->
 def analysis_with_alerts(events: DataFrame, modes: list[str] | None = None, k: int = 10) -> DataFrame:
     """Counters, the ``k`` busiest addresses among matched events and alert counts, per mode."""
     modes = modes or MODES
-    ev = events.select("source_file", "line_no", "format", "parsed", "ts", "ip", "auth_ip",
-                       "status_code", "status", "event_types", "severity")
+    ev = E.barrier(events.select("source_file", "line_no", "format", "parsed", "ts", "ip",
+                                 "auth_ip", "status_code", "status", "event_types", "severity"))
     counters = M.summary(ev, modes)
     tops = M.top_ips_array(M.ip_counts_matched(ev, modes), k, ["mode"])
-    rows = E.mode_events(E.barrier(ev), modes)
+    rows = E.mode_events(ev, modes)
     alerts = D.alert_counts(D.brute_force_alerts(E.attack_candidate_rows(rows)),
                             D.error_streak_alerts(rows), modes)
     return (counters.join(tops, "mode", "left").join(alerts, "mode", "left")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions.timestamps import utc_date
 from loglens.operators import metrics as M
+from loglens.operators.events import barrier
 from loglens.plans.lines import events
 from loglens.sources.tables import read_table
 
@@ -22,9 +23,23 @@ STORED_COUNTERS = ["lines_total", "lines_parsed", "sev_info", "sev_warn", "sev_e
                    "sev_critical", "http_4xx", "http_5xx", "security_events", "performance_events"]
 
 
-def _needed(spark: SparkSession, base: str) -> DataFrame:
-    return events(spark, base).select("source_file", "format", "parsed", "ts", "ip", "auth_ip",
-                                      "status_code", "event_types", "severity")
+_COUNTER_COLUMNS = ["format", "parsed", "status_code", "event_types", "severity"]
+
+
+def _needed(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:
+    """Event columns for counting. Only the named columns are computed (column pruning)."""
+    return events(spark, base).select(*(columns or _COUNTER_COLUMNS))
+
+
+def _addressed(spark: SparkSession, base: str, extra: list[str] | None = None) -> DataFrame:
+    """Event columns for address counts, behind a barrier.
+
+    Address jobs drop the rows with no address after grouping; without the
+    barrier Catalyst would push that filter below the parse and run the
+    parse twice, in the scan's stage.
+    """
+    cols = ["format", "parsed", "ip", "auth_ip", "event_types"] + (extra or [])
+    return barrier(events(spark, base).select(*cols))
 
 
 def summary(spark: SparkSession, base: str) -> DataFrame:
@@ -50,12 +65,13 @@ def category_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def summary_by_source(spark: SparkSession, base: str) -> DataFrame:
     """The ten full-mode counters per source file."""
-    return M.counters_by_mode(_needed(spark, base), ["full"], ["source_file"]).drop("mode")
+    ev = _needed(spark, base, ["source_file"] + _COUNTER_COLUMNS)
+    return M.counters_by_mode(ev, ["full"], ["source_file"]).drop("mode")
 
 
 def summary_by_day(spark: SparkSession, base: str) -> DataFrame:
     """Full-mode counters per event day and source host (path up to its first '/')."""
-    ev = _needed(spark, base).select(
+    ev = _needed(spark, base, ["source_file", "ts"] + _COUNTER_COLUMNS).select(
         utc_date(F.col("ts")).alias("day"),
         F.substring_index(F.col("source_file"), "/", 1).alias("source"),
         "format", "parsed", "status_code", "event_types", "severity")
@@ -65,27 +81,28 @@ def summary_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ip_counts(spark: SparkSession, base: str) -> DataFrame:
-    return M.ip_counts(_needed(spark, base))
+    return M.ip_counts(_addressed(spark, base))
 
 
 def ip_counts_matched(spark: SparkSession, base: str) -> DataFrame:
-    return M.ip_counts_matched(_needed(spark, base))
+    return M.ip_counts_matched(_addressed(spark, base))
 
 
 def top_ips(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return M.top_ips(M.ip_counts(_needed(spark, base)), k)
+    return M.top_ips(M.ip_counts(_addressed(spark, base)), k)
 
 
 def top_ips_by_source(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return M.top_ips_by(M.ip_counts(_needed(spark, base), ["source_file"]), ["source_file"], k)
+    return M.top_ips_by(M.ip_counts(_addressed(spark, base, ["source_file"]), ["source_file"]),
+                        ["source_file"], k)
 
 
 def top_ips_matched(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    return M.top_ips_by(M.ip_counts_matched(_needed(spark, base)), ["mode"], k)
+    return M.top_ips_by(M.ip_counts_matched(_addressed(spark, base)), ["mode"], k)
 
 
 def approx_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
-    return M.approx_distinct_ips(_needed(spark, base))
+    return M.approx_distinct_ips(_addressed(spark, base, ["source_file"]))
 
 
 def approx_top_ips(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
@@ -95,7 +112,7 @@ def approx_top_ips(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     is a spillable hash map, so memory stays bounded however many addresses
     there are; the counts are exact, which is within any error allowance.
     """
-    best = M.top_ips(M.ip_counts(_needed(spark, base)), k)
+    best = M.top_ips(M.ip_counts(_addressed(spark, base)), k)
     return best.select("ip", F.col("count").cast("double").alias("count"))
 
 
@@ -106,7 +123,8 @@ def access_log_summary(spark: SparkSession, base: str) -> DataFrame:
     from loglens.plans.lines import lines
     access = with_format(lines(spark, base)).where(F.col("format") == "apache").drop("format")
     ev = classify_lines(access)
-    return M.summary(ev.select("format", "parsed", "status_code", "event_types", "severity"))
+    return M.summary(barrier(ev.select("format", "parsed", "status_code", "event_types",
+                                       "severity")))
 
 
 def merge_summaries(spark: SparkSession, base: str, k: int = 10) -> DataFrame:

@@ -36,30 +36,46 @@ def _fs_and_root(spark: SparkSession, root: str):
     return fs, fs.makeQualified(path)
 
 
+def _keep(rel: str, suffixes: tuple[str, ...]) -> bool:
+    parts = rel.split("/")
+    return not any(p.startswith(".") for p in parts) and parts[-1].endswith(suffixes)
+
+
+def _local_root(spark: SparkSession, root: str) -> str | None:
+    """The local path of ``root`` when it lives on the local file system, else None."""
+    _, qroot = _fs_and_root(spark, root)
+    uri = qroot.toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def discover_log_files(spark: SparkSession, root: str,
                        suffixes: tuple[str, ...] = LOG_SUFFIXES) -> list[tuple[str, str]]:
     """``(relative path, absolute URI)`` of every log file under ``root``, sorted.
 
-    Raises ``FileNotFoundError`` when no file qualifies.
+    Local folders are listed by one recursive native call (Arrow); other file
+    systems through the Hadoop FileSystem of the root. Raises
+    ``FileNotFoundError`` when no file qualifies.
     """
-    fs, qroot = _fs_and_root(spark, root)
-    base = qroot.toUri().getPath().rstrip("/") + "/"
+    local = _local_root(spark, root)
     found = []
-    it = fs.listFiles(qroot, True)
-    while it.hasNext():
-        status = it.next()
-        if not status.isFile():
-            continue
-        path = status.getPath()
-        full = path.toUri().getPath()
-        if not full.startswith(base):
-            continue
-        rel = full[len(base):]
-        if any(part.startswith(".") for part in rel.split("/")):
-            continue
-        if not rel.split("/")[-1].endswith(suffixes):
-            continue
-        found.append((rel, path.toString()))
+    if local is not None:
+        from pyarrow import fs as pafs
+        base = local.rstrip("/") + "/"
+        infos = pafs.LocalFileSystem().get_file_info(pafs.FileSelector(local, recursive=True))
+        for info in infos:
+            if info.type == pafs.FileType.File and info.path.startswith(base):
+                rel = info.path[len(base):]
+                if _keep(rel, suffixes):
+                    found.append((rel, "file://" + info.path))
+    else:
+        fs, qroot = _fs_and_root(spark, root)
+        base = qroot.toUri().getPath().rstrip("/") + "/"
+        it = fs.listFiles(qroot, True)
+        while it.hasNext():
+            path = it.next().getPath()
+            full = path.toUri().getPath()
+            if full.startswith(base) and _keep(full[len(base):], suffixes):
+                found.append((full[len(base):], path.toString()))
     if not found:
         raise FileNotFoundError(f"no .log or .json files under {root}")
     return sorted(found)
@@ -129,6 +145,36 @@ def _read_with_arrow(spark: SparkSession, files: list[tuple[str, str]]) -> DataF
         read, "path string, line_no bigint, line string")
 
 
+def _spark_text(spark: SparkSession, root: str, files: list[tuple[str, str]]) -> DataFrame | None:
+    """Spark text rows (``line``, ``_uri``, ``_block``) of the discovered files.
+
+    The folder is read as one recursive source with a name filter, which lets
+    Spark list it in bulk; Spark skips names starting with '.' or '_', so
+    files below '_' folders are added by explicit path. Files whose own name
+    starts with '_' are left to :func:`_read_with_arrow`.
+    """
+    plain = [(rel, uri) for rel, uri in files if not rel.split("/")[-1].startswith("_")]
+    if not plain:
+        return None
+    _, qroot = _fs_and_root(spark, root)
+    root_path = qroot.toUri().getRawPath()
+
+    def frame(df: DataFrame) -> DataFrame:
+        return df.select(F.col("value").alias("line"),
+                         F.col("_metadata.file_path").alias("_uri"),
+                         F.col("_metadata.file_block_start").alias("_block"))
+
+    patterns = "{" + ",".join("*" + s for s in LOG_SUFFIXES) + "}"
+    main = frame(spark.read.option("recursiveFileLookup", "true")
+                 .option("pathGlobFilter", patterns).text(qroot.toString()))
+    # Keep exactly what discovery found at visible paths (the same rule as Spark's own skip).
+    main = main.where(~_relative(F.col("_uri"), root_path).rlike(r"(^|/)[._]"))
+    under_hidden = [uri for rel, uri in plain if any(p.startswith("_") for p in rel.split("/")[:-1])]
+    if under_hidden:
+        main = main.unionByName(frame(spark.read.text(under_hidden)))
+    return main
+
+
 def read_lines(spark: SparkSession, root: str, number: bool = True) -> DataFrame:
     """Non-empty lines of every discovered file: ``path``, ``line_no`` and ``line``.
 
@@ -138,17 +184,13 @@ def read_lines(spark: SparkSession, root: str, number: bool = True) -> DataFrame
     """
     files = discover_log_files(spark, root)
     _, qroot = _fs_and_root(spark, root)
-    root_uri = qroot.toUri().getRawPath()
+    root_path = qroot.toUri().getRawPath()
     hidden = [(rel, uri) for rel, uri in files if rel.split("/")[-1].startswith("_")]
-    plain = [uri for rel, uri in files if not rel.split("/")[-1].startswith("_")]
 
     parts = []
-    if plain:
-        text = (spark.read.text(plain)
-                .select(F.col("value").alias("line"),
-                        F.col("_metadata.file_path").alias("_uri"),
-                        F.col("_metadata.file_block_start").alias("_block"))
-                .where(F.length("line") > 0))
+    text = _spark_text(spark, root, files)
+    if text is not None:
+        text = text.where(F.length("line") > 0)
         if number:
             text = text.withColumn("_id", F.monotonically_increasing_id())
             blocks = text.groupBy("_uri", "_block").agg(F.min("_id").alias("_first"),
@@ -157,7 +199,7 @@ def read_lines(spark: SparkSession, root: str, number: bool = True) -> DataFrame
             blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
             text = (text.join(blocks, ["_uri", "_block"])
                     .withColumn("line_no", F.col("_id") - F.col("_first") + F.col("_offset") + 1))
-        cols = [_relative(F.col("_uri"), root_uri).alias("path")]
+        cols = [_relative(F.col("_uri"), root_path).alias("path")]
         cols += [F.col("line_no").cast("bigint")] if number else []
         parts.append(text.select(*cols, "line"))
     if hidden:
@@ -176,15 +218,13 @@ def file_line_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     files = discover_log_files(spark, root)
     _, qroot = _fs_and_root(spark, root)
-    root_uri = qroot.toUri().getRawPath()
-    plain = [uri for rel, uri in files if not rel.split("/")[-1].startswith("_")]
+    root_path = qroot.toUri().getRawPath()
     hidden = [(rel, uri) for rel, uri in files if rel.split("/")[-1].startswith("_")]
     parts = []
-    if plain:
-        counted = (spark.read.text(plain)
-                   .select(F.col("_metadata.file_path").alias("_uri"))
-                   .groupBy("_uri").agg(F.count(F.lit(1)).cast("bigint").alias("lines")))
-        parts.append(counted.select(_relative(F.col("_uri"), root_uri).alias("path"), "lines"))
+    text = _spark_text(spark, root, files)
+    if text is not None:
+        counted = text.groupBy("_uri").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
+        parts.append(counted.select(_relative(F.col("_uri"), root_path).alias("path"), "lines"))
     if hidden:
         parts.append(_count_with_arrow(spark, hidden))
     out = parts[0]

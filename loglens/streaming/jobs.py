@@ -119,7 +119,7 @@ def summary_stream(lines: DataFrame, result_path: str, checkpoint: str,
 def top_ips_stream(lines: DataFrame, result_path: str, checkpoint: str, k: int = 10,
                    available_now: bool = True) -> StreamingQuery:
     """Per-address counts kept as streaming state; the current top ``k`` stored after each batch."""
-    events = E.classify_lines(lines).select("format", "parsed", "ip")
+    events = E.barrier(E.classify_lines(lines).select("format", "parsed", "ip"))
     counts = M.ip_counts(events)
 
     def write(batch: DataFrame, epoch_id: int) -> None:
