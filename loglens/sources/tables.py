@@ -21,16 +21,26 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+# Inputs larger than this are never reshuffled just to add tasks.
+SPREAD_LIMIT_BYTES = 8 << 30
+
+
+def spread(df: DataFrame, min_partitions: int | None = None,
+           limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
 
-    The default is the session's default parallelism. On large inputs the scan
-    already yields far more partitions than cores and nothing is added.
+    The default is the session's default parallelism. Only inputs whose
+    estimated size (the optimizer's statistics) is below ``limit_bytes`` are
+    spread: for them a shuffle is cheap and idle cores are not. Large inputs
+    already scan as many partitions and are left exactly as scanned.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size > limit_bytes:
+        return df
     return df.repartition(target)
 
 
