@@ -333,3 +333,35 @@ SELECT 'nginx_records', record_id, code, [0, 1, 1, 2, 3, 3, 4, 4][code + 1] FROM
 UNION ALL
 SELECT 'syslog_records', record_id, coalesce(priority, 0) & 7,
     [4, 4, 3, 3, 2, 1, 1, 0][(coalesce(priority, 0) & 7) + 1] FROM syslog_records"""
+EXPORT_LOG_LINES_SQL = """SELECT 'apache' AS format, request_id AS record_id,
+    coalesce(ip, '-') || ' - - '
+    || CASE WHEN ts IS NULL THEN '[-]'
+            ELSE '[' || strftime(ts AT TIME ZONE 'UTC', '%d/%b/%Y:%H:%M:%S') || ' +0000]' END
+    || ' "' || method || ' ' || url || ' ' || http_version || '" ' || CAST(status_code AS VARCHAR)
+    || ' ' || coalesce(CAST(response_size AS VARCHAR), '-') || ' "' || coalesce(referer, '-')
+    || '" "' || coalesce(user_agent, '-') || '"' AS line
+FROM access_records
+UNION ALL
+SELECT 'json', record_id, '{' || concat_ws(',',
+    '"timestamp":' || CAST(to_json(strftime(ts AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%SZ')) AS VARCHAR),
+    '"level":' || CAST(to_json(level) AS VARCHAR),
+    '"service":' || CAST(to_json(service) AS VARCHAR),
+    '"message":' || CAST(to_json(message) AS VARCHAR),
+    CASE WHEN ip IS NOT NULL OR user_id IS NOT NULL THEN '"metadata":{' || concat_ws(',',
+        '"ip":' || CAST(to_json(ip) AS VARCHAR), '"user_id":' || CAST(user_id AS VARCHAR)) || '}' END)
+    || '}'
+FROM app_records
+UNION ALL
+SELECT 'syslog', record_id,
+    coalesce('<' || CAST(priority AS VARCHAR) || '>', '')
+    || coalesce(strftime(ts AT TIME ZONE 'UTC', '%b %d %H:%M:%S'), '-') || ' ' || hostname || ' '
+    || service || coalesce('[' || CAST(pid AS VARCHAR) || ']', '') || ': ' || message
+FROM syslog_records
+UNION ALL
+SELECT 'nginx', record_id,
+    coalesce(strftime(ts AT TIME ZONE 'UTC', '%Y/%m/%d %H:%M:%S'), '-') || ' [' || level || '] '
+    || CAST(pid AS VARCHAR) || '#' || CAST(tid AS VARCHAR) || ': '
+    || coalesce('*' || CAST(connection_id AS VARCHAR) || ' ', '') || message
+    || CASE WHEN client_ip IS NOT NULL THEN ', client: ' || client_ip || ', server: ' || server
+            || ', request: "' || request || '"' ELSE '' END
+FROM nginx_records"""
