@@ -74,3 +74,15 @@ def test_roll_up_ignores_dirty_address_rows(spark):
     assert (out["full"].lines_total, out["full"].lines_parsed, out["full"].sev_info) == (15, 3, 2)
     assert [(e.ip, e["count"]) for e in out["full"].top_ips] == [("10.0.0.2", 9), ("10.0.0.1", 7)]
     assert [(e.ip, e["count"]) for e in out["security"].top_ips] == [("10.0.0.5", 1)]
+
+
+def test_generated_dataset_layout(spark, data_dir):
+    import os
+    base = os.path.join(data_dir, "sf0.001")
+    out = records.generate_log_dataset(spark, base, n_files=4)
+    paths = {r.path for r in out.select("path").distinct().collect()}
+    assert {"apache/access.log", "syslog/syslog.log", "nginx/error.log"} <= paths
+    assert {p for p in paths if p.startswith("json/")} <= {f"json/app_{i:02d}.json" for i in range(4)}
+    total = sum(spark.read.parquet(f"{base}/{t}.parquet").count()
+                for t in ("access_records", "app_records", "syslog_records", "nginx_records"))
+    assert out.count() == total
