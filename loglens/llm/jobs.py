@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe
+from loglens.llm import bpe, secrets, simhash
 from loglens.sources.tables import read_table
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -32,3 +32,22 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its SimHash fingerprint and the smallest id in its group of near copies."""
+    groups = simhash.near_duplicates(read_table(spark, base, "documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def secret_spans(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: counts and places of the secrets in it, and how many of them look live."""
+    found = secrets.scan(read_table(spark, base, "documents"))
+    plain = F.filter("spans", lambda s: s["kind"] != "random")
+    kinds = F.transform("spans", lambda s: s["kind"])
+    return found.select(
+        "doc_id", *((F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}")
+                    for kind in ("assign", "access", "hex")),
+        F.sha2(secrets.written(plain), 256).alias("base_sha256"),
+        secrets.written(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
