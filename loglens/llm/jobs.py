@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, secrets, simhash
+from loglens.llm import bpe, language, rules, secrets, simhash, toxicity, winnowing
+from loglens.llm.components import kept
+from loglens.llm.folds import in_fold
 from loglens.sources.tables import read_table
 
+# Labelled rows that a classifier learns from, of each label at most.
+QUALITY_SAMPLE = 10_000
+TOXICITY_SAMPLE = 2_500
 WORD_VOCABULARY = "word_bpe_49k.json"
 
 
@@ -34,6 +40,30 @@ def token_digests(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"))
 
 
+def language_network(documents: DataFrame) -> language.Network:
+    """The language network learned from the documents that aren't held out."""
+    learned = documents.where(~in_fold(F.col("doc_id"), 3, 1))
+    return language.train(language.sample(learned, "text", "lang"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: its language by the text alone, with the network's confidence."""
+    documents = read_table(spark, base, "documents")
+    network = language_network(documents)
+    found = documents.select("doc_id", language.identify(F.col("text"), network).alias("found"))
+    return found.select("doc_id", in_fold(F.col("doc_id"), 3, 1).alias("held_out"),
+                        F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how many of its words lie in passages of benchmark items, and of which."""
+    found = winnowing.overlaps(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest id in its group of near copies."""
     groups = simhash.near_duplicates(read_table(spark, base, "documents"))
@@ -51,3 +81,44 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
         F.sha2(secrets.written(plain), 256).alias("base_sha256"),
         secrets.written(F.col("spans")).alias("spans"),
         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def labelled_ids(labels: DataFrame, column: str, folds: int, held_out: int, most: int) -> DataFrame:
+    """``doc_id, label`` of up to ``most`` rows of each label outside the held-out fold.
+
+    Ids with several labels have the largest. The choice depends on the ids alone.
+    """
+    known = (labels.where(F.col(column).isNotNull() & F.col("doc_id").isNotNull()
+                          & ~in_fold(F.col("doc_id"), folds, held_out))
+             .groupBy("doc_id").agg(F.max(column).alias("label")))
+    some = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+            for label in (0, 1)]
+    return some[0].unionAll(some[1])
+
+
+def quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how likely it is of good quality, by rules over its statistics."""
+    rows = kept(read_table(spark, base, "documents").select(
+        "doc_id", rules.statistics(F.col("text")).alias("statistics")))
+    chosen = labelled_ids(read_table(spark, base, "labels"), "quality", 3, 1, QUALITY_SAMPLE)
+    learned = (rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "statistics.*", "label")
+               .toPandas().sort_values(["doc_id", *rules.STATISTICS]))
+    ensemble = rules.fit(learned[list(rules.STATISTICS)].to_numpy(np.float64), learned["label"].to_numpy())
+    return (rows.select("doc_id", in_fold(F.col("doc_id"), 3, 1).alias("held_out"),
+                        ensemble.score(F.col("statistics")).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how likely it is toxic, by a classifier trained under weak supervision."""
+    documents = read_table(spark, base, "documents")
+    chosen = labelled_ids(read_table(spark, base, "labels"), "toxic", 5, 0, TOXICITY_SAMPLE)
+    unlabelled = (documents.select("doc_id", F.lit(None).cast("int").alias("label"))
+                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOXICITY_SAMPLE))
+    sample = sorted((r.text, -1 if r.label is None else r.label) for r in documents.where("text is not null")
+                    .join(F.broadcast(chosen.unionAll(unlabelled)), "doc_id").select("text", "label").collect())
+    classifier = toxicity.train([(text, label == 1) for text, label in sample if label >= 0],
+                                [text for text, label in sample if label < 0])
+    return (documents.select("doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"),
+                             toxicity.score(F.col("text"), classifier).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

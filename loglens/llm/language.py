@@ -26,7 +26,7 @@ LETTER = re.compile(r"[^\W\d_]")
 HIDDEN = 8
 SEGMENT = 128
 ROWS = 1024  # segments taken through the network at a time
-STEPS, BATCH, RATE = 500, 96, 0.02
+STEPS, BATCH, RATE = 300, 96, 0.03
 # Passages for training: at most so many of each language, of so many characters.
 SAMPLE_PASSAGES, PASSAGE_CHARACTERS = 600, 400
 
@@ -89,21 +89,23 @@ class Network:
         wrong[:, np.arange(len(data)), language] -= 1
         wrong *= (data.T != 0)[..., None] / np.float32(max(1, np.count_nonzero(data)))
         sides = np.stack([wrong, wrong[::-1]], axis=1)
-        read, carry = np.zeros_like(self.read), np.zeros_like(self.carry)
+        carry, to_read = np.zeros_like(self.carry), np.empty((len(data.T), *states.shape[1:3], 3 * n))
         tell = np.einsum("tdbh,tdbl->dhl", states, sides)
         from_output = sides @ self.tell.transpose(0, 2, 1)
         back = np.zeros_like(states[0])
         for t in reversed(range(len(trace))):
-            given, state, update, reset, candidate, carried = trace[t]
+            state, update, reset, candidate, carried = trace[t][1:]
             back = back + from_output[t]
             to_candidate = back * (1 - update) * (1 - candidate ** 2)
             to_update = back * (state - candidate) * update * (1 - update)
             to_reset = to_candidate * carried * reset * (1 - reset)
-            to_given = np.concatenate([to_update, to_reset, to_candidate], axis=-1)
+            to_read[t] = np.concatenate([to_update, to_reset, to_candidate], axis=-1)
             to_carried = np.concatenate([to_update, to_reset, to_candidate * reset], axis=-1)
-            np.add.at(read, given, to_given)
             carry += state.transpose(0, 2, 1) @ to_carried
             back = back * update + to_carried @ self.carry.transpose(0, 2, 1)
+        given = np.stack([step[0] for step in trace]).ravel()
+        read = np.stack([np.bincount(given, column, minlength=len(self.read))
+                         for column in to_read.reshape(-1, 3 * n).T], axis=1)
         return [read, carry, tell, wrong.sum(axis=(0, 1))]
 
 
