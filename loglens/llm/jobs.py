@@ -8,10 +8,11 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, language, rules, secrets, simhash, toxicity, winnowing
+from loglens.llm import bpe, language, rules, secrets, simhash, templates, toxicity, warc, winnowing
 from loglens.llm.components import kept
 from loglens.llm.folds import in_fold
 from loglens.sources.tables import read_table
+from loglens.sources.workspace import fresh_dir
 
 # Labelled rows that a classifier learns from, of each label at most.
 QUALITY_SAMPLE = 10_000
@@ -122,3 +123,16 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     return (documents.select("doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"),
                              toxicity.score(F.col("text"), classifier).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Per page: what its record says, after writing all pages to web archives and reading them back."""
+    index = warc.write(read_table(spark, base, "pages"), fresh_dir(spark, "archive"))
+    return warc.read(index, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Per page: its main text, without what surrounds it on the site."""
+    pages = templates.extract(read_table(spark, base, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -44,7 +44,7 @@ def test_label_model_trusts_voters_by_their_record():
     pick = np.random.default_rng(2)
     toxic = pick.random(3000) < 0.2
     fires = lambda if_toxic, if_clean: pick.random(3000) < np.where(toxic, if_toxic, if_clean)
-    good, weak, noise = fires(0.7, 0.01), fires(0.5, 0.1), fires(0.2, 0.2)
+    good, weak, noise = fires(0.7, 0.01), fires(0.5, 0.03), fires(0.2, 0.2)
     votes = np.stack([good, weak, noise, noise, noise], axis=1)
     known = np.where(pick.random(3000) < 0.3, toxic, np.nan)
     given = toxicity.label_model(votes, known)
