@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, language, rules, secrets, simhash, templates, toxicity, warc, winnowing
+from loglens.llm import (bpe, language, neighbours, rules, secrets, simhash, templates, toxicity, warc,
+                         winnowing)
 from loglens.llm.components import kept
 from loglens.llm.folds import in_fold
 from loglens.sources.tables import read_table
@@ -136,3 +137,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Per page: its main text, without what surrounds it on the site."""
     pages = templates.extract(read_table(spark, base, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 nearest neighbours found for every twentieth vector, among all vectors."""
+    return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
