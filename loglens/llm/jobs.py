@@ -68,7 +68,7 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest id in its group of near copies."""
-    groups = simhash.near_duplicates(read_table(spark, base, "documents"))
+    groups = simhash.near_duplicates(read_table(spark, base, "documents")).drop("first_row")
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

@@ -26,6 +26,7 @@ from xxhash import xxh64_intdigest
 
 from loglens.llm.batches import ranges, slices
 from loglens.llm.components import connected_components, kept
+from loglens.llm.rows import row_key
 
 SEED = 42
 # Pairs of search and tree node looked at together.
@@ -185,19 +186,21 @@ def links(fingerprints: DataFrame, radius: int) -> DataFrame:
 
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2,
                     id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every row of ``documents``.
+    """``doc_id, fingerprint, component_id, first_row`` for every row of ``documents``.
 
-    ``fingerprint`` is a long. ``component_id`` is the smallest document id in the row's group.
-    Null and empty texts have fingerprint 0 and form a group; a null id never names a group, so it is
-    null only where a whole group has no id. Repeated rows are returned as often as they come.
+    ``fingerprint`` is a long. ``component_id`` is the smallest document id in the row's group, and
+    ``first_row`` the key (see ``rows.row_key``) of the row to keep of the group. Null and empty texts have
+    fingerprint 0 and form a group; a null id never names a group, so it is null only where a whole
+    group has no id. Repeated rows are returned as often as they come.
     """
-    rows = kept(documents.select(
-        F.col(f"`{id_column}`").alias("doc_id"),
-        fingerprint(F.col(f"`{text_column}`"), shingle_words).alias("fingerprint")))
-    different = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    doc_id, text = F.col(f"`{id_column}`"), F.col(f"`{text_column}`")
+    rows = kept(documents.select(doc_id.alias("doc_id"), row_key(doc_id, text).alias("row"),
+                                 fingerprint(text, shingle_words).alias("fingerprint")))
+    different = rows.groupBy("fingerprint").agg(F.min("row").alias("row"))
     roots = connected_components(links(different.select("fingerprint"), radius))
     different = (different.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                  .withColumn("root", F.coalesce("root", "fingerprint")))
-    groups = different.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = different.join(groups, "root").select("fingerprint", "component_id")
-    return rows.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = different.groupBy("root").agg(F.min("row").alias("first_row"))
+    named = different.join(groups, "root").select("fingerprint", "first_row")
+    return rows.join(named, "fingerprint").select(
+        "doc_id", "fingerprint", F.col("first_row.id").alias("component_id"), "first_row")
