@@ -91,18 +91,26 @@ def ts_from_syslog(month_text: Column, day_text: Column, clock_parts: Column,
 
 
 def utc_wall_clock(ts: Column) -> Column:
-    """``ts`` shifted so that rendering it in the session time zone shows UTC wall-clock time."""
-    return F.to_utc_timestamp(ts, F.current_timezone())
+    """The UTC date and time of ``ts`` without a zone, counted from the epoch.
+
+    No step passes through the session's time zone, whose local times may repeat or be missing.
+    """
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
 def utc_text(ts: Column, pattern: str = "yyyy-MM-dd'T'HH:mm:ss") -> Column:
-    """``ts`` formatted as UTC wall-clock text, whatever the session time zone."""
-    return F.date_format(utc_wall_clock(ts), pattern)
+    """``ts`` as UTC text. ``pattern`` has date letters, and ``HH:mm:ss`` once at most."""
+    wall_clock = utc_wall_clock(ts)
+    clock = F.substring(wall_clock.cast("string"), 12, 8)
+    dates = [F.date_format(wall_clock.cast("date"), part) if part else F.lit("")
+             for part in pattern.split("HH:mm:ss")]
+    return F.when(ts.isNotNull(), F.concat(dates[0], clock, dates[1]) if len(dates) > 1 else dates[0])
 
 
 def utc_date(ts: Column) -> Column:
     """The UTC calendar date of ``ts``."""
-    return F.to_date(utc_wall_clock(ts))
+    return utc_wall_clock(ts).cast("date")
 
 
 def event_epoch(ts: Column) -> Column:
@@ -110,6 +118,7 @@ def event_epoch(ts: Column) -> Column:
     return F.unix_seconds(ts)
 
 
-def current_year() -> Column:
-    """The year of the session's current date, the default year of syslog times."""
-    return F.year(F.current_date())
+def default_year(columns: list[str]) -> Column:
+    """The year for times that carry none: that of the row's arrival if known, else of the clock."""
+    arrival = F.col("ingested_at") if "ingested_at" in columns else F.lit(None).cast("timestamp")
+    return F.year(utc_date(F.coalesce(arrival, F.current_timestamp())))

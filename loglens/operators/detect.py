@@ -15,7 +15,9 @@ tumbling, sliding or session window, so it is computed as an exact fold:
 
 Streaks. Per source file, in line order, over the rows a mode reports: every
 ``every``-th consecutive server error (effective status 500-599) raises one
-alert; any other reported row ends the run. Files are cut into chunks of
+alert; any other reported row ends the run. One sort serves all modes: every line
+is one row with a running count for each mode, and only alerts are listed by
+mode. Files are cut into chunks of
 ``chunk_lines`` line numbers so one huge file spreads over many tasks; each
 chunk's leading run is continued from the run carried out of earlier chunks,
 which a small per-chunk summary table provides.
@@ -26,25 +28,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens import MODES
+from loglens.operators.events import shown_in
+from loglens.sources.workspace import stored
+
 BRUTE_FORCE_THRESHOLD = 5
 BRUTE_FORCE_WINDOW_SEC = 120
 STREAK_EVERY = 10
 STREAK_CHUNK_LINES = 1_000_000
 
 
+def candidates_per_second(candidates: DataFrame) -> DataFrame:
+    """``(mode, ip, t, c)``: how many candidates an address had in each second."""
+    return (candidates.select("mode", "ip", F.unix_seconds("ts").alias("t"))
+            .groupBy("mode", "ip", "t").agg(F.count(F.lit(1)).alias("c")))
+
+
 def brute_force_alerts(candidates: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD,
-                       window: int = BRUTE_FORCE_WINDOW_SEC,
-                       by: list[str] | None = None) -> DataFrame:
-    """Alerts ``(by..., ip, window_start, alert_ts)`` from rows with ``ip`` and ``ts``.
+                       window: int = BRUTE_FORCE_WINDOW_SEC) -> DataFrame:
+    """Alerts ``(mode, ip, window_start, alert_ts)`` from rows with ``mode``, ``ip`` and ``ts``."""
+    return alerts_of_seconds(candidates_per_second(candidates), threshold, window)
 
-    ``by`` are extra grouping columns kept in the output (``["mode"]`` by
-    default when the input has a mode column).
-    """
-    if by is None:
-        by = ["mode"] if "mode" in candidates.columns else []
-    keys = [*by, "ip"]
-    per_second = (candidates.select(*keys, F.unix_seconds("ts").alias("t"))
-                  .groupBy(*keys, "t").agg(F.count(F.lit(1)).alias("c")))
+
+def alerts_of_seconds(per_second: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD,
+                      window: int = BRUTE_FORCE_WINDOW_SEC) -> DataFrame:
+    """The same alerts from the rows of :func:`candidates_per_second`."""
+    keys = ["mode", "ip"]
     w = Window.partitionBy(*keys).orderBy("t")
     gap = (F.col("t") - F.lag("t").over(w) > window).cast("int")
     pieces = (per_second.withColumn("_gap", F.coalesce(gap, F.lit(0)))
@@ -73,42 +82,52 @@ def brute_force_alerts(candidates: DataFrame, threshold: int = BRUTE_FORCE_THRES
                     F.timestamp_seconds(F.col("a.at")).alias("alert_ts")))
 
 
-def error_streak_alerts(mode_rows: DataFrame, every: int = STREAK_EVERY,
-                        chunk_lines: int = STREAK_CHUNK_LINES,
-                        by: list[str] | None = None) -> DataFrame:
-    """Alerting rows ``(by..., source_file, line_no, ts)`` of server-error runs.
+def error_streak_alerts(matched: DataFrame, modes: list[str] | None = None,
+                        every: int = STREAK_EVERY, chunk_lines: int = STREAK_CHUNK_LINES,
+                        carried: DataFrame | None = None) -> DataFrame:
+    """Alerting rows ``(mode, source_file, line_no, ts)`` of server-error runs.
 
-    ``mode_rows`` are the rows a mode reports, with source_file, line_no, ts and
-    ``status`` (the effective status). Exact repeats are consecutive rows.
+    ``matched`` are the rows that some mode reports (``events.matched_events``), with
+    source_file, line_no, ts, event_types and ``status`` (the effective status). Exact repeats are
+    consecutive rows. ``carried`` has the length ``run`` of the run in which a ``source_file`` already is.
     """
-    if by is None:
-        by = ["mode"] if "mode" in mode_rows.columns else []
-    file_keys = [*by, "source_file"]
-    chunk_keys = [*file_keys, "chunk"]
-    rows = mode_rows.select(*file_keys, "line_no", "ts",
-                            F.coalesce(F.col("status").between(500, 599), F.lit(False)).alias("err"),
-                            F.floor(F.col("line_no") / chunk_lines).alias("chunk"))
+    modes = modes or MODES
+    err, types = F.col("err"), F.col("event_types")
+    chunk_keys = ["source_file", "chunk"]
+    rows = matched.select("source_file", "line_no", "ts", "event_types",
+                          F.coalesce(F.col("status").between(500, 599), F.lit(False)).alias("err"),
+                          F.floor(F.col("line_no") / chunk_lines).alias("chunk"))
     w = (Window.partitionBy(*chunk_keys).orderBy("line_no")
          .rowsBetween(Window.unboundedPreceding, 0))
-    # Running count of errors, and its value at the last non-error row so far.
-    rows = rows.withColumn("c5", F.sum(F.col("err").cast("bigint")).over(w))
-    rows = rows.withColumn("brk", F.max(F.when(~F.col("err"), F.col("c5"))).over(w))
-
-    chunks = rows.groupBy(*chunk_keys).agg(F.max("c5").alias("total5"),
-                                           F.max("brk").alias("last_brk"))
-    cw = Window.partitionBy(*file_keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("total5").over(cw), F.lit(0))
-    chunks = chunks.withColumn("_before", before).withColumn(
-        "_brk_abs", F.when(F.col("last_brk").isNotNull(), F.col("_before") + F.col("last_brk")))
-    carry = (chunks.withColumn("carry", F.col("_before")
-                               - F.coalesce(F.max("_brk_abs").over(cw), F.lit(0)))
-             .select(*chunk_keys, "carry"))
-
-    pos = F.when(F.col("brk").isNull(), F.col("carry") + F.col("c5")).otherwise(
-        F.col("c5") - F.col("brk"))
-    return (rows.where("err").join(carry, chunk_keys)
-            .where(pos % every == 0)
-            .select(*file_keys, "line_no", "ts"))
+    # For each mode the running count of errors, and its value at the last other row so far.
+    rows = rows.select("*", *(F.sum((err & shown_in(m, types)).cast("bigint")).over(w).alias(f"errors_{m}")
+                              for m in modes))
+    rows = rows.select("*", *(F.max(F.when(~err & shown_in(m, types), F.col(f"errors_{m}"))).over(w)
+                              .alias(f"ended_{m}") for m in modes))
+    rows = stored(rows, "error-runs")
+
+    chunks = rows.groupBy(*chunk_keys).agg(
+        *(F.max(f"{name}_{m}").alias(f"{name}_{m}") for name in ("errors", "ended") for m in modes))
+    earlier = Window.partitionBy("source_file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("*", *(F.coalesce(F.sum(f"errors_{m}").over(earlier), F.lit(0)).alias(f"before_{m}")
+                                  for m in modes))
+    if carried is None:
+        chunks = chunks.withColumn("run", F.lit(0))
+    else:
+        chunks = chunks.join(carried, "source_file", "left")
+    last_end = {m: F.max(F.col(f"before_{m}") + F.col(f"ended_{m}")).over(earlier) for m in modes}
+    runs = chunks.select(*chunk_keys, *(
+        (F.col(f"before_{m}") - F.coalesce(last_end[m], -F.coalesce("run", F.lit(0)))).alias(f"carried_{m}")
+        for m in modes))
+
+    def alerting(mode: str):
+        errors, ended = F.col(f"errors_{mode}"), F.col(f"ended_{mode}")
+        run = F.when(ended.isNull(), F.col(f"carried_{mode}") + errors).otherwise(errors - ended)
+        return F.when(shown_in(mode, types) & (run % every == 0), F.lit(mode))
+
+    return (rows.where("err").join(runs, chunk_keys)
+            .select(F.explode(F.array(*map(alerting, modes))).alias("mode"), "source_file", "line_no", "ts")
+            .where(F.col("mode").isNotNull()))
 
 
 def alert_counts(brute: DataFrame, streaks: DataFrame, modes: list[str]) -> DataFrame:
@@ -123,12 +142,15 @@ def alert_counts(brute: DataFrame, streaks: DataFrame, modes: list[str]) -> Data
                     F.coalesce("streak_alerts", F.lit(0)).cast("bigint").alias("streak_alerts")))
 
 
-def attack_sources(candidates: DataFrame, alerts: DataFrame) -> DataFrame:
-    """Per address: candidates, first and last seen, and brute-force alerts (0 when none)."""
-    per_ip = candidates.groupBy("ip").agg(F.count(F.lit(1)).cast("bigint").alias("candidates"),
-                                          F.min("ts").alias("first_ts"),
-                                          F.max("ts").alias("last_ts"))
-    fired = alerts.groupBy("ip").agg(F.count(F.lit(1)).cast("bigint").alias("alerts"))
+def attack_sources(per_second: DataFrame) -> DataFrame:
+    """Per address: candidates, first and last seen, and brute-force alerts (0 when none).
+
+    From rows of :func:`candidates_per_second` of one mode; log times are whole seconds.
+    """
+    per_ip = per_second.groupBy("ip").agg(F.sum("c").cast("bigint").alias("candidates"),
+                                          F.timestamp_seconds(F.min("t")).alias("first_ts"),
+                                          F.timestamp_seconds(F.max("t")).alias("last_ts"))
+    fired = alerts_of_seconds(per_second).groupBy("ip").agg(F.count(F.lit(1)).cast("bigint").alias("alerts"))
     return (per_ip.join(fired, "ip", "left")
             .select("ip", "candidates", "first_ts", "last_ts",
                     F.coalesce("alerts", F.lit(0)).cast("bigint").alias("alerts")))

@@ -42,13 +42,14 @@ def _pick(fmt: Column, per_format: dict[str, Column]) -> Column:
     return expr
 
 
-def classify_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None = None) -> DataFrame:
+def classify_lines(lines: DataFrame, year: int | None = None, keep: list[str] | None = None) -> DataFrame:
     """One classified event per non-empty line of ``lines`` (which has a ``line`` column).
 
     Columns kept from the input: ``keep`` (default: source_file and line_no when
     present). Added: format, parsed, ts, ip, auth_ip, status_code, status, level,
     priority, hostname, pid, service, message, method, url, event_types,
-    severity, description. ``status`` is the effective status that feeds streak
+    severity, description. ``year`` is that of syslog times (see ``parse_lines``).
+    ``status`` is the effective status that feeds streak
     detection: the Apache status, or 502 for Nginx errors and worse.
     """
     if keep is None:
@@ -143,6 +144,16 @@ def barrier(df: DataFrame) -> DataFrame:
     return df.select(F.inline(F.array(F.struct(*df.columns))))
 
 
+def shown_in(mode: str, event_types: Column) -> Column:
+    """Whether a mode reports an event with these category bits."""
+    return event_types != 0 if mode == "full" else event_types.bitwiseAND(MODE_BITS[mode]) != 0
+
+
+def matched_events(events: DataFrame) -> DataFrame:
+    """Parsed rows with a category bit: those that some mode reports."""
+    return events.where(F.col("parsed") & (F.col("event_types") != 0))
+
+
 def mode_events(events: DataFrame, modes: list[str] | None = None) -> DataFrame:
     """Matched rows for each mode, as ``mode`` plus the event columns.
 
@@ -150,19 +161,8 @@ def mode_events(events: DataFrame, modes: list[str] | None = None) -> DataFrame:
     the other modes. Rows with only the error bit appear under ``full`` alone.
     """
     modes = modes or MODES
-    matched = events.where(F.col("parsed") & (F.col("event_types") != 0))
-    tags = F.array(*[F.when((F.lit(m) == "full") | (F.col("event_types").bitwiseAND(MODE_BITS[m]) != 0),
-                            F.lit(m)) for m in modes])
-    return (matched.withColumn("mode", F.explode(tags)).where(F.col("mode").isNotNull()))
-
-
-def mode_matches(mode_col: Column, event_types: Column) -> Column:
-    """True when a row with ``event_types`` is reported by the mode in ``mode_col``."""
-    mask = F.when(mode_col == "full", F.lit(15))
-    for m in MODES:
-        if m != "full":
-            mask = mask.when(mode_col == m, F.lit(MODE_BITS[m]))
-    return event_types.bitwiseAND(mask) != 0
+    tags = F.array(*[F.when(shown_in(m, F.col("event_types")), F.lit(m)) for m in modes])
+    return (matched_events(events).withColumn("mode", F.explode(tags)).where(F.col("mode").isNotNull()))
 
 
 def event_address(fmt: Column, ip: Column, auth_ip: Column) -> Column:
@@ -170,10 +170,10 @@ def event_address(fmt: Column, ip: Column, auth_ip: Column) -> Column:
     return P.empty_to_null(F.when(fmt == "syslog", auth_ip).otherwise(ip))
 
 
-def high_severity_rows(mode_rows: DataFrame) -> DataFrame:
-    """Feed rows: time text, type names, severity name, description and address."""
+def high_severity_rows(mode_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Feed rows: time text, type names, severity name, description and address, after ``keep``."""
     return mode_rows.where(F.col("severity") >= 3).select(
-        "source_file", "line_no",
+        *(keep or []), "source_file", "line_no",
         F.coalesce(utc_text(F.col("ts")), F.lit("")).alias("ts"),
         category_names(F.col("event_types")).alias("types"),
         severity_name(F.col("severity")).alias("severity"),

@@ -75,6 +75,23 @@ def counters_by_mode(events: DataFrame, modes: list[str] | None = None,
     return grouped.select(*group_by, rows)
 
 
+def counters_by_address(events: DataFrame, modes: list[str] | None = None) -> DataFrame:
+    """All counters for each client address (NULL for rows without one), in one pass over the events.
+
+    Both the counters and the address ranking follow from this table, which is far smaller than the events.
+    """
+    aggs, _ = counter_expressions(tuple(modes or MODES))
+    counted = events.select("*", client_address(events).alias("client"))
+    return counted.groupBy("client").agg(*aggs)
+
+
+def summary_of_addresses(by_address: DataFrame, modes: list[str] | None = None) -> DataFrame:
+    """The ten counters per mode, added up over the rows of :func:`counters_by_address`."""
+    _, rows = counter_expressions(tuple(modes or MODES))
+    names = [c for c in by_address.columns if c != "client"]
+    return by_address.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).select(rows)
+
+
 @expression_cache
 def counter_expressions(modes: tuple[str, ...]) -> tuple[list[Column], Column]:
     """Aggregate expressions of all counters, and the generator that lays them out per mode."""
@@ -193,6 +210,19 @@ def top_ips_array(counts: DataFrame, k: int = 10, by: list[str] | None = None) -
     return ranked.agg(agg.alias("top_ips"))
 
 
+def approx_top_ips(events: DataFrame, k: int = 10, tracked: int = 100_000) -> DataFrame:
+    """``(ip, count)`` of about the ``k`` busiest addresses, in one pass with bounded memory.
+
+    A frequent-items sketch tracks at most ``tracked`` addresses per task, however many there are. A
+    count is off by a few parts in ``tracked`` of all rows at most.
+    """
+    clients = events.select(F.coalesce(client_address(events), F.lit("")).alias("client"))
+    top = clients.agg(F.expr(f"approx_top_k(client, {int(k) + 1}, {int(tracked)})").alias("top"))
+    addresses = F.slice(F.filter("top", lambda t: t["item"] != ""), 1, k)
+    return (top.select(F.explode(addresses).alias("t"))
+            .select(F.col("t.item").alias("ip"), F.col("t.count").cast("double").alias("count")))
+
+
 def approx_distinct_ips(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct addresses, overall (source_file NULL) and per file.
 

@@ -34,7 +34,7 @@ from loglens.functions.json_fields import json_raw, json_value
 from loglens.functions.levels import json_level_code, nginx_level_code
 from loglens.functions.text import (contains_any, digits_to_int, empty_to_null, leading_int, part,
                                     parts_matched, regex_parts)
-from loglens.functions.timestamps import (MONTH_ABBREVIATIONS, apache_time_parts, iso_time_parts,
+from loglens.functions.timestamps import (MONTH_ABBREVIATIONS, apache_time_parts, default_year, iso_time_parts,
                                           nginx_time_parts, syslog_clock_parts,
                                           ts_from_apache_parts, ts_from_syslog, ts_from_ymd_parts)
 
@@ -110,26 +110,29 @@ def with_format(lines: DataFrame) -> DataFrame:
     return lines.withColumn("format", detect_format(F.col("line")))
 
 
-def parse_lines(lines: DataFrame, year: int = 2024, keep: list[str] | None = None,
+def parse_lines(lines: DataFrame, year: int | None = None, keep: list[str] | None = None,
                 formats: list[str] | None = None) -> DataFrame:
     """Tags every non-empty line and parses it with its format's grammar.
 
     Returns ``keep`` columns, ``format``, ``line``, ``apache_accepted`` and the
     typed fields of each format prefixed ``apache_``, ``json_``, ``syslog_``
     and ``nginx_`` (NULL on rows of other formats). ``formats`` limits the
-    parsers that run, for frames that only need some of them.
+    parsers that run, for frames that only need some of them. ``year`` is that of
+    syslog times, which carry none; by default the year in which a line arrived
+    (column ``ingested_at``), or else the current one.
     """
     if keep is None:
         keep = [c for c in ("source_file", "line_no") if c in lines.columns]
-    l1, l2, l3 = parse_layers(tuple(formats or FORMATS), year)
+    l1, l2, l3 = parse_layers(tuple(formats or FORMATS))
+    assumed = (default_year(lines.columns) if year is None else F.lit(year)).alias("_year")
     df = with_format(non_empty(lines))
-    df = df.select(*keep, "format", "line", *l1)
-    df = df.select(*keep, "format", "line", *l2)
+    df = df.select(*keep, "format", "line", assumed, *l1)
+    df = df.select(*keep, "format", "line", "_year", *l2)
     return df.select(*keep, "format", "line", *l3)
 
 
 @expression_cache
-def parse_layers(formats: tuple[str, ...], year: int) -> tuple[list[Column], ...]:
+def parse_layers(formats: tuple[str, ...]) -> tuple[list[Column], ...]:
     """The three projection layers of :func:`parse_lines`, built once per Spark context."""
     line, fmt = F.col("line"), F.col("format")
 
@@ -220,7 +223,7 @@ def parse_layers(formats: tuple[str, ...], year: int) -> tuple[list[Column], ...
     if "syslog" in formats:
         flags = syslog_flags(F.col("syslog_service"), F.col("syslog_message"))
         ts = F.when(F.col("_sok"), ts_from_syslog(F.col("_smon"), F.col("_sday"), F.col("_sc"),
-                                                  F.lit(year)))
+                                                  F.col("_year")))
         for c in SYSLOG_COLUMNS:
             if c == "ts":
                 l3.append(ts.alias("syslog_ts"))
@@ -235,7 +238,7 @@ def parse_layers(formats: tuple[str, ...], year: int) -> tuple[list[Column], ...
 
 
 def _format_rows(lines: DataFrame, fmt: str, columns: list[str], keep: list[str],
-                 year: int = 2024) -> DataFrame:
+                 year: int | None = None) -> DataFrame:
     parsed = parse_lines(lines, year=year, keep=keep, formats=[fmt]).where(F.col("format") == fmt)
     return parsed.select(*keep, *[F.col(f"{fmt}_{c}").alias(c) for c in columns])
 
@@ -250,7 +253,7 @@ def parse_json(lines: DataFrame, keep: list[str]) -> DataFrame:
     return _format_rows(lines, "json", JSON_COLUMNS, keep)
 
 
-def parse_syslog(lines: DataFrame, keep: list[str], year: int = 2024) -> DataFrame:
+def parse_syslog(lines: DataFrame, keep: list[str], year: int | None = None) -> DataFrame:
     """Rows tagged syslog with their fields and the three flags; no line is rejected."""
     return _format_rows(lines, "syslog", SYSLOG_COLUMNS, keep, year)
 

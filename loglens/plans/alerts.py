@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loglens import MODES
 from loglens.operators import detect as D
 from loglens.operators import events as E
-from loglens.plans.lines import mode_rows
+from loglens.plans.lines import KEY, events, mode_rows
+from loglens.sources.workspace import stored
 
 CANDIDATE_COLUMNS = ["format", "ts", "ip", "auth_ip", "severity"]
 
@@ -23,20 +23,28 @@ def brute_force_alerts(spark: SparkSession, base: str, modes: list[str] | None =
     return D.brute_force_alerts(attack_candidates(spark, base, modes))
 
 
+def _alert_events(spark: SparkSession, base: str) -> DataFrame:
+    """The columns both detectors need, of the rows that some mode reports."""
+    columns = E.barrier(events(spark, base).select(*KEY, "parsed", "event_types", "status", *CANDIDATE_COLUMNS))
+    return E.matched_events(columns)
+
+
 def error_streak_alerts(spark: SparkSession, base: str, modes: list[str] | None = None) -> DataFrame:
     """(mode, source_file, line_no, ts) at every tenth consecutive server error of a file."""
-    return D.error_streak_alerts(mode_rows(spark, base, ["ts", "status"], modes))
+    return D.error_streak_alerts(_alert_events(spark, base), modes)
 
 
 def alert_totals(spark: SparkSession, base: str) -> DataFrame:
     """(mode, brute_force_alerts, streak_alerts) for all four modes, 0 when none."""
-    return D.alert_counts(brute_force_alerts(spark, base), error_streak_alerts(spark, base), MODES)
+    matched = stored(_alert_events(spark, base), "alert-events")
+    brute = D.brute_force_alerts(E.attack_candidate_rows(E.mode_events(matched)))
+    return D.alert_counts(brute, D.error_streak_alerts(matched), MODES)
 
 
 def attack_sources(spark: SparkSession, base: str) -> DataFrame:
     """Per attacking address in full mode: candidates, first and last seen, alerts."""
-    candidates = attack_candidates(spark, base, ["full"])
-    return D.attack_sources(candidates, D.brute_force_alerts(candidates))
+    per_second = D.candidates_per_second(attack_candidates(spark, base, ["full"]))
+    return D.attack_sources(stored(per_second, "candidate-seconds"))
 
 
 # Reference SQL over the CTEs of classified_lines.sql (see loglens.plans.reference).

@@ -4,8 +4,8 @@
 directory, read their lines, classify them, count, rank and write one nested
 JSON report per run. Lines are read without numbering (order does not matter
 for counters), so no step moves lines between tasks except the final small
-aggregations. ``analyze_logs_with_alerts`` adds the address ranking over
-matched events and the two detectors, which do need line order.
+aggregations. With alerts, the address ranking covers matched events, and the two
+detectors need line order. Every line is parsed once, whatever is asked for.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from loglens.operators import detect as D
 from loglens.operators import events as E
 from loglens.operators import metrics as M
 from loglens.sources.files import read_lines
+from loglens.sources.versions import latest_version, write_version
+from loglens.sources.workspace import stored
 
 TOP_IPS_TYPE = "array<struct<ip:string,count:bigint>>"
 
@@ -56,26 +58,29 @@ def _per_mode(tops: DataFrame, modes: list[str]) -> DataFrame:
 
 
 def analysis(events: DataFrame, modes: list[str] | None = None, k: int = 10) -> DataFrame:
-    """Counters per mode plus the ``k`` busiest client addresses (any mode)."""
+    """Counters per mode plus the ``k`` busiest client addresses (any mode).
+
+    The events are read once, into counters by address that are stored; all else follows from them.
+    """
     modes = modes or MODES
-    counters = M.summary(events.select("format", "parsed", "status_code", "event_types",
-                                       "severity"), modes)
-    addressed = E.barrier(events.select("format", "parsed", "ip"))
-    tops = _per_mode(M.top_ips_array(M.ip_counts(addressed), k), modes)
-    return (counters.join(tops, "mode", "left")
+    by_address = stored(M.counters_by_address(events, modes), "by-address")
+    counts = by_address.where("client is not null").select(
+        F.col("client").alias("ip"), F.col("_total").alias("count"))
+    return (M.summary_of_addresses(by_address, modes)
+            .join(_per_mode(M.top_ips_array(counts, k), modes), "mode", "left")
             .withColumn("top_ips", F.coalesce("top_ips", F.array().cast(TOP_IPS_TYPE))))
 
 
 def analysis_with_alerts(events: DataFrame, modes: list[str] | None = None, k: int = 10) -> DataFrame:
-    """Counters, the ``k`` busiest addresses among matched events and alert counts, per mode."""
+    """Counters, the ``k`` busiest addresses among matched events and alert counts, per mode.
+
+    ``events`` are read several times, so they should be stored, not parsed each time.
+    """
     modes = modes or MODES
-    ev = E.barrier(events.select("source_file", "line_no", "format", "parsed", "ts", "ip",
-                                 "auth_ip", "status_code", "status", "event_types", "severity"))
-    counters = M.summary(ev, modes)
-    tops = M.top_ips_array(M.ip_counts_matched(ev, modes), k, ["mode"])
-    rows = E.mode_events(ev, modes)
-    alerts = D.alert_counts(D.brute_force_alerts(E.attack_candidate_rows(rows)),
-                            D.error_streak_alerts(rows), modes)
+    counters = M.summary(events, modes)
+    tops = M.top_ips_array(M.ip_counts_matched(events, modes), k, ["mode"])
+    brute = D.brute_force_alerts(E.attack_candidate_rows(E.mode_events(events, modes)))
+    alerts = D.alert_counts(brute, D.error_streak_alerts(E.matched_events(events), modes), modes)
     return (counters.join(tops, "mode", "left").join(alerts, "mode", "left")
             .select(*counters.columns,
                     F.coalesce("top_ips", F.array().cast(TOP_IPS_TYPE)).alias("top_ips"),
@@ -133,39 +138,48 @@ def report_records(rows: list, workers: int, elapsed: float) -> list[dict]:
 
 def analyze_logs(spark: SparkSession, log_dir: str, mode: str | list[str] = "full",
                  verbose: bool = False, report_path: str | None = None, k: int = 10,
-                 year: int = 2024, with_alerts: bool = False) -> DataFrame:
+                 year: int | None = None, with_alerts: bool = False) -> DataFrame:
     """Analyse the logs under ``log_dir`` in one mode (or several) and report.
 
     Returns one row per mode: mode, the ten counters and ``top_ips`` (plus
     ``brute_force_alerts`` and ``streak_alerts`` with ``with_alerts``). With
     ``report_path`` the job runs at once and writes one JSON object per mode
-    there, overwriting it, with worker count, elapsed seconds and throughput;
-    ``verbose`` also writes the feed of high-severity events next to it
-    (``<report_path>.feed``).
+    there, with worker count, elapsed seconds and throughput. ``verbose`` also
+    writes the feed of high-severity events of every mode next to it
+    (``<report_path>.feed``, or ``<log_dir>_report.feed``). A new report or feed takes the
+    place of the one before (see ``read_report`` and ``read_feed``). ``year`` is that
+    of syslog times, by default the current one.
     """
     modes = _modes(mode)
     started = time.time()
-    lines = read_lines(spark, log_dir, number=with_alerts).withColumnRenamed("path", "source_file")
+    ordered = with_alerts or verbose
+    lines = read_lines(spark, log_dir, number=ordered).withColumnRenamed("path", "source_file")
     events = E.classify_lines(lines, year=year)
+    if ordered:
+        events = stored(events.select(
+            "source_file", "line_no", "format", "parsed", "ts", "ip", "auth_ip", "status_code", "status",
+            "event_types", "severity", *(["description"] if verbose else [])), "classified")
     result = (analysis_with_alerts(events, modes, k) if with_alerts
               else analysis(events, modes, k))
     if report_path is None and not verbose:
         return result
-    rows = result.collect()
+    rows = result.collect()  # one for each mode
     elapsed = max(time.time() - started, 1e-3)
     if report_path is not None:
         workers = spark.sparkContext.defaultParallelism
         report = spark.createDataFrame(report_records(rows, workers, elapsed), REPORT_SCHEMA)
-        report.coalesce(1).write.mode("overwrite").json(report_path)
+        write_version(report.coalesce(1), report_path, format="json")
     if verbose:
-        feed_rows = E.mode_events(E.barrier(events.select(
-            "source_file", "line_no", "format", "parsed", "ts", "ip", "event_types", "severity",
-            "description")), modes)
-        feed = E.high_severity_rows(feed_rows.where(F.col("mode") == modes[0]))
-        feed.write.mode("overwrite").json(f"{report_path or log_dir.rstrip('/') + '_report'}.feed")
+        feed = E.high_severity_rows(E.mode_events(events, modes), keep=["mode"])
+        write_version(feed, f"{report_path or log_dir.rstrip('/') + '_report'}.feed", format="json")
     return spark.createDataFrame(rows, result.schema)
 
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
-    """The written report, one row per run, in report field order."""
-    return spark.read.schema(REPORT_SCHEMA).json(report_path)
+    """The newest report, one row per mode, in report field order."""
+    return spark.read.schema(REPORT_SCHEMA).json(latest_version(spark, report_path))
+
+
+def read_feed(spark: SparkSession, feed_path: str) -> DataFrame:
+    """The newest feed of high-severity events."""
+    return spark.read.json(latest_version(spark, feed_path))

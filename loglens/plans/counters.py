@@ -106,23 +106,17 @@ def approx_distinct_ips(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_ips(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
-    """Heavy hitters ``(ip, count)``, at most ``k`` rows.
-
-    Counts come from one partial-then-final aggregation, whose per-task state
-    is a spillable hash map, so memory stays bounded however many addresses
-    there are; the counts are exact, which is within any error allowance.
-    """
-    best = M.top_ips(M.ip_counts(_addressed(spark, base)), k)
-    return best.select("ip", F.col("count").cast("double").alias("count"))
+    """Heavy hitters ``(ip, count)``, at most ``k`` rows, by a sketch of bounded size."""
+    return M.approx_top_ips(_addressed(spark, base), k)
 
 
 def access_log_summary(spark: SparkSession, base: str) -> DataFrame:
     """The ten counters per mode over access-log lines only."""
     from loglens.operators.events import classify_lines
     from loglens.operators.parse import with_format
-    from loglens.plans.lines import lines
+    from loglens.plans.lines import SYSLOG_YEAR, lines
     access = with_format(lines(spark, base)).where(F.col("format") == "apache").drop("format")
-    ev = classify_lines(access)
+    ev = classify_lines(access, SYSLOG_YEAR)
     return M.summary(barrier(ev.select("format", "parsed", "status_code", "event_types",
                                        "severity")))
 

@@ -60,11 +60,6 @@ def parse_mixed(spark: SparkSession, base: str) -> DataFrame:
     return ev.select(*cols)
 
 
-def classified_events(spark: SparkSession, base: str) -> DataFrame:
-    """The classified event table: one row per non-empty line."""
-    return events(spark, base).select(*E.EVENT_COLUMNS)
-
-
 def json_field(spark: SparkSession, base: str) -> DataFrame:
     """(source_file, line_no, key, value) for six keys of every JSON line."""
     keys = [("timestamp", "timestamp", None), ("level", "level", None),
@@ -150,12 +145,6 @@ def high_severity_feed(spark: SparkSession, base: str, mode: str = "full") -> Da
     return E.high_severity_rows(rows)
 
 
-def quarantine(spark: SparkSession, base: str) -> DataFrame:
-    """Non-empty lines no parser accepts, with the reason."""
-    from loglens.plans.stores import quarantine_rows
-    return quarantine_rows(lines(spark, base))
-
-
 # Reference SQL over the CTEs of classified_lines.sql (see loglens.plans.reference).
 DETECT_FORMAT_SQL = "SELECT source_file, line_no, format FROM tagged"
 PARSE_APACHE_SQL = """SELECT source_file, line_no, accepted, ip, ts, method, url, http_version,

@@ -10,6 +10,8 @@ writers.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,15 +46,15 @@ def write_log_dataset(spark: SparkSession, rendered: DataFrame, target: str,
     JSON lines are spread round-robin over ``n_files`` files ``json/app_NN.json``.
     Records with no time are written like the others.
     """
-    staging = f"{target.rstrip('/')}/_staging"
+    staging = f"{target.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"  # removed again below
     for fmt, rel in SINGLE_FILE_LAYOUT.items():
         rows = rendered.where(F.col("format") == fmt).select("line")
-        rows.repartition(1).write.mode("overwrite").text(f"{staging}/{fmt}")
+        rows.repartition(1).write.text(f"{staging}/{fmt}")
         parts = _part_files(spark, f"{staging}/{fmt}")
         if parts:
             _move(spark, parts[0], f"{target}/{rel}")
     json_rows = rendered.where(F.col("format") == "json").select("line")
-    json_rows.repartition(n_files).write.mode("overwrite").text(f"{staging}/json")
+    json_rows.repartition(n_files).write.text(f"{staging}/json")
     for i, part in enumerate(_part_files(spark, f"{staging}/json")):
         _move(spark, part, f"{target}/json/app_{i:02d}.json")
     fs, p = _hadoop(spark, staging)

@@ -8,9 +8,9 @@ the root, so the same code reads local folders, HDFS or object stores.
 
 Lines are read by Spark's text source, which splits on LF, CR and CRLF and
 splits large files across tasks. Line numbers (position among a file's
-non-empty lines) are rebuilt without moving lines between tasks: each split
-counts its lines and the splits of one file are offset by a prefix sum over a
-small per-split table.
+non-empty lines) are rebuilt in a second reading: each split counts its lines, and
+the splits of one file are offset by a prefix sum over a small per-split table. That
+table is stored first, so Spark knows its size and sends it to the lines instead of moving them.
 
 Spark's file index silently skips files whose own name starts with ``_``; those
 few files are read by an Arrow stream reader inside a Spark task instead.
@@ -20,12 +20,17 @@ from __future__ import annotations
 
 import codecs
 import re
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.sources.workspace import stored
+
 LOG_SUFFIXES = (".log", ".json")
 _LINE_BREAK = re.compile(r"\r\n|\r|\n")
+# How Hadoop prints an entry of a listing.
+_FILE_STATUS = re.compile(r"^\w*FileStatus\{path=(.*?); isDirectory=false;", re.MULTILINE)
 
 
 def _fs_and_root(spark: SparkSession, root: str):
@@ -48,6 +53,14 @@ def _local_root(spark: SparkSession, root: str) -> str | None:
     return uri.getPath() if uri.getScheme() == "file" else None
 
 
+def _list_folder(spark: SparkSession, root: str) -> list[tuple[str, str]]:
+    """``(relative path, URI)`` of every file at any depth, listed by one call to the JVM."""
+    fs, qroot = _fs_and_root(spark, root)
+    base = qroot.toString().rstrip("/") + "/"
+    entries = spark.sparkContext._jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(fs, qroot)
+    return [(path[len(base):], path) for path in _FILE_STATUS.findall(entries.mkString("\n"))]
+
+
 def discover_log_files(spark: SparkSession, root: str,
                        suffixes: tuple[str, ...] = LOG_SUFFIXES) -> list[tuple[str, str]]:
     """``(relative path, absolute URI)`` of every log file under ``root``, sorted.
@@ -68,14 +81,7 @@ def discover_log_files(spark: SparkSession, root: str,
                 if _keep(rel, suffixes):
                     found.append((rel, "file://" + info.path))
     else:
-        fs, qroot = _fs_and_root(spark, root)
-        base = qroot.toUri().getPath().rstrip("/") + "/"
-        it = fs.listFiles(qroot, True)
-        while it.hasNext():
-            path = it.next().getPath()
-            full = path.toUri().getPath()
-            if full.startswith(base) and _keep(full[len(base):], suffixes):
-                found.append((full[len(base):], path.toString()))
+        found = [(rel, uri) for rel, uri in _list_folder(spark, root) if _keep(rel, suffixes)]
     if not found:
         raise FileNotFoundError(f"no .log or .json files under {root}")
     return sorted(found)
@@ -98,6 +104,13 @@ def _relative(uri_col, root_path: str):
     return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
 
 
+def _opened(uri: str):
+    """An Arrow stream over the file that Hadoop calls ``uri``."""
+    from pyarrow import fs as pafs
+    filesystem, path = pafs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
+    return filesystem.open_input_stream(path, compression=None)
+
+
 def _stream_lines(stream):
     """Non-empty lines of a byte stream split at LF, CR or CRLF, decoded as UTF-8.
 
@@ -124,12 +137,10 @@ def _read_with_arrow(spark: SparkSession, files: list[tuple[str, str]]) -> DataF
     import pandas as pd
 
     def read(batches):
-        from pyarrow import fs as pafs
         for batch in batches:
             for rel, uri in zip(batch["path"], batch["uri"]):
-                filesystem, p = pafs.FileSystem.from_uri(uri)
                 rows = []
-                with filesystem.open_input_stream(p) as stream:
+                with _opened(uri) as stream:
                     n = 0
                     for line in _stream_lines(stream):
                         n += 1
@@ -197,6 +208,7 @@ def read_lines(spark: SparkSession, root: str, number: bool = True) -> DataFrame
                                                          F.count(F.lit(1)).alias("_n"))
             w = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
             blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
+            blocks = stored(blocks.select("_uri", "_block", "_first", "_offset"), "splits")
             text = (text.join(blocks, ["_uri", "_block"])
                     .withColumn("line_no", F.col("_id") - F.col("_first") + F.col("_offset") + 1))
         cols = [_relative(F.col("_uri"), root_path).alias("path")]
@@ -237,13 +249,11 @@ def _count_with_arrow(spark: SparkSession, files: list[tuple[str, str]]) -> Data
     import pandas as pd
 
     def count(batches):
-        from pyarrow import fs as pafs
         for batch in batches:
             out = []
             for rel, uri in zip(batch["path"], batch["uri"]):
-                filesystem, p = pafs.FileSystem.from_uri(uri)
                 n, last = 0, b""
-                with filesystem.open_input_stream(p) as stream:
+                with _opened(uri) as stream:
                     prev_cr = False
                     while True:
                         chunk = stream.read(1 << 22)

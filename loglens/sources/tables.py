@@ -1,16 +1,18 @@
 """Reading stored tables.
 
 Tables are plain Parquet, one folder or file per table, read with column
-pruning and filter pushdown. Log parsing is CPU-bound, so a table that arrives
-in fewer scan partitions than the cluster has cores (one large row group, a
-handful of files) is spread round-robin before parsing; a table that already
-has enough partitions is left exactly as scanned.
+pruning and filter pushdown. Log parsing is CPU-bound, so a table stored in
+fewer pieces than the cluster has cores can be dealt out before parsing: the
+session setting ``spark.loglens.parsePartitions`` names the number of tasks.
+Without it, tables are parsed as they are scanned.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+PARSE_PARTITIONS = "spark.loglens.parsePartitions"
+
 
 def table_path(base: str, name: str) -> str:
     """Location of table ``name`` under ``base``: ``base/name.parquet``."""
@@ -21,27 +23,11 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-# Inputs larger than this are never reshuffled just to add tasks.
-SPREAD_LIMIT_BYTES = 8 << 30
-
-
-def spread(df: DataFrame, min_partitions: int | None = None,
-           limit_bytes: int = SPREAD_LIMIT_BYTES) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
-
-    The default is the session's default parallelism. Only inputs whose
-    estimated size (the optimizer's statistics) is below ``limit_bytes`` are
-    spread: for them a shuffle is cheap and idle cores are not. Large inputs
-    already scan as many partitions and are left exactly as scanned.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size > limit_bytes:
-        return df
-    return df.repartition(target)
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal ``df`` out to ``partitions`` tasks, by default as many as the session setting says, if any."""
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get(PARSE_PARTITIONS, "0"))
+    return df.repartition(partitions) if partitions else df
 
 
 def read_log_lines(spark: SparkSession, base: str, columns: list[str] | None = None) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Jobs write under the shared folder the cluster names in ``spark.checkpoint.dir``
 (every executor must see it), one fresh sub-folder per run, so reruns never
-collide and nothing is written to a machine-local temporary folder.
+collide. Only a local-mode session without that setting gets a temporary folder.
+The folders belong to the session's owner, who may remove them once nothing reads their results.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -33,3 +34,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder ``<checkpoint dir>/loglens/<name>-<id>``."""
     return f"{checkpoint_root(spark)}/loglens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once and read back, so that several steps can use it, and Spark knows its size."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

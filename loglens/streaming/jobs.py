@@ -8,11 +8,11 @@ unchanged on a stream. Every job keeps its progress, and its state, in a
 checkpoint folder, so a stopped job resumes where it left off without losing
 or repeating rows.
 
-Stateful detectors use ``applyInPandasWithState``: brute force keeps
-``(start, n)`` per address, streaks keep the current run length per source
-file. Within a micro-batch each group's rows are sorted before folding; across
-micro-batches the landing order provides arrival order. A file's lines arrive
-in line order across batches when the collector ships each file in order.
+Brute force keeps ``(start, n)`` per address with ``applyInPandasWithState``. Within a
+micro-batch each address's rows are sorted before folding, so they must fit in a
+task's memory; across micro-batches the landing order provides arrival order.
+Runs of server errors are in ``loglens.streaming.streaks``. Syslog times take the year
+in which a line arrived, unless a job is given another.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from loglens import MODES
 from loglens.operators import events as E
 from loglens.operators import metrics as M
-from loglens.operators.detect import BRUTE_FORCE_THRESHOLD, BRUTE_FORCE_WINDOW_SEC, STREAK_EVERY
+from loglens.operators.detect import BRUTE_FORCE_THRESHOLD, BRUTE_FORCE_WINDOW_SEC
+from loglens.sources.versions import write_version
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string, ingested_at timestamp"
 
@@ -48,23 +49,20 @@ def line_stream(spark: SparkSession, landing_dir: str,
     return reader.parquet(landing_dir)
 
 
-def text_file_stream(spark: SparkSession, log_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Lines of whole ``.log`` and ``.json`` files as they appear under ``log_dir``.
+def text_file_stream(spark: SparkSession, log_dir: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """``source_file, line, ingested_at`` of the lines of log files as they appear under ``log_dir``.
 
-    Each new file is read whole and split at LF, CR or CRLF, so its lines are
-    numbered exactly; ``ingested_at`` is the file's modification time. Spark's
-    file index skips names that start with '.' or '_'.
+    ``.log`` and ``.json`` files at any depth are read line by line and split over tasks, so lines
+    have no numbers: this feeds counters, not the detectors. ``ingested_at`` is the file's
+    modification time. Spark's file index skips names that start with '.' or '_'.
     """
-    raw = (spark.readStream.format("text").option("wholetext", True)
-           .option("recursiveFileLookup", True).option("pathGlobFilter", "*.{log,json}")
-           .option("maxFilesPerTrigger", max_files_per_trigger).load(log_dir))
-    files = raw.select(F.col("value").alias("body"),
-                       F.col("_metadata.file_path").alias("source_file"),
-                       F.col("_metadata.file_modification_time").alias("ingested_at"))
-    kept = F.filter(F.split(F.col("body"), "\r\n|\r|\n"), lambda x: F.length(x) > 0)
-    pieces = files.select("source_file", "ingested_at", F.posexplode(kept).alias("pos", "line"))
-    return pieces.select("source_file", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line",
-                         "ingested_at")
+    reader = (spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{log,json}"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(log_dir).select(
+        F.col("_metadata.file_path").alias("source_file"), F.col("value").alias("line"),
+        F.col("_metadata.file_modification_time").alias("ingested_at"))
 
 
 def _start(df: DataFrame, checkpoint: str, output_mode: str, sink, available_now: bool,
@@ -77,17 +75,17 @@ def _start(df: DataFrame, checkpoint: str, output_mode: str, sink, available_now
 
 
 def event_table_stream(lines: DataFrame, table_path: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, year: int | None = None) -> StreamingQuery:
     """Appends classified events of arriving lines to a Parquet table (exactly once)."""
-    events = E.classify_lines(lines).select(*E.EVENT_COLUMNS)
+    events = E.classify_lines(lines, year).select(*E.EVENT_COLUMNS)
     return _start(events, checkpoint, "append",
                   lambda w: w.format("parquet").option("path", table_path).start(), available_now)
 
 
 def high_severity_stream(lines: DataFrame, feed_path: str, checkpoint: str, mode: str = "full",
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, year: int | None = None) -> StreamingQuery:
     """Appends the high-severity feed of arriving lines, as each batch is processed."""
-    rows = E.mode_events(E.barrier(E.classify_lines(lines).select(
+    rows = E.mode_events(E.barrier(E.classify_lines(lines, year).select(
         "source_file", "line_no", "format", "parsed", "ts", "ip", "event_types", "severity",
         "description")), [mode])
     feed = E.high_severity_rows(rows)
@@ -95,38 +93,29 @@ def high_severity_stream(lines: DataFrame, feed_path: str, checkpoint: str, mode
                   lambda w: w.format("parquet").option("path", feed_path).start(), available_now)
 
 
-def _overwrite_each_batch(path: str):
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def summary_stream(lines: DataFrame, result_path: str, checkpoint: str,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, year: int | None = None) -> StreamingQuery:
     """Keeps the ten counters of every mode up to date in ``result_path``.
 
-    The aggregation state is one row of conditional counts; after each batch
-    the complete result (four rows) replaces the stored one.
+    The aggregation state is one row of conditional counts. After each batch the complete result
+    (four rows) is stored as a new version; ``versions.read_latest`` reads the current one.
     """
-    events = E.classify_lines(lines).select("format", "parsed", "status_code", "event_types",
-                                            "severity")
+    events = E.classify_lines(lines, year).select("format", "parsed", "status_code", "event_types",
+                                                  "severity")
     counters = M.summary(events, MODES)
-    return _start(counters, checkpoint, "complete",
-                  lambda w: w.foreachBatch(_overwrite_each_batch(result_path)).start(),
-                  available_now)
+    return _start(counters, checkpoint, "complete", lambda w: w.foreachBatch(
+        lambda batch, epoch: write_version(batch, result_path, epoch)).start(), available_now)
 
 
 def top_ips_stream(lines: DataFrame, result_path: str, checkpoint: str, k: int = 10,
-                   available_now: bool = True) -> StreamingQuery:
-    """Per-address counts kept as streaming state; the current top ``k`` stored after each batch."""
-    events = E.barrier(E.classify_lines(lines).select("format", "parsed", "ip"))
-    counts = M.ip_counts(events)
-
-    def write(batch: DataFrame, epoch_id: int) -> None:
-        M.top_ips(batch, k).write.mode("overwrite").parquet(result_path)
+                   available_now: bool = True, year: int | None = None) -> StreamingQuery:
+    """Per-address counts kept as streaming state; the current top ``k`` is stored after each batch.
 
-    return _start(counts, checkpoint, "complete", lambda w: w.foreachBatch(write).start(),
-                  available_now)
+    As with :func:`summary_stream`, ``versions.read_latest`` reads the current result.
+    """
+    events = E.barrier(E.classify_lines(lines, year).select("format", "parsed", "ip"))
+    return _start(M.ip_counts(events), checkpoint, "complete", lambda w: w.foreachBatch(
+        lambda batch, epoch: write_version(M.top_ips(batch, k), result_path, epoch)).start(), available_now)
 
 
 # ---------------------------------------------------------------------------
@@ -161,13 +150,13 @@ def _brute_force_fold(threshold: int, window: int):
 
 def brute_force_stream(lines: DataFrame, alerts_path: str, checkpoint: str,
                        threshold: int = BRUTE_FORCE_THRESHOLD, window: int = BRUTE_FORCE_WINDOW_SEC,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, year: int | None = None) -> StreamingQuery:
     """Brute-force alerts in arrival order, with ``(start, n)`` kept per address.
 
     Candidates are full-mode attack candidates. State is never dropped, so an
     address that comes back after a pause continues its fold as before.
     """
-    events = E.barrier(E.classify_lines(lines, keep=["source_file", "line_no", "ingested_at"])
+    events = E.barrier(E.classify_lines(lines, year, keep=["source_file", "line_no", "ingested_at"])
                        .select("source_file", "line_no", "ingested_at", "format", "parsed", "ts",
                                "ip", "auth_ip", "event_types", "severity"))
     rows = E.mode_events(events, ["full"])
@@ -182,39 +171,3 @@ def brute_force_stream(lines: DataFrame, alerts_path: str, checkpoint: str,
         GroupStateTimeout.NoTimeout)
     return _start(alerts, checkpoint, "append",
                   lambda w: w.format("parquet").option("path", alerts_path).start(), available_now)
-
-
-STREAK_OUTPUT = "source_file string, line_no long, ts timestamp"
-STREAK_STATE = "run long"
-
-
-def _streak_fold(every: int):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("line_no", kind="mergesort")
-        (run,) = state.get if state.exists else (0,)
-        alerts = []
-        for line_no, err, ts in zip(rows["line_no"], rows["err"], rows["ts"]):
-            if err:
-                run += 1
-                if run % every == 0:
-                    alerts.append((key[0], int(line_no), ts))
-            else:
-                run = 0
-        state.update((int(run),))
-        if alerts:
-            yield pd.DataFrame(alerts, columns=["source_file", "line_no", "ts"])
-    return fold
-
-
-def error_streak_stream(lines: DataFrame, alerts_path: str, checkpoint: str,
-                        every: int = STREAK_EVERY, available_now: bool = True) -> StreamingQuery:
-    """Full-mode server-error streak alerts, with the current run kept per source file."""
-    events = E.barrier(E.classify_lines(lines).select(
-        "source_file", "line_no", "ts", "parsed", "status", "event_types"))
-    rows = (E.mode_events(events, ["full"])
-            .select("source_file", "line_no", "ts",
-                    F.coalesce(F.col("status").between(500, 599), F.lit(False)).alias("err")))
-    alerts = rows.groupBy("source_file").applyInPandasWithState(
-        _streak_fold(every), STREAK_OUTPUT, STREAK_STATE, "append", GroupStateTimeout.NoTimeout)
-    return _start(alerts, checkpoint, "append",
-                  lambda w: w.format("parquet").option("path", alerts_path).start(), available_now)

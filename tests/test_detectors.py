@@ -59,8 +59,8 @@ def test_brute_force_keeps_addresses_apart(spark):
 
 def _streaks(spark, lines, mode, partitions=3, chunk_lines=1_000_000):
     ev = classify_lines(lines_frame(spark, lines).repartition(partitions), year=2024)
-    rows = E.mode_events(E.barrier(ev), [mode])
-    return D.error_streak_alerts(rows, chunk_lines=chunk_lines).count()
+    rows = E.matched_events(E.barrier(ev))
+    return D.error_streak_alerts(rows, [mode], chunk_lines=chunk_lines).count()
 
 
 def _g(gid, n=1):
@@ -85,8 +85,8 @@ def test_streak_cases(spark, lines, mode, expected):
 def test_streaks_carry_across_chunks(spark, chunk_lines):
     lines = _g("a10", 13) + _g("a1") + _g("a10", 27) + _g("j1") + _g("a10", 9)
     ev = classify_lines(lines_frame(spark, lines), year=2024)
-    rows = E.mode_events(E.barrier(ev), ["full"])
-    got = sorted(r.line_no for r in D.error_streak_alerts(rows, chunk_lines=chunk_lines).collect())
+    rows = E.matched_events(E.barrier(ev))
+    got = sorted(r.line_no for r in D.error_streak_alerts(rows, ["full"], chunk_lines=chunk_lines).collect())
     # Runs of 13 and 36 errors: the j1 line is unmatched, so it neither ends nor extends a run.
     assert got == [10, 24, 34, 45]
 
@@ -95,8 +95,7 @@ def test_streak_runs_stay_in_their_file(spark):
     a = lines_frame(spark, _g("a10", 6), "a.log")
     b = lines_frame(spark, _g("a10", 6), "b.log")
     ev = classify_lines(a.unionByName(b), year=2024)
-    rows = E.mode_events(E.barrier(ev), ["full"])
-    assert D.error_streak_alerts(rows).count() == 0
+    assert D.error_streak_alerts(E.matched_events(E.barrier(ev))).count() == 0
 
 
 def test_brute_force_matches_sequential_fold(spark):
@@ -118,7 +117,7 @@ def test_brute_force_matches_sequential_fold(spark):
             expected.append((ip, start, t))
         state[ip] = (start, n)
     df = spark.createDataFrame([(ip, t) for ip, t in events], "ip string, t long")
-    df = df.select("ip", F.timestamp_seconds("t").alias("ts")).repartition(5)
+    df = df.select(F.lit("full").alias("mode"), "ip", F.timestamp_seconds("t").alias("ts")).repartition(5)
     got = [(r.ip, int((r.window_start - EPOCH).total_seconds()), int((r.alert_ts - EPOCH).total_seconds()))
-           for r in D.brute_force_alerts(df, by=[]).collect()]
+           for r in D.brute_force_alerts(df).collect()]
     assert sorted(got) == sorted(expected)

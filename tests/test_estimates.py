@@ -2,7 +2,7 @@
 
 import os
 
-
+from loglens.operators import metrics as M
 from loglens.plans import counters
 
 
@@ -25,3 +25,13 @@ def test_heavy_hitters_cover_the_busiest_addresses(spark, data_dir):
         assert abs(c - exact[ip]) <= 0.01 * exact[ip]
     kth = sorted(exact.values(), reverse=True)[min(9, len(exact) - 1)]
     assert {ip for ip, c in exact.items() if c > 1.02 * kth} <= set(got)
+
+
+def test_heavy_hitters_among_more_addresses_than_are_tracked(spark):
+    frame = spark.range(200_000).selectExpr(
+        "'apache' format", "true parsed",
+        "if(id % 10 < 4, concat('10.0.0.', cast(sqrt(id % 100) as int)), concat('10.1.', id)) ip")
+    exact = {r.ip: r["count"] for r in M.top_ips(M.ip_counts(frame), 10).collect()}
+    found = {r.ip: r["count"] for r in M.approx_top_ips(frame, 5, tracked=2_000).collect()}
+    assert len(found) == 5
+    assert all(abs(count - exact[ip]) <= 0.05 * exact[ip] for ip, count in found.items())

@@ -70,6 +70,27 @@ def test_non_ascii_text_is_kept(spark, workdir):
         ["héllo wörld", "日本語"]
 
 
+def test_names_with_spaces_and_signs(spark, workdir):
+    for rel in ("_a b.log", "_d%20/ü+x.log", "_d%20/_é#.json"):
+        _write(workdir, rel, b"1\n\n2")
+    assert {r.path: r.lines for r in files.file_line_counts(spark, workdir).collect()} == {
+        "_a b.log": 3, "_d%20/ü+x.log": 3, "_d%20/_é#.json": 3}
+    assert files.read_lines(spark, workdir).count() == 6
+
+
+def test_listing_through_hadoop_equals_the_native_one(spark, workdir):
+    for rel in ("a.log", "x/y/_b c.json", "x/.h.log", "z/n.txt"):
+        _write(workdir, rel, b"1")
+    found = [f for f in files._list_folder(spark, workdir) if files._keep(f[0], files.LOG_SUFFIXES)]
+    assert sorted(rel for rel, _ in found) == [rel for rel, _ in files.discover_log_files(spark, workdir)]
+
+
+def test_numbering_moves_no_lines(spark, workdir):
+    _write(workdir, "a.log", b"1\n2\n")
+    plan = files.read_lines(spark, workdir)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_shards_hold_every_line(spark, workdir):
     lines = [f"l{i}" for i in range(50)] + ["", "l1"]
     df = spark.createDataFrame([(x,) for x in lines], "line string")

@@ -3,6 +3,7 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.operators import parse as P
 from loglens.plans.lines import KEY
@@ -83,7 +84,7 @@ def test_syslog_fields(spark):
         "<7",
         "<34>Feb 13",
     ]
-    rows = P.parse_syslog(lines_frame(spark, lines), KEY).orderBy("line_no").collect()
+    rows = P.parse_syslog(lines_frame(spark, lines), KEY, 2024).orderBy("line_no").collect()
     assert (rows[0].priority, rows[0].ts, rows[0].hostname, rows[0].service, rows[0].pid,
             rows[0].message) == (13, datetime.datetime(2024, 2, 3, 10, 23, 45), "host", "app name",
                                  77, "hello: world")
@@ -105,3 +106,28 @@ def test_nginx_fields(spark):
     assert (rows[1].ts, rows[1].level, rows[1].pid, rows[1].tid, rows[1].connection_id,
             rows[1].ip) == (None, 2, 12, 0, 0, None)
     assert (rows[2].level, rows[2].pid, rows[2].connection_id, rows[2].ip) == (3, 0, 7, "10.0.0.2")
+
+
+def test_utc_text_and_dates_in_any_session_zone(spark):
+    """Times that New York's clocks skip, or show twice, keep their UTC text and date."""
+    from loglens.functions.timestamps import utc_date, utc_text
+    frame = spark.createDataFrame([(1710037800,), (1730611800,), (1730615400,), (None,)], "t long")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        ts = F.timestamp_seconds("t")
+        rows = frame.select(utc_text(ts), utc_text(ts, "dd/MMM/yyyy:HH:mm:ss"), utc_date(ts)).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert [tuple(map(str, r)) for r in rows] == [
+        ("2024-03-10T02:30:00", "10/Mar/2024:02:30:00", "2024-03-10"),
+        ("2024-11-03T05:30:00", "03/Nov/2024:05:30:00", "2024-11-03"),
+        ("2024-11-03T06:30:00", "03/Nov/2024:06:30:00", "2024-11-03"), ("None", "None", "None")]
+
+
+def test_year_of_syslog_times(spark):
+    """Without a year, syslog times take that of the line's arrival, or else the current one."""
+    lines = lines_frame(spark, ["<38>Feb 13 10:23:45 h1 sshd[5]: hello"])
+    arrived = lines.withColumn("ingested_at", F.timestamp_seconds(F.lit(1_600_000_000)))
+    years = [P.parse_syslog(frame, KEY, year).first().ts.year for frame, year in
+             ((lines, 2019), (arrived, None), (lines, None))]
+    assert years[:2] == [2019, 2020] and years[2] >= 2024

@@ -45,7 +45,7 @@ def test_syslog_and_nginx_round_trip(spark):
         "record_id long, priority int, ts timestamp, hostname string, service string, pid int,"
         " message string")
     back = P.parse_syslog(records.syslog_lines(sys_rec).withColumnRenamed("record_id", "line_no"),
-                          ["line_no"]).collect()[0]
+                          ["line_no"], 2024).collect()[0]
     assert (back.priority, back.ts, back.hostname, back.service, back.pid, back.is_auth_failure) == \
         (38, TS, "h1", "sshd", 5, True)
     ngx = spark.createDataFrame(

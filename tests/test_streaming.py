@@ -1,17 +1,22 @@
 """Streams fed in batches, with a restart at every batch, equal the batch jobs."""
 
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from loglens.operators import detect as D
 from loglens.operators import events as E
 from loglens.operators import metrics as M
-from loglens.streaming import jobs
+from loglens.sources.versions import read_latest
+from loglens.streaming import jobs, streaks
 from tests.golden import GOLDEN
 from tests.helpers import golden_line
 
 
+START = 1_680_000_000  # in March 2023
+
+
 def _batches(spark):
     """Three deliveries of lines in arrival order (made-up files a.log and b.log)."""
     rows, t = [], 0
@@ -23,36 +28,82 @@ def _batches(spark):
         rows.append(("b.log", i + 1, g[1], t))
         t += 1
     df = spark.createDataFrame(rows, "source_file string, line_no long, line string, t long")
-    df = df.withColumn("ingested_at", F.timestamp_seconds("t")).drop("t")
-    return [df.where((F.col("ingested_at") >= F.timestamp_seconds(F.lit(lo)))
-                     & (F.col("ingested_at") < F.timestamp_seconds(F.lit(hi))))
+    df = df.withColumn("ingested_at", F.timestamp_seconds(F.col("t") + START)).drop("t")
+    return [df.where((F.col("ingested_at") >= F.timestamp_seconds(F.lit(START + lo)))
+                     & (F.col("ingested_at") < F.timestamp_seconds(F.lit(START + hi))))
             for lo, hi in [(0, 20), (20, 50), (50, 10 ** 6)]], df
 
 
-def _run(spark, workdir, start):
+def _run(spark, workdir, start, read=lambda spark, out: spark.read.parquet(out)):
     landing, checkpoint, out = (os.path.join(workdir, x) for x in ("landing", "ckpt", "out"))
     batches, whole = _batches(spark)
     for batch in batches:
         batch.write.mode("append").parquet(landing)
         start(jobs.line_stream(spark, landing), out, checkpoint).awaitTermination()
-    return spark.read.parquet(out), whole
+    return read(spark, out), whole
 
 
 def test_stream_summary_equals_batch(spark, workdir):
-    got, whole = _run(spark, workdir, jobs.summary_stream)
-    expected = M.summary(E.classify_lines(whole.drop("ingested_at")))
+    got, whole = _run(spark, workdir, jobs.summary_stream, read_latest)
+    expected = M.summary(E.classify_lines(whole))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_stream_streaks_carry_across_batches(spark, workdir):
-    got, whole = _run(spark, workdir, jobs.error_streak_stream)
-    rows = E.mode_events(E.barrier(E.classify_lines(whole.drop("ingested_at"))), ["full"])
-    expected = D.error_streak_alerts(rows).drop("mode")
+    got, whole = _run(spark, workdir, streaks.error_streak_stream, streaks.read_streaks)
+    expected = D.error_streak_alerts(E.matched_events(E.barrier(E.classify_lines(whole))), ["full"]).drop("mode")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
     assert sorted(r.line_no for r in got.collect()) == [10, 20, 34]
 
 
+def test_streaks_of_lines_in_any_order(spark, workdir):
+    pick = random.Random(3)
+    for case in range(4):
+        lines = [("a.log", i, pick.random() < 0.93) for i in range(1, 70)] + [("b.log", i, True) for i in range(1, 25)]
+        lines += [lines[8]]  # delivered twice
+        batches = [lines[5:10] + lines[69:80], lines[:5], lines[10:69], lines[80:]]
+        if case:
+            pick.shuffle(lines)
+            batches = [lines[i::4] for i in range(4)]
+        frames = [spark.createDataFrame(
+            [(f, n, None, 2, 500 if err else 200) for f, n, err in batch], streaks.ROWS) for batch in batches]
+        for number, frame in enumerate(frames):
+            streaks.judge_batch(frame, f"{workdir}/{case}", number)
+            if number == 2:  # repeated after a failure
+                streaks.judge_batch(frame, f"{workdir}/{case}", number)
+        whole = frames[0].unionByName(frames[1]).unionByName(frames[2]).unionByName(frames[3])
+        expected = D.error_streak_alerts(whole, ["full"]).drop("mode").collect()
+        got = streaks.read_streaks(spark, f"{workdir}/{case}").collect()
+        assert sorted(r[:2] for r in got) == sorted(r[:2] for r in expected)
+
+
 def test_stream_event_table_has_each_row_once(spark, workdir):
     got, whole = _run(spark, workdir, jobs.event_table_stream)
-    expected = E.classify_lines(whole.drop("ingested_at")).select(*E.EVENT_COLUMNS)
+    expected = E.classify_lines(whole, year=2023).select(*E.EVENT_COLUMNS)
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_feed_and_brute_force_equal_batch(spark, workdir):
+    got, whole = _run(spark, f"{workdir}/feed", jobs.high_severity_stream)
+    rows = E.mode_events(E.barrier(E.classify_lines(whole, year=2023)), ["full"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, E.high_severity_rows(rows).collect()))
+    got, _ = _run(spark, f"{workdir}/alerts", jobs.brute_force_stream)
+    # The made-up lines come in order of time for each address, or never reach five.
+    expected = D.brute_force_alerts(E.attack_candidate_rows(rows)).drop("mode")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_counters_over_plain_log_files(spark, workdir):
+    for number, lines in enumerate([["a1", "j1", "a10"], ["a1", "n4"], ["u2"]]):
+        os.makedirs(f"{workdir}/logs/{number}")
+        with open(f"{workdir}/logs/{number}/x.log", "w", newline="") as file:
+            file.write("\r\n\n".join(map(golden_line, lines)))
+        for name, job in (("sum", jobs.summary_stream), ("top", jobs.top_ips_stream)):
+            job(jobs.text_file_stream(spark, f"{workdir}/logs"), f"{workdir}/{name}",
+                f"{workdir}/{name}-progress").awaitTermination()
+    whole = spark.createDataFrame([(golden_line(g),) for g in ("a1", "j1", "a10", "a1", "n4", "u2")], "line string")
+    events = E.classify_lines(whole)
+    assert sorted(map(tuple, read_latest(spark, f"{workdir}/sum").collect())) == \
+        sorted(map(tuple, M.summary(events).collect()))
+    assert sorted(map(tuple, read_latest(spark, f"{workdir}/top").collect())) == \
+        sorted(map(tuple, M.top_ips(M.ip_counts(events)).collect()))
