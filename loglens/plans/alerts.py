@@ -54,7 +54,7 @@ _CANDIDATES = """, candidates AS (
     WHERE event_types & 1 <> 0 AND severity >= 3 AND ts IS NOT NULL AND epoch(ts) > 0
       AND coalesce(CASE WHEN format = 'syslog' THEN auth_ip ELSE ip END, '') <> '')
 """
-_BRUTE_FORCE = _CANDIDATES + """, seq AS (
+BRUTE_FORCE_CTES = _CANDIDATES + """, seq AS (
     SELECT mode, ip, CAST(epoch(ts) AS BIGINT) AS t,
         row_number() OVER (PARTITION BY mode, ip ORDER BY ts, source_file, line_no) AS rn
     FROM candidates),
@@ -80,14 +80,14 @@ positioned AS (
 streaks AS (SELECT mode, source_file, line_no, ts FROM positioned WHERE err AND pos % 10 = 0)
 """
 ATTACK_CANDIDATES_SQL = _CANDIDATES + "SELECT * FROM candidates"
-BRUTE_FORCE_ALERTS_SQL = _BRUTE_FORCE + "SELECT * FROM brute"
+BRUTE_FORCE_ALERTS_SQL = BRUTE_FORCE_CTES + "SELECT * FROM brute"
 ERROR_STREAK_ALERTS_SQL = _STREAKS + "SELECT * FROM streaks"
-ALERT_TOTALS_SQL = _BRUTE_FORCE + _STREAKS + """, modes AS (SELECT * FROM (VALUES ('full'), ('security'), ('performance'), ('traffic')) v(mode))
+ALERT_TOTALS_SQL = BRUTE_FORCE_CTES + _STREAKS + """, modes AS (SELECT * FROM (VALUES ('full'), ('security'), ('performance'), ('traffic')) v(mode))
 SELECT modes.mode,
     CAST((SELECT count(*) FROM brute b WHERE b.mode = modes.mode) AS BIGINT) AS brute_force_alerts,
     CAST((SELECT count(*) FROM streaks s WHERE s.mode = modes.mode) AS BIGINT) AS streak_alerts
 FROM modes"""
-ATTACK_SOURCES_SQL = _BRUTE_FORCE + """SELECT c.ip, CAST(count(*) AS BIGINT) AS candidates, min(c.ts) AS first_ts,
+ATTACK_SOURCES_SQL = BRUTE_FORCE_CTES + """SELECT c.ip, CAST(count(*) AS BIGINT) AS candidates, min(c.ts) AS first_ts,
     max(c.ts) AS last_ts,
     CAST(coalesce((SELECT count(*) FROM brute b WHERE b.mode = 'full' AND b.ip = c.ip), 0) AS BIGINT) AS alerts
 FROM candidates c WHERE c.mode = 'full' GROUP BY c.ip"""

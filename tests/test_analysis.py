@@ -3,9 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from loglens.operators import events as E
-from loglens.plans import alerts, analysis, analysis_jobs
+from loglens.plans import activity, alerts, analysis, analysis_jobs
 from tests.helpers import golden_line, lines_frame
 
 FAILED = "<38>Feb 13 10:00:{:02d} h1 sshd[5]: Failed password for root from 10.0.0.9 port 22"
@@ -63,3 +64,14 @@ def test_every_line_is_parsed_once(spark, workdir, monkeypatch):
         before = read.value
         job(spark, workdir).collect()
         assert read.value - before == len(LINES), job.__name__
+
+
+def test_latency_of_services(spark, workdir):
+    line = '{{"timestamp":"2024-02-13T10:00:0{}Z","service":"{}","latency_ms":{}'.format
+    lines = [line(i % 10, "pay", i) for i in range(1, 1001)] + [line(0, "pay", '"x"'), line(0, "pay", "1e3"),
+             '{"service":"old","latency_ms":"12.5"}', line(1, "cut", 7)]
+    lines_frame(spark, lines).withColumn("ingested_at", F.current_timestamp()).write.parquet(f"{workdir}/log_lines.parquet")
+    found = {(r.service, str(r.day)): tuple(r)[2:] for r in activity.service_latency(spark, workdir).collect()}
+    requests, p50, p95, p99, longest = found.pop(("pay", "2024-02-13"))
+    assert (requests, longest) == (1000, 1000) and abs(p50 - 500) <= 10 and abs(p95 - 950) <= 10 and abs(p99 - 990) <= 10
+    assert found == {("old", "None"): (1, 12.5, 12.5, 12.5, 12.5), ("cut", "2024-02-13"): (1, 7, 7, 7, 7)}
