@@ -182,12 +182,15 @@ def high_severity_rows(mode_rows: DataFrame, keep: list[str] | None = None) -> D
         .otherwise(F.coalesce(F.col("ip"), F.lit(""))).alias("ip"))
 
 
-def attack_candidate_rows(mode_rows: DataFrame) -> DataFrame:
-    """Matched security events of severity 3-4 with an address and a time after the epoch."""
+def attack_candidate_rows(mode_rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Matched security events of severity 3-4 with an address and a time after the epoch.
+
+    ``keep`` names more columns to return.
+    """
     addr = event_address(F.col("format"), F.col("ip"), F.col("auth_ip"))
     return (mode_rows
             .where((F.col("event_types").bitwiseAND(1) != 0) & (F.col("severity") >= 3)
                    & F.col("ts").isNotNull() & (F.unix_seconds(F.col("ts")) > 0))
             .withColumn("ip", addr)
             .where(F.col("ip").isNotNull())
-            .select("mode", "source_file", "line_no", "ip", "ts", "severity"))
+            .select("mode", "source_file", "line_no", "ip", "ts", "severity", *(keep or [])))

@@ -19,29 +19,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loglens.operators import events as E
 from loglens.operators.detect import STREAK_EVERY, error_streak_alerts
-from loglens.sources.versions import complete_versions, write_version
 from loglens.sources.workspace import stored
+from loglens.streaming.batches import store_batch, stored_batches
 
 ROWS = "source_file string, line_no bigint, ts timestamp, event_types int, status int"
 RUNS = "source_file string, last_line bigint, run bigint"
 ALERTS = "source_file string, line_no bigint, ts timestamp, replaces_from bigint, batch bigint"
 
 
-def _batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> list[DataFrame]:
-    """What each micro-batch stored at ``path``, oldest first, up to the batch ``before``."""
-    found = complete_versions(spark, f"{path}/batch=*")
-    number = lambda folder: int(folder.rpartition("/batch=")[2].partition("/")[0])
-    return [spark.read.schema(schema).parquet(f) for f in sorted(found, key=number)
-            if before is None or number(f) < before]
-
-
-def _together(spark: SparkSession, frames: list[DataFrame], schema: str) -> DataFrame:
-    out = spark.createDataFrame([], schema)
-    for frame in frames:
-        out = out.unionByName(frame)
-    return out
-
-
 def _is_error() -> Column:
     return F.coalesce(F.col("status").between(500, 599), F.lit(False))
 
@@ -49,15 +34,15 @@ def _is_error() -> Column:
 def judge_batch(rows: DataFrame, path: str, batch: int, every: int = STREAK_EVERY) -> None:
     """Store the alerts and run lengths that follow from one micro-batch of reported rows."""
     spark = rows.sparkSession
-    write_version(rows, f"{path}/rows/batch={batch}")
-    rows = spark.read.schema(ROWS).parquet(complete_versions(spark, f"{path}/rows/batch={batch}")[0])
-    runs = _together(spark, _batches(spark, f"{path}/runs", RUNS, batch)[-1:], RUNS)
+    store_batch(rows, f"{path}/rows", batch)
+    rows = stored_batches(spark, f"{path}/rows", ROWS, batch + 1, only_last=True)
+    runs = stored_batches(spark, f"{path}/runs", RUNS, batch, only_last=True)
     arrived = rows.groupBy("source_file").agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"))
     files = stored(arrived.join(runs, "source_file", "left").withColumn(
         "late", F.coalesce(F.col("first") <= F.col("last_line"), F.lit(False))), "files")
 
     late = files.where("late").select("source_file", "first")
-    earlier = _together(spark, _batches(spark, f"{path}/rows", ROWS, batch), ROWS).join(late, "source_file")
+    earlier = stored_batches(spark, f"{path}/rows", ROWS, batch).join(late, "source_file")
     ended = earlier.where(~_is_error() & (F.col("line_no") < F.col("first"))).groupBy("source_file").agg(
         F.max("line_no").alias("ended"))
     again = (late.select("source_file").join(ended, "source_file", "left")
@@ -71,8 +56,8 @@ def judge_batch(rows: DataFrame, path: str, batch: int, every: int = STREAK_EVER
         "source_file", "line_no", "ts", F.lit(None).cast("bigint").alias("replaces_from"))
     marks = again.select("source_file", F.lit(None).cast("bigint").alias("line_no"),
                          F.lit(None).cast("timestamp").alias("ts"), "replaces_from")
-    write_version(alerts.unionByName(marks).withColumn("batch", F.lit(batch).cast("bigint")),
-                  f"{path}/alerts/batch={batch}")
+    store_batch(alerts.unionByName(marks).withColumn("batch", F.lit(batch).cast("bigint")),
+                f"{path}/alerts", batch)
 
     last_end = judged.groupBy("source_file").agg(F.max(F.when(~_is_error(), F.col("line_no"))).alias("ended"))
     since = (judged.join(last_end, "source_file")
@@ -83,7 +68,7 @@ def judge_batch(rows: DataFrame, path: str, batch: int, every: int = STREAK_EVER
         "source_file", F.greatest("last", F.coalesce("last_line", "last")).alias("last_line"),
         (F.col("errors") + goes_on).alias("run"))
     rest = runs.join(changed, "source_file", "left_anti")
-    write_version(changed.unionByName(rest), f"{path}/runs/batch={batch}")
+    store_batch(changed.unionByName(rest), f"{path}/runs", batch)
 
 
 def error_streak_stream(lines: DataFrame, alerts_path: str, checkpoint: str, every: int = STREAK_EVERY,
@@ -99,7 +84,7 @@ def error_streak_stream(lines: DataFrame, alerts_path: str, checkpoint: str, eve
 
 def read_streaks(spark: SparkSession, alerts_path: str) -> DataFrame:
     """``source_file, line_no, ts`` of all alerts that no later batch has replaced."""
-    alerts = _together(spark, _batches(spark, f"{alerts_path}/alerts", ALERTS), ALERTS)
+    alerts = stored_batches(spark, f"{alerts_path}/alerts", ALERTS)
     marks = alerts.where("line_no is null").select(
         F.col("source_file").alias("file"), F.col("replaces_from").alias("from_line"), F.col("batch").alias("by"))
     alerts = alerts.where("line_no is not null")
