@@ -187,4 +187,6 @@ def identify(text: Column, network: Network) -> Column:
     of_batch.__annotations__ = {"texts": pa.Array, "return": pa.Array}
     if not network.languages:
         return F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
-    return F.arrow_udf(of_batch, "struct<lang:string,score:double>")(F.coalesce(text, F.lit("")))
+    # Called nondeterministic, so that Spark doesn't run the network again for each filter on its result.
+    run = F.arrow_udf(of_batch, "struct<lang:string,score:double>").asNondeterministic()
+    return run(F.coalesce(text, F.lit("")))
