@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
@@ -25,6 +25,7 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     for start, end in zip(cuts, cuts[1:]):
         if end > start:
             yield texts.slice(start, end - start)
+    pa.default_memory_pool().release_unused()  # Python workers wait for their next task with what they hold
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

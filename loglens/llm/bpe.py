@@ -31,7 +31,7 @@ NEVER = np.iinfo(np.int32).max
 # Characters that str.split() takes for white space and the vocabulary's pattern doesn't.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 # Distinct chunks whose ids a task keeps; beyond it the memory starts afresh.
-REMEMBERED_CHUNKS = 600_000
+REMEMBERED_CHUNKS = 300_000
 
 
 def byte_characters() -> list[str]:
