@@ -1,24 +1,30 @@
 """Main text of web pages, by the template that pages of one host share.
 
-A page's containers (sections, sidebars, articles; not paragraphs or inline markup) are the tokens.
-Over all pages of a host, tokens that occur equally often in every page have the same occurrence
-vector and form an equivalence class. A class is valid if it holds the opening and the closing token
-of its containers; valid classes, nested as in the pages, are the host's template, and what
-varies inside them are its slots. The main slot is the article if the template has one, else the slot
-that holds most text. Slots of menus, headers, footers, sidebars, notices, adverts, forms and comments
-are never part of it.
-
-An occurrence vector is kept as one number, the exclusive-or of a hash for each page, so hosts of any
-size are counted by plain aggregation. Pages without the main slot of their host use their own.
-Null and empty pages have no text. Pages without a host in their URL share a template.
+A page's containers (sections, sidebars, articles; not paragraphs or inline markup) are the tokens, each
+told by its name and its place among others. Over all pages of a host, tokens that occur in the same pages have the same
+occurrence vector and form an equivalence class. A container is valid if its opening and its closing
+token are in one class. A class is part of the host's template if some text in it varies from page to page,
+or if it is on at least half of the pages; classes are nested as in the pages.
+
+The text directly in a container is a slot. Slots that never vary within the template are what the site
+repeats, and all others are the main text: those in articles if a page has any, else all of them. Menus,
+headers, footers, sidebars, notices, adverts, forms and comments are never part of it.
+
+Fewer than three pages say nothing about what a site repeats. Nor does a text that is longer
+than the rest of a usual page of the host: it is an article with copies. A page that would have no text left keeps what is repeated.
+
+An occurrence vector is kept as one number, the sum of a hash for each page, so hosts of any
+size are counted by plain aggregation. Null and empty pages have no text. Pages without a host in their URL
+share a template.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,21 +53,28 @@ ASIDE_WORDS = set(
     "newsletter notice notification pagination popup promo related replies reply respond search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
 MAIN_TAGS = {"article": 3, "main": 2}
-OUTSIDE = -1
+# Pages that must hold a text before it counts as repeated.
+LEAST_PAGES = 3
+
+
+def number(text: str) -> int:
+    """A 64-bit hash that is the same in every process."""
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 class Page:
     """A page's containers and text blocks.
 
-    ``names`` and ``parents`` describe the containers in order, ``closed`` whether their end was found;
-    ``blocks`` holds the container and the text of each block. Text outside the main text's reach has
-    the container ``OUTSIDE``.
+    ``places`` and ``parents`` describe the containers in order, ``closed`` whether their end was found,
+    ``aside`` whether they and all they hold are no main text, and ``rank`` how surely they are it;
+    ``blocks`` holds the container and the text of each block.
     """
 
     def __init__(self, source: str):
-        self.names, self.parents, self.closed, self.rank = [""], [0], [True], [0]
+        self.places, self.parents, self.closed, self.aside, self.rank = [0], [0], [True], [False], [0]
         self.blocks: list[tuple[int, str]] = []
         stack = [("", 0)]  # tag and container of every open element that is kept track of
+        alike: Counter = Counter()  # containers of one name in the same container
         text: list[str] = []
         position = 0
 
@@ -84,14 +97,13 @@ class Page:
                     end_block()
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
                 if depth:
-                    if stack[depth][1] != OUTSIDE:
-                        self.closed[stack[depth][1]] = True
+                    self.closed[stack[depth][1]] = True
                     del stack[depth:]
                 continue
             marks = [a or b or c for _, a, b, c in ATTRIBUTE.findall(found["attributes"])]
             words = set(re.split(r"[\W_]+", " ".join(marks).lower()))
             aside = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
-            if tag == "header" and any(self.rank[at] for _, at in stack if at != OUTSIDE):
+            if tag == "header" and any(self.rank[at] for _, at in stack):
                 aside = bool(words & (ASIDE_WORDS - {"header"}))  # an article's own heading
             if tag not in INLINE or aside:
                 end_block()
@@ -100,36 +112,36 @@ class Page:
             if tag in VOID or tag in FORMATTING and not aside:
                 continue
             within = stack[-1][1]
-            if aside or within == OUTSIDE:
-                stack.append((tag, OUTSIDE))
-                continue
-            stack.append((tag, len(self.names)))
+            stack.append((tag, len(self.places)))
             name = re.sub(r"\d+", "0", ".".join([tag, *" ".join(marks).split()]))
-            self.names.append(f"{self.names[within]}/{name}")
+            alike[within, name] += 1
+            self.places.append(number(f"{self.places[within]}/{name}/{alike[within, name]}"))
             self.parents.append(within)
             self.closed.append(False)
+            self.aside.append(aside)
             self.rank.append(MAIN_TAGS.get(tag, 2 if words & {"articlebody", "main"} else 0))
         text.append(source[position:])
         end_block()
+        for i, parent in enumerate(self.parents):
+            self.aside[i] |= self.aside[parent]
+            self.rank[i] = max(self.rank[i], self.rank[parent])
 
-    def containers(self) -> list[dict]:
-        """For each kind of container: how many open and close, its rank, and its own text's length."""
-        opens, closes, size = Counter(self.names), Counter(), Counter()
-        closes.update(n for n, closed in zip(self.names, self.closed) if closed)
+    def slots(self) -> list[dict]:
+        """Every container that can hold main text, with the length and a hash of the text directly in it."""
+        own = defaultdict(list)
         for at, text in self.blocks:
-            if at != OUTSIDE:
-                size[self.names[at]] += len(text)
-        rank = dict(zip(self.names, self.rank))
-        return [{"name": n, "opens": opens[n], "closes": closes[n], "rank": rank[n], "size": size[n]} for n in opens]
-
-    def text(self, main: str | None) -> str:
-        """The text in the containers called ``main``, or in the page's own main container."""
-        if main not in self.names:
-            main = max(self.containers(), key=lambda c: (c["rank"], c["size"], c["name"]))["name"]
-        inside = [name == main for name in self.names]
-        for i, parent in enumerate(self.parents):
-            inside[i] |= inside[parent]
-        return " ".join(text for at, text in self.blocks if at != OUTSIDE and inside[at])
+            own[at].append(text)
+        return [{"place": place, "closed": closed, "size": sum(map(len, own[i])),
+                 "said": number(" ".join(own[i])) if own[i] else None}
+                for i, (place, closed, aside) in enumerate(zip(self.places, self.closed, self.aside)) if not aside]
+
+    def text(self, repeated: Collection[int] | None = None) -> str:
+        """The main text, without the slots at the places that the site repeats."""
+        repeated = set(repeated or ())
+        blocks = [(at, text) for at, text in self.blocks if not self.aside[at]]
+        blocks = [(at, text) for at, text in blocks if self.places[at] not in repeated] or blocks
+        rank = max((self.rank[at] for at, _ in blocks), default=0)
+        return " ".join(text for at, text in blocks if self.rank[at] == rank)
 
 
 def _pages(sources: pa.Array) -> Iterator[Page]:
@@ -137,38 +149,46 @@ def _pages(sources: pa.Array) -> Iterator[Page]:
         yield from map(Page, part.to_pylist())
 
 
-def containers(source: Column) -> Column:
-    """The containers of a page, each kind once."""
+def slots(source: Column) -> Column:
+    """The slots of a page."""
 
     def of_batch(sources: pa.Array) -> pa.Array:
-        return pa.array([page.containers() for page in _pages(sources)], pa.list_(pa.struct(
-            [("name", pa.string()), ("opens", pa.int32()), ("closes", pa.int32()), ("rank", pa.int32()),
-             ("size", pa.int64())])))
+        return pa.array([page.slots() for page in _pages(sources)], pa.list_(pa.struct(
+            [("place", pa.int64()), ("closed", pa.bool_()), ("size", pa.int64()), ("said", pa.int64())])))
 
     of_batch.__annotations__ = {"sources": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of_batch, "array<struct<name:string,opens:int,closes:int,rank:int,size:long>>")(source)
+    return F.arrow_udf(of_batch, "array<struct<place:long,closed:boolean,size:long,said:long>>")(source)
 
 
 def templates(pages: DataFrame) -> DataFrame:
-    """``host, main`` for each host: the main slot of its template, from columns ``host, html``."""
-    token = pages.select("host", F.xxhash64("html").alias("page"), F.explode(containers(F.col("html"))).alias("c"))
-    classes = token.groupBy("host", "c.name").agg(
-        F.bit_xor(F.xxhash64("page", "c.opens")).alias("opening"),
-        F.bit_xor(F.xxhash64("page", "c.closes")).alias("closing"),
-        F.max("c.rank").alias("rank"), F.sum("c.size").alias("size"))
-    # An article is trusted to be one, even where the end of some page was cut off.
-    valid = classes.where("(opening = closing or rank > 0) and size > 0")
-    return valid.groupBy("host").agg(F.max_by("name", F.struct("rank", "size", "name")).alias("main"))
-
-
-def main_text(source: Column, main: Column) -> Column:
-    """The text of a page's slot ``main``."""
-
-    def of_batch(sources: pa.Array, mains: pa.Array) -> pa.Array:
-        return pa.array([page.text(main) for page, main in zip(_pages(sources), mains.to_pylist())], pa.string())
-
-    of_batch.__annotations__ = {"sources": pa.Array, "mains": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of_batch, "string")(source, main)
+    """``host, repeated`` for each host: places of the slots that never vary, from columns ``host, html``."""
+    page = F.xxhash64("html").cast("decimal(20,0)")
+    token = pages.select("host", page.alias("page"), F.explode(slots(F.col("html"))).alias("slot"))
+    tokens = token.groupBy("host", "slot.place").agg(
+        F.sum("page").alias("opening"), F.sum(F.when(F.col("slot.closed"), F.col("page"))).alias("closing"),
+        F.count("*").alias("pages"), F.count("slot.said").alias("filled"), F.avg("slot.size").alias("size"),
+        (F.min("slot.said") < F.max("slot.said")).alias("varies"))
+    same = (F.col("opening") == F.col("closing")) & ~F.col("varies") & (F.col("filled") >= LEAST_PAGES)
+    classes = tokens.groupBy("host", "opening").agg(
+        F.max("pages").alias("pages"), F.coalesce(F.max("varies"), F.lit(False)).alias("varies"),
+        F.sum(F.when(same, 0).otherwise(F.col("size") * F.col("pages"))).alias("rest"),
+        F.collect_list(F.when(same, F.struct("place", "size"))).alias("same"))
+    hosts = classes.groupBy("host").agg(
+        F.max("pages").alias("pages"), (F.sum("rest") / F.max("pages")).alias("rest"),
+        F.collect_list(F.when(F.size("same") > 0, F.struct("pages", "varies", "same"))).alias("classes"))
+    template = F.filter("classes", lambda c: c["varies"] | (2 * c["pages"] >= F.col("pages")))
+    repeated = F.filter(F.flatten(F.transform(template, lambda c: c["same"])), lambda s: s["size"] <= F.col("rest"))
+    return hosts.select("host", F.transform(repeated, lambda s: s["place"]).alias("repeated"))
+
+
+def main_text(source: Column, repeated: Column) -> Column:
+    """The main text of a page, given the places of what its site repeats."""
+
+    def of_batch(sources: pa.Array, repeated: pa.Array) -> pa.Array:
+        return pa.array([page.text(places.as_py()) for page, places in zip(_pages(sources), repeated)], pa.string())
+
+    of_batch.__annotations__ = {"sources": pa.Array, "repeated": pa.Array, "return": pa.Array}
+    return F.arrow_udf(of_batch, "string")(source, repeated)
 
 
 def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html",
@@ -181,6 +201,6 @@ def extract(pages: DataFrame, url_column: str = "url", html_column: str = "html"
     # Stored, so that Spark knows its size: few hosts are broadcast, many are joined by shuffle.
     stored = fresh_dir(spark, "templates")
     templates(pages.select(host.alias("host"), source.alias("html"))).write.parquet(stored)
-    known = spark.read.parquet(stored).select(F.col("host").alias("__host"), F.col("main").alias("__main"))
+    known = spark.read.parquet(stored).select(F.col("host").alias("__host"), F.col("repeated").alias("__repeated"))
     return (pages.withColumn("__of", host).join(known, F.col("__of") == F.col("__host"), "left")
-            .withColumn(result, main_text(source, F.col("__main"))).drop("__of", "__host", "__main"))
+            .withColumn(result, main_text(source, F.col("__repeated"))).drop("__of", "__host", "__repeated"))

@@ -31,6 +31,20 @@ def test_main_text_of_three_sites(spark):
         "just <text> here", "", "", "cut", "cut First & off", "no article"]
 
 
+def test_all_that_varies_is_kept_and_what_a_site_repeats_is_not(spark):
+    # Made-up pages: an article in three containers, one named after it, between boxes without telling names.
+    page = """<html><body><div>Our town daily</div><div class="lead">Lead {n}</div><div class="{word}">Story {n}</div>
+    <div class="more">More on {n}<div class="box">Join our club</div></div><div>Ring us</div></body></html>"""
+    words = ["red", "green", "blue", "white", "black"]
+    rows = [(n, "http://a.test/", page.format(n=n, word=word)) for n, word in enumerate(words)]
+    copies = "<body><h1>{n}</h1><div>The same long article on every page of this host.</div></body>"
+    rows += [(10 + n, "http://b.test/", copies.format(n=n)) for n in range(4)]
+    found = {r.page_id: r.text for r in templates.extract(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[n] for n in range(5)] == [f"Lead {n} Story {n} More on {n}" for n in range(5)]
+    assert found[10] == "0 The same long article on every page of this host."
+
+
 def test_whole_table(spark, data_dir):
     found = jobs.page_texts(spark, f"{data_dir}/sf0.001").collect()
     sources = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").collect()}
