@@ -52,6 +52,8 @@ ASIDE_WORDS = set(
     "contentinfo cookie cookies copyright disqus footer gdpr header masthead menu modal nav navbar navigation "
     "newsletter notice notification pagination popup promo related replies reply respond search share sharing "
     "sidebar social sponsor sponsored subscribe toolbar widget".split())
+# Names with one of these words tell how a page is laid out, as in "no-sidebar" or "comments-open".
+STATE_WORDS = set("has no with without open closed".split())
 MAIN_TAGS = {"article": 3, "main": 2}
 # Pages that must hold a text before it counts as repeated.
 LEAST_PAGES = 3
@@ -72,6 +74,7 @@ class Page:
 
     def __init__(self, source: str):
         self.places, self.parents, self.closed, self.aside, self.rank = [0], [0], [True], [False], [0]
+        self.doubtful = [False]
         self.blocks: list[tuple[int, str]] = []
         stack = [("", 0)]  # tag and container of every open element that is kept track of
         alike: Counter = Counter()  # containers of one name in the same container
@@ -101,8 +104,9 @@ class Page:
                     del stack[depth:]
                 continue
             marks = [a or b or c for _, a, b, c in ATTRIBUTE.findall(found["attributes"])]
-            words = set(re.split(r"[\W_]+", " ".join(marks).lower()))
-            aside = tag in ASIDE_TAGS or bool(words & ASIDE_WORDS)
+            names = [set(re.split(r"[\W_]+", name)) for name in " ".join(marks).lower().split()]
+            words = set().union(*(name for name in names if not name & STATE_WORDS))
+            aside = tag in ASIDE_TAGS or tag not in ("html", "body") and bool(words & ASIDE_WORDS)
             if tag == "header" and any(self.rank[at] for _, at in stack):
                 aside = bool(words & (ASIDE_WORDS - {"header"}))  # an article's own heading
             if tag not in INLINE or aside:
@@ -119,13 +123,37 @@ class Page:
             self.parents.append(within)
             self.closed.append(False)
             self.aside.append(aside)
+            # Forms may wrap a page, and "page sidebar-right" isn't a sidebar.
+            self.doubtful.append(tag == "form" or tag not in ASIDE_TAGS and not any(
+                len(name) == 1 and name <= ASIDE_WORDS for name in names))
             self.rank.append(MAIN_TAGS.get(tag, 2 if words & {"articlebody", "main"} else 0))
         text.append(source[position:])
         end_block()
+        self.show_main()
         for i, parent in enumerate(self.parents):
             self.aside[i] |= self.aside[parent]
             self.rank[i] = max(self.rank[i], self.rank[parent])
 
+    def show_main(self) -> None:
+        """Take no container for an aside that is or holds the main article."""
+        size, hidden = [0] * len(self.places), self.aside.copy()
+        for at, text in self.blocks:
+            size[at] += len(text)
+        for i in range(1, len(size)):
+            hidden[i] |= hidden[self.parents[i]]
+        for i in range(len(size) - 1, 0, -1):
+            if not self.aside[i]:
+                size[self.parents[i]] += size[i]
+        if any(rank == 3 and not aside and n for rank, aside, n in zip(self.rank, hidden, size)):
+            return
+        # An article, or a container that may be no aside, is or holds the main one if it outweighs all that is shown.
+        best = max((i for i in range(len(size)) if hidden[i] and (self.rank[i] or self.doubtful[i])),
+                   key=size.__getitem__, default=0)
+        if size[best] > size[0]:
+            while best:
+                self.aside[best] = False
+                best = self.parents[best]
+
     def slots(self) -> list[dict]:
         """Every container that can hold main text, with the length and a hash of the text directly in it."""
         own = defaultdict(list)

@@ -1,3 +1,5 @@
+import pytest
+
 from loglens.llm import jobs, templates
 
 # Made-up pages of three sites: with an article, with plain containers, and without markup.
@@ -45,6 +47,19 @@ def test_all_that_varies_is_kept_and_what_a_site_repeats_is_not(spark):
     assert found[10] == "0 The same long article on every page of this host."
 
 
+@pytest.mark.parametrize("body, wrapper, article", [
+    ('body class="has-sidebar"', "div", "article"), ('body class="cookie-banner"', "div", "article"),
+    ("body", 'div class="content no-sidebar"', "article"), ("body", 'div class="page sidebar-right"', "article"),
+    ("body", 'div class="widget"', "article"), ("body", 'form id="page"', "article"),
+    ("body", "div", 'article class="post comments-open"'), ("body", "div", 'article class="post ad-free"'),
+    ("body", 'div class="content no-sidebar"', "div"), ("body", 'div class="page sidebar-right"', "div")])
+def test_names_of_what_holds_the_article(body, wrapper, article):
+    page = templates.Page(f"""<html><{body}><nav>Home</nav><{wrapper}><{article}><p>The whole story.</p>
+    </{article.split()[0]}><div class="sidebar">Latest</div></{wrapper.split()[0]}>
+    <div class="comments"><article>Me too</article></div><footer>Us</footer></body></html>""")
+    assert page.text() == "The whole story."
+
+
 def test_whole_table(spark, data_dir):
     found = jobs.page_texts(spark, f"{data_dir}/sf0.001").collect()
     sources = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").collect()}
