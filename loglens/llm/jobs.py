@@ -8,8 +8,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import (bpe, language, neighbours, rules, secrets, simhash, templates, toxicity, warc,
-                         winnowing)
+from loglens.llm import (alignment, bpe, language, mixing, neighbours, rules, search, secrets, simhash, templates,
+                         toxicity, warc, winnowing)
 from loglens.llm.components import kept
 from loglens.llm.folds import in_fold
 from loglens.sources.tables import read_table
@@ -142,3 +142,19 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
     """The 20 nearest neighbours found for every twentieth vector, among all vectors."""
     return neighbours.nearest(read_table(spark, base, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def item_rankings(spark: SparkSession, base: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item by the terms they share."""
+    return search.search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
+
+
+def tokenizer_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how a byte-level and a word-piece tokenization of it align, and how usual their links are."""
+    return alignment.compare(read_table(spark, base, "documents"), os.environ["TOKENIZER_DIR"])
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per document: how many of its words a training mix takes, repeats counted."""
+    return mixing.mix(read_table(spark, base, "documents")).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies")

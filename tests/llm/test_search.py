@@ -56,10 +56,16 @@ def test_equals_scoring_every_document(spark, tables, monkeypatch):
     expected = every_score(docs, items, 10)
     assert sorted((tuple(r) for r in search.search(*frames).collect()), key=str) == expected
     monkeypatch.setattr(search, "TERMS_AT_ONCE", 300)  # several blocks of items
-    monkeypatch.setattr(search, "PIECE_BYTES", 7)
     assert sorted((tuple(r) for r in search.search(*frames).collect()), key=str) == expected
 
 
+def test_long_texts_are_counted_piece_by_piece(monkeypatch):
+    text = "AbC É-é a.b x1 " * 40
+    for size in (1, 7, 10_000):
+        monkeypatch.setattr(search, "PIECE_BYTES", size)
+        assert search.count_terms(text.encode()) == Counter(t.encode() for t in terms(text))
+
+
 def test_empty_tables(spark, tables):
     docs, items = spark.createDataFrame(tables[0][:3], DOCS), spark.createDataFrame(tables[1], ITEMS)
     assert search.search(docs.limit(0), items).count() == 0
