@@ -3,275 +3,160 @@
 Discovery follows the log-directory rules: regular files at any depth whose
 name ends in ``.log`` or ``.json`` (case-sensitive); a file is skipped when its
 name or any directory on its path below the root starts with ``.``. Names that
-start with ``_`` are included. Listing goes through the Hadoop FileSystem of
-the root, so the same code reads local folders, HDFS or object stores.
+start with ``_`` are included. Spark tasks list the folders, each a limited number of entries, and pass on the
+folders that are left; the driver holds no list of files.
 
-Lines are read by Spark's text source, which splits on LF, CR and CRLF and
-splits large files across tasks. Line numbers (position among a file's
-non-empty lines) are rebuilt in a second reading: each split counts its lines, and
-the splits of one file are offset by a prefix sum over a small per-split table. That
-table is stored first, so Spark knows its size and sends it to the lines instead of moving them.
-
-Spark's file index silently skips files whose own name starts with ``_``; those
-few files are read by an Arrow stream reader inside a Spark task instead.
+Files are then cut into byte ranges of a fixed length, kept in a table. The same rows tell one step which lines to
+count and the next which lines to read and how to number them, so the number of cores, the
+settings of the session and lost executors change neither lines nor numbers (see ``byte_ranges``).
 """
 
 from __future__ import annotations
 
-import codecs
-import re
-from urllib.parse import quote
+from collections.abc import Iterator
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loglens.sources import byte_ranges
+from loglens.sources.byte_ranges import LOG_SUFFIXES, opened_folder
 from loglens.sources.workspace import stored
 
-LOG_SUFFIXES = (".log", ".json")
-_LINE_BREAK = re.compile(r"\r\n|\r|\n")
-# How Hadoop prints an entry of a listing.
-_FILE_STATUS = re.compile(r"^\w*FileStatus\{path=(.*?); isDirectory=false;", re.MULTILINE)
-
-
-def _fs_and_root(spark: SparkSession, root: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    return fs, fs.makeQualified(path)
+RANGE_BYTES = 64 << 20
+# Entries that a task lists before it passes on the folders left.
+LISTED_AT_ONCE = 20_000
+FILES = "path string, size long, modified_at timestamp"
 
 
-def _keep(rel: str, suffixes: tuple[str, ...]) -> bool:
-    parts = rel.split("/")
-    return not any(p.startswith(".") for p in parts) and parts[-1].endswith(suffixes)
+def folder_uri(spark: SparkSession, root: str) -> str:
+    """The full URI of a folder. Raises ``FileNotFoundError`` if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        raise FileNotFoundError(f"no folder {root}")
+    return fs.makeQualified(path).toString()
 
 
-def _local_root(spark: SparkSession, root: str) -> str | None:
-    """The local path of ``root`` when it lives on the local file system, else None."""
-    _, qroot = _fs_and_root(spark, root)
-    uri = qroot.toUri()
-    return uri.getPath() if uri.getScheme() == "file" else None
+def _visit(uri: str, suffixes: tuple[str, ...], most: int):
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = opened_folder(uri)
+        for batch in batches:
+            folders, listed = batch["path"].to_pylist(), 0
+            while folders and listed < most:
+                files, below = byte_ranges.list_folder(store, base, folders.pop(), suffixes)
+                folders += below
+                listed += len(files) + len(below) + 1
+                yield _listing(files)
+            yield _listing([(folder, None, None) for folder in folders])
+    return visit
 
 
-def _list_folder(spark: SparkSession, root: str) -> list[tuple[str, str]]:
-    """``(relative path, URI)`` of every file at any depth, listed by one call to the JVM."""
-    fs, qroot = _fs_and_root(spark, root)
-    base = qroot.toString().rstrip("/") + "/"
-    entries = spark.sparkContext._jvm.org.apache.spark.deploy.SparkHadoopUtil.get().listLeafStatuses(fs, qroot)
-    return [(path[len(base):], path) for path in _FILE_STATUS.findall(entries.mkString("\n"))]
+def _listing(rows: list[tuple]) -> pa.RecordBatch:
+    types = (pa.string(), pa.int64(), pa.timestamp("us", "UTC"))
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
+                                      ["path", "size", "modified_at"])
 
 
-def discover_log_files(spark: SparkSession, root: str,
-                       suffixes: tuple[str, ...] = LOG_SUFFIXES) -> list[tuple[str, str]]:
-    """``(relative path, absolute URI)`` of every log file under ``root``, sorted.
+def list_log_files(spark: SparkSession, root: str, suffixes: tuple[str, ...] = LOG_SUFFIXES) -> DataFrame:
+    """``path, size, modified_at`` of every log file under ``root``; paths are relative to it.
 
-    Local folders are listed by one recursive native call (Arrow); other file
-    systems through the Hadoop FileSystem of the root. Raises
-    ``FileNotFoundError`` when no file qualifies.
+    Raises ``FileNotFoundError`` when no file qualifies.
     """
-    local = _local_root(spark, root)
-    found = []
-    if local is not None:
-        from pyarrow import fs as pafs
-        base = local.rstrip("/") + "/"
-        infos = pafs.LocalFileSystem().get_file_info(pafs.FileSelector(local, recursive=True))
-        for info in infos:
-            if info.type == pafs.FileType.File and info.path.startswith(base):
-                rel = info.path[len(base):]
-                if _keep(rel, suffixes):
-                    found.append((rel, "file://" + info.path))
-    else:
-        found = [(rel, uri) for rel, uri in _list_folder(spark, root) if _keep(rel, suffixes)]
-    if not found:
+    uri, parts, n_files = folder_uri(spark, root), [], 0
+    folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("path"))
+    while True:
+        listed = stored(folders.mapInArrow(_visit(uri, suffixes, LISTED_AT_ONCE), FILES), "listing")
+        parts.append(listed.where("size is not null"))
+        found, left = listed.agg(F.count("size"), F.count_if(F.col("size").isNull())).first()
+        n_files += found
+        if not left:
+            break
+        # One folder a task as far as there are cores, so that few folders don't wait for each other.
+        folders = listed.where("size is null").select("path").repartition(
+            min(left, 16 * spark.sparkContext.defaultParallelism))
+    if not n_files:
         raise FileNotFoundError(f"no .log or .json files under {root}")
-    return sorted(found)
+    return reduce(DataFrame.unionAll, parts)
 
 
 def scan_log_dir(spark: SparkSession, root: str) -> DataFrame:
     """One row per discovered log file: ``path`` relative to ``root``, '/'-separated."""
-    files = discover_log_files(spark, root)
-    return spark.createDataFrame([(rel,) for rel, _ in files], "path string")
-
-
-def _relative(uri_col, root_path: str):
-    """Relative path from ``_metadata.file_path``, a percent-encoded URI.
-
-    ``root_path`` is the root's encoded URI path; the scheme and authority
-    before it may be written differently (``file:/`` or ``file:///``).
-    """
-    base = root_path.rstrip("/") + "/"
-    rel = F.substring(uri_col, F.instr(uri_col, base) + len(base), F.lit(1 << 30))
-    return F.url_decode(F.replace(rel, F.lit("+"), F.lit("%2B")))
-
+    return list_log_files(spark, root).select("path")
 
-def _opened(uri: str):
-    """An Arrow stream over the file that Hadoop calls ``uri``."""
-    from pyarrow import fs as pafs
-    filesystem, path = pafs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="/:@"))
-    return filesystem.open_input_stream(path, compression=None)
 
+def plan_ranges(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``path, size, start, end`` of consecutive byte ranges that cover every file. Empty files have none."""
+    starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))
+    return (files.where("size > 0").select("path", "size", F.explode(starts).alias("start"))
+            .withColumn("end", F.least(F.col("start") + range_bytes, "size")))
 
-def _stream_lines(stream):
-    """Non-empty lines of a byte stream split at LF, CR or CRLF, decoded as UTF-8.
 
-    A CRLF cut between two reads shows up as one extra empty piece, which is
-    dropped with the other empty lines.
-    """
-    decoder = codecs.getincrementaldecoder("utf-8")("replace")
-    pending = ""
-    while True:
-        chunk = stream.read(1 << 22)
-        if not chunk:
-            break
-        pending += decoder.decode(chunk)
-        parts = _LINE_BREAK.split(pending)
-        pending = parts.pop()
-        yield from (p for p in parts if p)
-    pending += decoder.decode(b"", final=True)
-    if pending:
-        yield pending
+def _dealt(ranges: DataFrame) -> DataFrame:
+    """The ranges dealt out to tasks of about one full range each, and to every core if there are enough."""
+    n, size = ranges.agg(F.count("*"), F.coalesce(F.sum(F.col("end") - F.col("start")), F.lit(0))).first()
+    tasks = max(size // RANGE_BYTES, min(n, ranges.sparkSession.sparkContext.defaultParallelism), 1)
+    return ranges.repartition(tasks)
 
 
-def _read_with_arrow(spark: SparkSession, files: list[tuple[str, str]]) -> DataFrame:
-    """``(path, line_no, line)`` of non-empty lines, read by Arrow inside Spark tasks."""
-    import pandas as pd
-
-    def read(batches):
+def _counted(ranges: DataFrame, uri: str) -> DataFrame:
+    """``path, start, begun, ended``: the non-empty lines that begin in each range, and all that end in it."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = opened_folder(uri)
         for batch in batches:
-            for rel, uri in zip(batch["path"], batch["uri"]):
-                rows = []
-                with _opened(uri) as stream:
-                    n = 0
-                    for line in _stream_lines(stream):
-                        n += 1
-                        rows.append((rel, n, line))
-                        if len(rows) >= 10_000:
-                            yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
-                            rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=["path", "line_no", "line"])
-
-    listing = spark.createDataFrame(files, "path string, uri string")
-    return listing.repartition(max(1, len(files))).mapInPandas(
-        read, "path string, line_no bigint, line string")
-
-
-def _spark_text(spark: SparkSession, root: str, files: list[tuple[str, str]]) -> DataFrame | None:
-    """Spark text rows (``line``, ``_uri``, ``_block``) of the discovered files.
-
-    The folder is read as one recursive source with a name filter, which lets
-    Spark list it in bulk; Spark skips names starting with '.' or '_', so
-    files below '_' folders are added by explicit path. Files whose own name
-    starts with '_' are left to :func:`_read_with_arrow`.
-    """
-    plain = [(rel, uri) for rel, uri in files if not rel.split("/")[-1].startswith("_")]
-    if not plain:
-        return None
-    _, qroot = _fs_and_root(spark, root)
-    root_path = qroot.toUri().getRawPath()
-
-    def frame(df: DataFrame) -> DataFrame:
-        return df.select(F.col("value").alias("line"),
-                         F.col("_metadata.file_path").alias("_uri"),
-                         F.col("_metadata.file_block_start").alias("_block"))
-
-    patterns = "{" + ",".join("*" + s for s in LOG_SUFFIXES) + "}"
-    main = frame(spark.read.option("recursiveFileLookup", "true")
-                 .option("pathGlobFilter", patterns).text(qroot.toString()))
-    # Keep exactly what discovery found at visible paths (the same rule as Spark's own skip).
-    main = main.where(~_relative(F.col("_uri"), root_path).rlike(r"(^|/)[._]"))
-    under_hidden = [uri for rel, uri in plain if any(p.startswith("_") for p in rel.split("/")[:-1])]
-    if under_hidden:
-        main = main.unionByName(frame(spark.read.text(under_hidden)))
-    return main
-
-
-def read_lines(spark: SparkSession, root: str, number: bool = True) -> DataFrame:
+            found = []
+            for r in batch.to_pylist():
+                with store.open_input_file(f"{base}/{r['path']}") as file:
+                    found.append(byte_ranges.count_lines(file, r["start"], r["end"], r["size"]))
+            begun, ended = zip(*found) if found else ((), ())
+            yield pa.RecordBatch.from_arrays(
+                [batch["path"], batch["start"], pa.array(begun, pa.int64()), pa.array(ended, pa.int64())],
+                ["path", "start", "begun", "ended"])
+    return ranges.mapInArrow(count, "path string, start long, begun long, ended long")
+
+
+def _read(ranges: DataFrame, uri: str) -> DataFrame:
+    """``path, line_no, line`` of the ranges' non-empty lines, numbered on from each range's ``earlier``."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = opened_folder(uri)
+        for batch in batches:
+            for r in batch.to_pylist():
+                number = r["earlier"] + 1
+                with store.open_input_file(f"{base}/{r['path']}") as file:
+                    for lines in byte_ranges.read_lines(file, r["start"], r["end"], r["size"]):
+                        numbers = pa.array(range(number, number + len(lines)), pa.int64())
+                        number += len(lines)
+                        yield pa.RecordBatch.from_arrays([pa.repeat(r["path"], len(lines)), numbers, lines],
+                                                         ["path", "line_no", "line"])
+    return ranges.mapInArrow(read, "path string, line_no long, line string")
+
+
+def read_lines(spark: SparkSession, root: str, number: bool = True, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Non-empty lines of every discovered file: ``path``, ``line_no`` and ``line``.
 
     ``line_no`` is the position among the file's non-empty lines, from 1. With
-    ``number=False`` it is left out, which skips the per-split offset join.
-    Whitespace-only lines are kept unchanged.
+    ``number=False`` it is left out, which saves reading the files once to count.
+    Whitespace-only lines are kept unchanged. Files are read as long as they were when they were listed.
     """
-    files = discover_log_files(spark, root)
-    _, qroot = _fs_and_root(spark, root)
-    root_path = qroot.toUri().getRawPath()
-    hidden = [(rel, uri) for rel, uri in files if rel.split("/")[-1].startswith("_")]
-
-    parts = []
-    text = _spark_text(spark, root, files)
-    if text is not None:
-        text = text.where(F.length("line") > 0)
-        if number:
-            text = text.withColumn("_id", F.monotonically_increasing_id())
-            blocks = text.groupBy("_uri", "_block").agg(F.min("_id").alias("_first"),
-                                                         F.count(F.lit(1)).alias("_n"))
-            w = Window.partitionBy("_uri").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-            blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-            blocks = stored(blocks.select("_uri", "_block", "_first", "_offset"), "splits")
-            text = (text.join(blocks, ["_uri", "_block"])
-                    .withColumn("line_no", F.col("_id") - F.col("_first") + F.col("_offset") + 1))
-        cols = [_relative(F.col("_uri"), root_path).alias("path")]
-        cols += [F.col("line_no").cast("bigint")] if number else []
-        parts.append(text.select(*cols, "line"))
-    if hidden:
-        extra = _read_with_arrow(spark, hidden)
-        parts.append(extra if number else extra.drop("line_no"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def file_line_counts(spark: SparkSession, root: str) -> DataFrame:
+    uri = folder_uri(spark, root)
+    ranges = plan_ranges(list_log_files(spark, root), range_bytes)
+    if not number:
+        return _read(_dealt(ranges.withColumn("earlier", F.lit(0).cast("long"))), uri).drop("line_no")
+    ranges = stored(ranges, "ranges")
+    counts = stored(_counted(_dealt(ranges), uri), "range-lines")
+    before = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = counts.select("path", "start", F.coalesce(F.sum("begun").over(before), F.lit(0)).alias("earlier"))
+    return _read(_dealt(ranges.join(earlier, ["path", "start"])), uri)
+
+
+def file_line_counts(spark: SparkSession, root: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """``(path, lines)``: line terminators plus a final unterminated line, blank lines included.
 
     Files with no characters have no row.
     """
-    files = discover_log_files(spark, root)
-    _, qroot = _fs_and_root(spark, root)
-    root_path = qroot.toUri().getRawPath()
-    hidden = [(rel, uri) for rel, uri in files if rel.split("/")[-1].startswith("_")]
-    parts = []
-    text = _spark_text(spark, root, files)
-    if text is not None:
-        counted = text.groupBy("_uri").agg(F.count(F.lit(1)).cast("bigint").alias("lines"))
-        parts.append(counted.select(_relative(F.col("_uri"), root_path).alias("path"), "lines"))
-    if hidden:
-        parts.append(_count_with_arrow(spark, hidden))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _count_with_arrow(spark: SparkSession, files: list[tuple[str, str]]) -> DataFrame:
-    import pandas as pd
-
-    def count(batches):
-        for batch in batches:
-            out = []
-            for rel, uri in zip(batch["path"], batch["uri"]):
-                n, last = 0, b""
-                with _opened(uri) as stream:
-                    prev_cr = False
-                    while True:
-                        chunk = stream.read(1 << 22)
-                        if not chunk:
-                            break
-                        n += chunk.count(b"\n") + chunk.count(b"\r") - chunk.count(b"\r\n")
-                        if prev_cr and chunk.startswith(b"\n"):
-                            n -= 1
-                        prev_cr = chunk.endswith(b"\r")
-                        last = chunk[-1:]
-                if last and last not in (b"\n", b"\r"):
-                    n += 1
-                if last:
-                    out.append((rel, n))
-            yield pd.DataFrame(out, columns=["path", "lines"])
-
-    listing = spark.createDataFrame(files, "path string, uri string")
-    return listing.mapInPandas(count, "path string, lines bigint")
+    ranges = plan_ranges(list_log_files(spark, root), range_bytes)
+    return _counted(_dealt(ranges), folder_uri(spark, root)).groupBy("path").agg(F.sum("ended").alias("lines"))
 
 
 def write_log_shards(lines: DataFrame, target: str, n: int = 20) -> None:
