@@ -9,9 +9,11 @@ tumbling, sliding or session window, so it is computed as an exact fold:
 
 1. pre-aggregate events to ``(mode, ip, second, count)`` (map-side, so a hot
    address costs one row per second, not one row per event);
-2. cut each address's seconds at gaps longer than ``window`` - such a gap
-   always resets the state, so the pieces are independent;
-3. fold each piece with ``aggregate`` over its sorted ``(second, count)`` pairs.
+2. sort each address's seconds, and point from every second to the first one more than ``window`` later;
+3. follow these pointers from an address's first second: they lead from window to window.
+
+A task reads its sorted seconds in pieces and carries on only the rows of the window that is still open, of which
+there are no more than ``window`` + 1. So memory doesn't depend on how long or how often an address attacks.
 
 Streaks. Per source file, in line order, over the rows a mode reports: every
 ``every``-th consecutive server error (effective status 500-599) raises one
@@ -25,6 +27,11 @@ which a small per-chunk summary table provides.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,36 +57,48 @@ def brute_force_alerts(candidates: DataFrame, threshold: int = BRUTE_FORCE_THRES
     return alerts_of_seconds(candidates_per_second(candidates), threshold, window)
 
 
+def _closed_windows(rows: pa.Table, threshold: int, window: int, last: bool) -> tuple[pa.RecordBatch, pa.Table]:
+    """The alerts of sorted seconds, and the rows of the last window unless these are the ``last`` rows."""
+    t, c = rows["t"].to_numpy(), rows["c"].to_numpy()
+    new = np.zeros(len(rows), bool)
+    for column in (rows["mode"], rows["ip"]):
+        new[1:] |= pc.not_equal(column.slice(1), column.slice(0, len(rows) - 1)).to_numpy()
+    # Addresses lie so far apart on this axis that the second after an address's last window is the next one's first.
+    place = np.cumsum(new) * (t.max() - t.min() + window + 1) + t - t.min()
+    successor = np.searchsorted(place, place + window, "right")
+    starts, pointers, at = [], successor.tolist(), 0
+    while at < len(rows):
+        starts.append(at)
+        at = pointers[at]
+    still_open = len(rows) if last else starts.pop()
+    starts = np.array(starts, np.int64)
+    counted = np.cumsum(c)
+    fired = np.searchsorted(counted, counted[starts] - c[starts] + threshold)
+    alerts = fired < successor[starts]
+    starts, fired = starts[alerts], fired[alerts]
+    seconds = lambda x: pa.array(x, pa.int64()).cast(pa.timestamp("s", "UTC")).cast(pa.timestamp("us", "UTC"))
+    columns = [rows[name].take(pa.array(starts)).combine_chunks() for name in ("mode", "ip")]
+    return pa.RecordBatch.from_arrays([*columns, seconds(t[starts]), seconds(t[fired])],
+                                      ["mode", "ip", "window_start", "alert_ts"]), rows.slice(still_open)
+
+
 def alerts_of_seconds(per_second: DataFrame, threshold: int = BRUTE_FORCE_THRESHOLD,
                       window: int = BRUTE_FORCE_WINDOW_SEC) -> DataFrame:
     """The same alerts from the rows of :func:`candidates_per_second`."""
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = None
+        for batch in batches:
+            if batch.num_rows:
+                piece = pa.Table.from_batches([batch])
+                rows = piece if rows is None else pa.concat_tables([rows, piece])
+                alerts, rows = _closed_windows(rows, threshold, window, last=False)
+                yield alerts
+        if rows is not None:
+            yield _closed_windows(rows, threshold, window, last=True)[0]
+
     keys = ["mode", "ip"]
-    w = Window.partitionBy(*keys).orderBy("t")
-    gap = (F.col("t") - F.lag("t").over(w) > window).cast("int")
-    pieces = (per_second.withColumn("_gap", F.coalesce(gap, F.lit(0)))
-              .withColumn("piece", F.sum("_gap").over(w.rowsBetween(Window.unboundedPreceding, 0))))
-
-    alert_type = "array<struct<start:bigint,at:bigint>>"
-    init = F.struct(F.lit(0).cast("bigint").alias("start"), F.lit(0).cast("bigint").alias("n"),
-                    F.array().cast(alert_type).alias("alerts"))
-
-    def step(acc, x):
-        reset = (acc["n"] == 0) | (x["t"] - acc["start"] > window)
-        start = F.when(reset, x["t"]).otherwise(acc["start"])
-        before = F.when(reset, F.lit(0).cast("bigint")).otherwise(acc["n"])
-        after = before + x["c"]
-        fired = (before < threshold) & (after >= threshold)
-        alerts = F.when(fired, F.array_append(acc["alerts"], F.struct(start.alias("start"),
-                                                                      x["t"].alias("at"))))
-        return F.struct(start.alias("start"), after.alias("n"),
-                        alerts.otherwise(acc["alerts"]).alias("alerts"))
-
-    folded = (pieces.groupBy(*keys, "piece")
-              .agg(F.array_sort(F.collect_list(F.struct("t", "c"))).alias("events"))
-              .select(*keys, F.aggregate("events", init, step)["alerts"].alias("alerts")))
-    return (folded.select(*keys, F.explode("alerts").alias("a"))
-            .select(*keys, F.timestamp_seconds(F.col("a.start")).alias("window_start"),
-                    F.timestamp_seconds(F.col("a.at")).alias("alert_ts")))
+    return (per_second.select(*keys, "t", "c").repartition(*keys).sortWithinPartitions(*keys, "t")
+            .mapInArrow(follow, "mode string, ip string, window_start timestamp, alert_ts timestamp"))
 
 
 def error_streak_alerts(matched: DataFrame, modes: list[str] | None = None,

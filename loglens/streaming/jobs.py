@@ -8,27 +8,19 @@ unchanged on a stream. Every job keeps its progress, and its state, in a
 checkpoint folder, so a stopped job resumes where it left off without losing
 or repeating rows.
 
-Brute force keeps ``(start, n)`` per address with ``applyInPandasWithState``. Within a
-micro-batch each address's rows are sorted before folding, so they must fit in a
-task's memory; across micro-batches the landing order provides arrival order.
-Runs of server errors are in ``loglens.streaming.streaks``. Syslog times take the year
+Detectors, which need state for each address or file, have modules of their own. Syslog times take the year
 in which a line arrived, unless a job is given another.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loglens import MODES
 from loglens.operators import events as E
 from loglens.operators import metrics as M
-from loglens.operators.detect import BRUTE_FORCE_THRESHOLD, BRUTE_FORCE_WINDOW_SEC
 from loglens.sources.versions import write_version
 
 LINE_SCHEMA = "source_file string, line_no bigint, line string, ingested_at timestamp"
@@ -116,58 +108,3 @@ def top_ips_stream(lines: DataFrame, result_path: str, checkpoint: str, k: int =
     events = E.barrier(E.classify_lines(lines, year).select("format", "parsed", "ip"))
     return _start(M.ip_counts(events), checkpoint, "complete", lambda w: w.foreachBatch(
         lambda batch, epoch: write_version(M.top_ips(batch, k), result_path, epoch)).start(), available_now)
-
-
-# ---------------------------------------------------------------------------
-# Stateful detectors
-# ---------------------------------------------------------------------------
-
-BRUTE_FORCE_OUTPUT = "ip string, window_start timestamp, alert_ts timestamp"
-BRUTE_FORCE_STATE = "start long, n long"
-
-
-def _brute_force_fold(threshold: int, window: int):
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        rows = rows.sort_values(["ingested_at", "source_file", "line_no"], kind="mergesort")
-        start, n = state.get if state.exists else (None, 0)
-        alerts = []
-        for t in rows["t"].tolist():
-            if start is None or t - start > window:
-                start, n = t, 1
-            else:
-                n += 1
-            if n == threshold:
-                alerts.append((key[0], start, t))
-        state.update((int(start), int(n)))
-        if alerts:
-            out = pd.DataFrame(alerts, columns=["ip", "window_start", "alert_ts"])
-            for c in ("window_start", "alert_ts"):
-                out[c] = pd.to_datetime(out[c], unit="s", utc=True)
-            yield out
-    return fold
-
-
-def brute_force_stream(lines: DataFrame, alerts_path: str, checkpoint: str,
-                       threshold: int = BRUTE_FORCE_THRESHOLD, window: int = BRUTE_FORCE_WINDOW_SEC,
-                       available_now: bool = True, year: int | None = None) -> StreamingQuery:
-    """Brute-force alerts in arrival order, with ``(start, n)`` kept per address.
-
-    Candidates are full-mode attack candidates. State is never dropped, so an
-    address that comes back after a pause continues its fold as before.
-    """
-    events = E.barrier(E.classify_lines(lines, year, keep=["source_file", "line_no", "ingested_at"])
-                       .select("source_file", "line_no", "ingested_at", "format", "parsed", "ts",
-                               "ip", "auth_ip", "event_types", "severity"))
-    rows = E.mode_events(events, ["full"])
-    addr = E.event_address(F.col("format"), F.col("ip"), F.col("auth_ip"))
-    candidates = (rows.where((F.col("event_types").bitwiseAND(1) != 0) & (F.col("severity") >= 3)
-                             & (F.unix_seconds("ts") > 0))
-                  .select(addr.alias("ip"), "ingested_at", "source_file", "line_no",
-                          F.unix_seconds("ts").alias("t"))
-                  .where(F.col("ip").isNotNull()))
-    alerts = candidates.groupBy("ip").applyInPandasWithState(
-        _brute_force_fold(threshold, window), BRUTE_FORCE_OUTPUT, BRUTE_FORCE_STATE, "append",
-        GroupStateTimeout.NoTimeout)
-    return _start(alerts, checkpoint, "append",
-                  lambda w: w.format("parquet").option("path", alerts_path).start(), available_now)

@@ -1,5 +1,6 @@
 """Sequence cases of the brute-force and streak detectors, under any partitioning."""
 
+import random
 from datetime import datetime, timedelta
 
 import pytest
@@ -57,6 +58,28 @@ def test_brute_force_keeps_addresses_apart(spark):
     assert _alerts(spark, lines) == []
 
 
+def test_brute_force_of_an_address_that_never_pauses(spark):
+    """Equal to the fold event by event, though a task sees the address in many pieces."""
+    pick = random.Random(6)
+    rows = [(mode, ip, t, pick.randint(1, 3)) for mode in ("full", "security") for ip, gap in (("a", 20), ("b", 90))
+            for t in sorted(pick.sample(range(1, 2000 * gap), 2000))]
+    expected = []
+    for key in sorted({r[:2] for r in rows}):
+        start, n = None, 0
+        for t in (t for mode, ip, t, c in rows if (mode, ip) == key for _ in range(c)):
+            start, n = (t, 1) if start is None or t - start > 120 else (start, n + 1)
+            if n == 5:
+                expected.append((*key, start, t))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
+    try:
+        found = D.alerts_of_seconds(spark.createDataFrame(rows, "mode string, ip string, t long, c long")).select(
+            "mode", "ip", F.unix_seconds("window_start"), F.unix_seconds("alert_ts")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert len(expected) > 100 and sorted(map(tuple, found)) == sorted(expected)
+
+
 def _streaks(spark, lines, mode, partitions=3, chunk_lines=1_000_000):
     ev = classify_lines(lines_frame(spark, lines).repartition(partitions), year=2024)
     rows = E.matched_events(E.barrier(ev))

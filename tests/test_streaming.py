@@ -9,7 +9,7 @@ from loglens.operators import detect as D
 from loglens.operators import events as E
 from loglens.operators import metrics as M
 from loglens.sources.versions import read_latest
-from loglens.streaming import candidates, jobs, streaks
+from loglens.streaming import brute_force, candidates, jobs, streaks
 from tests.golden import GOLDEN
 from tests.helpers import golden_line
 
@@ -87,7 +87,7 @@ def test_feed_and_brute_force_equal_batch(spark, workdir):
     got, whole = _run(spark, f"{workdir}/feed", jobs.high_severity_stream)
     rows = E.mode_events(E.barrier(E.classify_lines(whole, year=2023)), ["full"])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, E.high_severity_rows(rows).collect()))
-    got, _ = _run(spark, f"{workdir}/alerts", jobs.brute_force_stream)
+    got, _ = _run(spark, f"{workdir}/alerts", brute_force.brute_force_stream, brute_force.read_alerts)
     # The made-up lines come in order of time for each address, or never reach five.
     expected = D.brute_force_alerts(E.attack_candidate_rows(rows)).drop("mode")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
@@ -119,3 +119,29 @@ def test_candidates_are_numbered_in_order_of_arrival(spark, workdir):
         candidates.number_batch(batch, f"{workdir}/feed", number)
     found = sorted((r.ip, r.nth, r.line_no) for r in candidates.read_candidates(spark, f"{workdir}/feed").collect())
     assert found == sorted((ip, i // 3 + 1, line) for ip, i, _, line in rows)
+
+
+def test_brute_force_with_one_address_in_a_third_of_all_rows(spark, workdir):
+    pick = random.Random(4)
+    rows = [("10.0.0.1" if i % 3 == 0 else f"10.1.{pick.randrange(40)}.1", 10_000 + i * 7 + pick.randint(-200, 200),
+             i // 4, "f.log", i) for i in range(3000)]
+    expected, states = [], {}
+    for ip, t, *_ in rows:  # in order of arrival
+        start, n = states.get(ip, (t, 0))
+        start, n = (t, 1) if n == 0 or t - start > 120 else (start, n + 1)
+        states[ip] = start, n
+        if n == 5:
+            expected.append((ip, start, t))
+    frame = spark.createDataFrame(rows, "ip string, t long, arrival long, source_file string, line_no long").select(
+        "ip", F.timestamp_seconds("t").alias("ts"), F.timestamp_seconds("arrival").alias("ingested_at"),
+        "source_file", "line_no")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 64)  # a task sees an address in many pieces
+    try:
+        for number, part in ((0, "line_no < 1001"), (1, "line_no >= 1001"), (1, "line_no >= 1001")):
+            brute_force.fold_batch(frame.where(part), workdir, number)  # the last one repeated after a failure
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    found = brute_force.read_alerts(spark, workdir).select(
+        "ip", F.unix_seconds("window_start"), F.unix_seconds("alert_ts")).collect()
+    assert len(expected) > 100 and sorted(map(tuple, found)) == sorted(expected)
