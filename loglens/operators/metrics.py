@@ -22,8 +22,11 @@ SUMMARY_COUNTERS = ["total", "parsed", "info", "warn", "error", "critical", "htt
                     "http_5xx", "security", "performance"]
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count_if(F.coalesce(cond, F.lit(False)))
+def _count_if(cond: Column, rows: str | None = None) -> Column:
+    """How many rows meet ``cond``; ``rows`` names a column that says for how many each row stands."""
+    if rows is None:
+        return F.count_if(F.coalesce(cond, F.lit(False)))
+    return F.coalesce(F.sum(F.when(cond, F.col(rows))), F.lit(0))
 
 
 def _matched(mode: str) -> Column:
@@ -37,28 +40,24 @@ def _apache_status(low: int, high: int) -> Column:
     return (F.col("format") == "apache") & F.col("parsed") & F.col("status_code").between(low, high)
 
 
-def _mode_counters(mode: str) -> dict[str, Column]:
+def _mode_counters(mode: str, rows: str | None = None) -> dict[str, Column]:
     """Severity buckets and category counts of one mode, as aggregate expressions."""
     m = _matched(mode)
     sev = F.col("severity")
     types = F.col("event_types")
-    return {
-        "info": _count_if(m & sev.isin(0, 1)),
-        "warn": _count_if(m & (sev == 2)),
-        "error": _count_if(m & (sev == 3)),
-        "critical": _count_if(m & ~sev.isin(0, 1, 2, 3)),
-        "security": _count_if(m & (types.bitwiseAND(1) != 0)),
-        "performance": _count_if(m & (types.bitwiseAND(2) != 0)),
-    }
+    conditions = {
+        "info": sev.isin(0, 1), "warn": sev == 2, "error": sev == 3, "critical": ~sev.isin(0, 1, 2, 3),
+        "security": types.bitwiseAND(1) != 0, "performance": types.bitwiseAND(2) != 0}
+    return {name: _count_if(m & condition, rows) for name, condition in conditions.items()}
 
 
-def _shared_counters() -> dict[str, Column]:
+def _shared_counters(rows: str | None = None) -> dict[str, Column]:
     """Counters every mode shares: they ignore the mode on purpose."""
     return {
-        "total": F.count(F.lit(1)),
-        "parsed": _count_if(F.col("parsed")),
-        "http_4xx": _count_if(_apache_status(400, 499)),
-        "http_5xx": _count_if(_apache_status(500, 599)),
+        "total": _count_if(F.lit(True), rows),
+        "parsed": _count_if(F.col("parsed"), rows),
+        "http_4xx": _count_if(_apache_status(400, 499), rows),
+        "http_5xx": _count_if(_apache_status(500, 599), rows),
     }
 
 
@@ -75,29 +74,33 @@ def counters_by_mode(events: DataFrame, modes: list[str] | None = None,
     return grouped.select(*group_by, rows)
 
 
-def counters_by_address(events: DataFrame, modes: list[str] | None = None) -> DataFrame:
-    """All counters for each client address (NULL for rows without one), in one pass over the events.
+def counts_by_address_and_kind(events: DataFrame) -> DataFrame:
+    """How many events each client address has, and each kind of event, in one pass: ``n``, with ``client`` or a kind.
 
-    Both the counters and the address ranking follow from this table, which is far smaller than the events.
+    A kind is all that the counters look at: whether the line was parsed, the class of its HTTP error, its
+    category bits and its severity. There are a few hundred kinds, so both parts stay small and narrow.
     """
-    aggs, _ = counter_expressions(tuple(modes or MODES))
-    counted = events.select("*", client_address(events).alias("client"))
-    return counted.groupBy("client").agg(*aggs)
+    kind = ["parsed", "format", "status_code", "event_types", "severity"]
+    error = F.when(_apache_status(400, 499), 400).when(_apache_status(500, 599), 500)
+    rows = events.select(client_address(events).alias("client"), "parsed", F.when(error.isNotNull(), F.col("format"))
+                         .alias("format"), error.alias("status_code"), "event_types", "severity")
+    counted = rows.groupingSets([["client"], kind], "client", *kind).agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("client").alias("of_kind"))
+    return counted.where("of_kind = 1 or client is not null")
 
 
-def summary_of_addresses(by_address: DataFrame, modes: list[str] | None = None) -> DataFrame:
-    """The ten counters per mode, added up over the rows of :func:`counters_by_address`."""
-    _, rows = counter_expressions(tuple(modes or MODES))
-    names = [c for c in by_address.columns if c != "client"]
-    return by_address.agg(*(F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names)).select(rows)
+def summary_of_kinds(counts: DataFrame, modes: list[str] | None = None) -> DataFrame:
+    """The ten counters per mode from the rows of :func:`counts_by_address_and_kind`."""
+    aggs, rows = counter_expressions(tuple(modes or MODES), "n")
+    return counts.where("of_kind = 1").agg(*aggs).select(rows)
 
 
 @expression_cache
-def counter_expressions(modes: tuple[str, ...]) -> tuple[list[Column], Column]:
+def counter_expressions(modes: tuple[str, ...], weight: str | None = None) -> tuple[list[Column], Column]:
     """Aggregate expressions of all counters, and the generator that lays them out per mode."""
-    aggs = [c.alias(f"_{k}") for k, c in _shared_counters().items()]
+    aggs = [c.alias(f"_{k}") for k, c in _shared_counters(weight).items()]
     for m in modes:
-        aggs += [c.alias(f"_{m}_{k}") for k, c in _mode_counters(m).items()]
+        aggs += [c.alias(f"_{m}_{k}") for k, c in _mode_counters(m, weight).items()]
 
     def row(m: str) -> Column:
         vals = []

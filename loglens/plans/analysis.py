@@ -60,14 +60,13 @@ def _per_mode(tops: DataFrame, modes: list[str]) -> DataFrame:
 def analysis(events: DataFrame, modes: list[str] | None = None, k: int = 10) -> DataFrame:
     """Counters per mode plus the ``k`` busiest client addresses (any mode).
 
-    The events are read once, into counters by address that are stored; all else follows from them.
+    The events are read once, into counts by address and by kind of event; all else follows from those.
     """
     modes = modes or MODES
-    by_address = stored(M.counters_by_address(events, modes), "by-address")
-    counts = by_address.where("client is not null").select(
-        F.col("client").alias("ip"), F.col("_total").alias("count"))
-    return (M.summary_of_addresses(by_address, modes)
-            .join(_per_mode(M.top_ips_array(counts, k), modes), "mode", "left")
+    counts = stored(M.counts_by_address_and_kind(events), "event-counts")
+    addresses = counts.where("of_kind = 0").select(F.col("client").alias("ip"), F.col("n").alias("count"))
+    return (M.summary_of_kinds(counts, modes)
+            .join(_per_mode(M.top_ips_array(addresses, k), modes), "mode", "left")
             .withColumn("top_ips", F.coalesce("top_ips", F.array().cast(TOP_IPS_TYPE))))
 
 
