@@ -11,7 +11,6 @@ Texts that are null or hold no letter have the language ``und`` and score 0.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +21,6 @@ from pyspark.sql import functions as F
 from loglens.llm.batches import slices
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 HIDDEN = 8
 SEGMENT = 128
 ROWS = 1024  # segments taken through the network at a time
@@ -160,7 +158,7 @@ def identify(text: Column, network: Network) -> Column:
     """``lang`` and ``score`` of a text column; ``score`` is the mean probability of the language."""
 
     def of_texts(texts: list[str]) -> tuple[list[str], np.ndarray]:
-        has_letter = np.array([bool(LETTER.search(t)) for t in texts], bool)
+        has_letter = np.array([any(map(str.isalpha, t)) for t in texts], bool)
         data, counts = segments([t.lower().encode() if h else b"" for t, h in zip(texts, has_letter)])
         sums = np.zeros((len(data) + 1, len(network.languages)))
         for start in range(0, len(data), ROWS):

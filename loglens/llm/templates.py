@@ -4,7 +4,7 @@ A page's containers (sections, sidebars, articles; not paragraphs or inline mark
 told by its name and its place among others. Over all pages of a host, tokens that occur in the same pages have the same
 occurrence vector and form an equivalence class. A container is valid if its opening and its closing
 token are in one class. A class is part of the host's template if some text in it varies from page to page,
-or if it is on at least half of the pages; classes are nested as in the pages.
+or if it is on at least half of the pages. Containers keep their place within each other.
 
 The text directly in a container is a slot. Slots that never vary within the template are what the site
 repeats, and all others are the main text: those in articles if a page has any, else all of them. Menus,
@@ -35,8 +35,8 @@ from loglens.sources.workspace import fresh_dir
 
 # A comment, the whole of an element whose content is no markup, or a tag with its attributes.
 MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>
-    |<(?P<raw>script|style|template|noscript|textarea|svg|title)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<svg(?:\s[^>]*)?/>
+    |<(?P<raw>script|style|template|noscript|textarea|svg|title)(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|\Z)
     |<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>"']|"[^"]*"|'[^']*')*+)>
     |</?(?P<broken>[a-z])[^>]*>""", re.IGNORECASE | re.DOTALL | re.VERBOSE)
 ATTRIBUTE = re.compile(r"""\b(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -55,6 +55,9 @@ ASIDE_WORDS = set(
 # Names with one of these words tell how a page is laid out, as in "no-sidebar" or "comments-open".
 STATE_WORDS = set("has no with without open closed".split())
 MAIN_TAGS = {"article": 3, "main": 2}
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Elements whose end tag may be left out before the next one.
+ENDED_BY_NEXT = set("p li dt dd tr td th".split())
 # Pages that must hold a text before it counts as repeated.
 LEAST_PAGES = 3
 
@@ -76,7 +79,8 @@ class Page:
         self.places, self.parents, self.closed, self.aside, self.rank = [0], [0], [True], [False], [0]
         self.doubtful = [False]
         self.blocks: list[tuple[int, str]] = []
-        stack = [("", 0)]  # tag and container of every open element that is kept track of
+        # Tag and container of every open element that is kept track of, and whether it is that container.
+        stack = [("", 0, True)]
         alike: Counter = Counter()  # containers of one name in the same container
         text: list[str] = []
         position = 0
@@ -91,32 +95,43 @@ class Page:
             text.append(source[position:found.start()])
             position = found.end()
             tag = (found["tag"] or "").lower()
-            if not tag or tag in INLINE and not found["attributes"]:
+            if not tag:
                 if found["raw"] or found["broken"]:
                     end_block()
                 continue
             if found["end"]:
-                if tag not in INLINE or any(open_tag == tag for open_tag, _ in stack):
-                    end_block()
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
+                if tag not in INLINE or depth and stack[depth][2]:
+                    end_block()
                 if depth:
-                    self.closed[stack[depth][1]] = True
+                    if stack[depth][2]:
+                        self.closed[stack[depth][1]] = True
                     del stack[depth:]
                 continue
-            marks = [a or b or c for _, a, b, c in ATTRIBUTE.findall(found["attributes"])]
-            names = [set(re.split(r"[\W_]+", name)) for name in " ".join(marks).lower().split()]
+            in_main = any(self.rank[at] for _, at, _ in stack)
+            marks, names = [], []
+            for kind, *values in ATTRIBUTE.findall(found["attributes"]):
+                marks.append("".join(values))
+                own = [set(re.split(r"[\W_]+", name)) - {""} for name in marks[-1].lower().split()]
+                # Within an article, an id such as "related-work" is a place to link to.
+                if not in_main or tag not in HEADINGS and (kind.lower() != "id" or all(n <= ASIDE_WORDS for n in own)):
+                    names += own
             words = set().union(*(name for name in names if not name & STATE_WORDS))
             aside = tag in ASIDE_TAGS or tag not in ("html", "body") and bool(words & ASIDE_WORDS)
-            if tag == "header" and any(self.rank[at] for _, at in stack):
+            if tag == "header" and in_main:
                 aside = bool(words & (ASIDE_WORDS - {"header"}))  # an article's own heading
             if tag not in INLINE or aside:
                 end_block()
                 if stack[-1][0] == "p" and tag not in INLINE:
                     stack.pop()  # a paragraph ends where the next block begins
+            if tag in ENDED_BY_NEXT and stack[-1][0] == tag:
+                stack.pop()
+            within = stack[-1][1]
             if tag in VOID or tag in FORMATTING and not aside:
+                if tag not in VOID and any(open_tag == tag for open_tag, _, _ in stack):
+                    stack.append((tag, within, False))  # else its end would be taken for that of the outer one
                 continue
-            within = stack[-1][1]
-            stack.append((tag, len(self.places)))
+            stack.append((tag, len(self.places), True))
             name = re.sub(r"\d+", "0", ".".join([tag, *" ".join(marks).split()]))
             alike[within, name] += 1
             self.places.append(number(f"{self.places[within]}/{name}/{alike[within, name]}"))

@@ -28,7 +28,8 @@ BEGINNINGS = (5, 7)  # letters
 # Words added to a text's length, so that one word of a very short text says little.
 SMOOTHING = 100
 ANY = 1e-9  # the threshold of terms that vote wherever they occur
-VOTERS, LEAST_TEXTS, LEAST_RATIO = 200, 0.02, 6.0
+# A term may vote if so many different toxic texts hold it, however few of all toxic texts these are.
+VOTERS, LEAST_TEXTS, LEAST_RATIO, SURPRISE = 200, 25, 6.0, 5.0
 MODEL_ROUNDS, FIT_ROUNDS = 20, 300
 REMEMBERED_WORDS = 500_000
 
@@ -73,6 +74,12 @@ class Lexicon(dict):
         return out
 
 
+def surprise(hits: int, errors: int, n_toxic: int, n_other: int) -> float:
+    """The log-likelihood ratio of a term that is found in so many toxic and other texts to one that says nothing."""
+    found, share = hits + errors, n_toxic / (n_toxic + n_other)
+    return sum(n * np.log(n / (found * part)) for n, part in ((hits, share), (errors, 1 - share)) if n)
+
+
 def choose_voters(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.ndarray]:
     """Terms that are much more common in toxic texts, and the share from which each votes."""
     holders: Counter = Counter()
@@ -80,7 +87,7 @@ def choose_voters(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.nd
         if bad:
             holders.update({t for w in set(WORD.findall(text.lower())) for t in terms_of(w)})
     n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
-    least = max(3, LEAST_TEXTS * n_toxic)
+    least = min(LEAST_TEXTS, max(3, 0.02 * n_toxic))  # few labels have to do as well
     terms = sorted(t for t, n in holders.items() if n >= least)
     # Words that copies of one toxic text share always follow the same words; they say nothing.
     lexicon, before = Lexicon(terms), [set() for _ in terms]
@@ -93,6 +100,7 @@ def choose_voters(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.nd
     rows, term, share = Lexicon(terms).entries(texts)
     order = np.argsort(term, kind="stable")
     bounds = np.searchsorted(term[order], np.arange(len(terms) + 1))
+    unlikely = SURPRISE + np.log(max(len(terms), 1))  # among so many terms, few pass by chance
     chosen: list[tuple[float, str, float]] = []
     for name, start, end in zip(terms, bounds, bounds[1:]):
         own = order[start:end]
@@ -100,7 +108,7 @@ def choose_voters(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.nd
         for threshold in np.unique(np.r_[ANY, np.quantile(values, [0.2, 0.4, 0.6, 0.8])]):
             hits, errors = (bad & (values >= threshold)).sum(), (~bad & (values >= threshold)).sum()
             rate, noise = hits / n_toxic, (errors + 0.5) / (n_other + 1)
-            if hits >= least and rate >= LEAST_RATIO * noise:
+            if hits >= least and rate >= LEAST_RATIO * noise and surprise(hits, errors, n_toxic, n_other) >= unlikely:
                 chosen.append((rate - 3 * noise, name, float(threshold)))
     best: dict[str, float] = {}
     for _, name, threshold in sorted(chosen, key=lambda c: (-c[0], c[1])):

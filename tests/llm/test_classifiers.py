@@ -55,8 +55,22 @@ def test_label_model_trusts_voters_by_their_record():
 @pytest.mark.parametrize("labels", [[], [(1, None, None)], [(1, 1, 1), (2, 0, 0), (2, 1, 0), (None, 1, 1)]])
 def test_odd_documents_and_few_labels(spark, workdir, labels):
     texts = [(1, "one two three"), (2, None), (2, ""), (None, "some words here"), (3, "word " * 20_000)]
-    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{workdir}/documents.parquet")
+    spark.createDataFrame(texts, "doc_id long, text string").withColumns(
+        {name: F.lit("x") for name in ("label", "statistics", "score")}).write.parquet(f"{workdir}/documents.parquet")
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{workdir}/labels.parquet")
     for job in (jobs.quality_scores, jobs.toxicity_scores):
         rows = job(spark, workdir).collect()
         assert len(rows) == 5 and all(0 <= r.score <= 1 for r in rows)
+
+
+def test_a_word_of_few_toxic_texts_counts():
+    """A word that one in a hundred toxic texts holds, and no other text, makes a text toxic."""
+    pick = np.random.default_rng(3)
+    plain = ["".join(pick.choice(list("abcdefgh"), 5)) for _ in range(300)]
+    some = lambda *words: " ".join(pick.permutation([*pick.choice(plain, 40), *words]))
+    labelled = [(some(*["common"] * 3) if i % 100 else some(*["seldom"] * 3), True) for i in range(2500)]
+    labelled += [(some(), False) for _ in range(2500)]
+    classifier = toxicity.train(labelled, [some() for _ in range(500)])
+    lexicon = toxicity.Lexicon(classifier.terms)
+    rare, common, clean = classifier.scores(lexicon.shares([some(*[w] * 3) for w in ("seldom", "common", "zebra")]))
+    assert min(rare, common) > 0.5 > 10 * clean

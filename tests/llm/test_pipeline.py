@@ -21,8 +21,12 @@ def test_every_stage_acts_and_keeps_clean_documents(spark, workdir):
               55: f"{text(55)} {passage} {text(56)}", 56: f"{text(57)} token={token} {text(58)}"}
     docs = [(i, t, ("a" if i < 20 else "b") if i < 40 else None, f"s{i % 3}", 0) for i, t in texts.items()]
     docs += [docs[5], (None, text(70), "a", "s1", 0)]
-    spark.createDataFrame(docs, COLUMNS).write.parquet(f"{workdir}/documents.parquet")
-    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    # Columns of the documents' own may have any name.
+    clashing = {name: F.lit(1) for name in ("found", "row", "spans", "label", "first_row", "n_hit")}
+    spark.createDataFrame(docs, COLUMNS).withColumns(clashing).write.parquet(f"{workdir}/documents.parquet")
+    # A single common word is no passage.
+    items = [(1, passage), (2, texts[5].split()[0]), (3, None)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{workdir}/benchmark.parquet")
 
     found = corpus_pipeline.run(spark, workdir)
     vocabulary = jobs.word_vocabulary()

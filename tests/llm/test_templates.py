@@ -60,6 +60,25 @@ def test_names_of_what_holds_the_article(body, wrapper, article):
     assert page.text() == "The whole story."
 
 
+REST = " ".join(f"Sentence {i}." for i in range(20))
+
+
+@pytest.mark.parametrize("source, text", [
+    ('One <a class="share" href="/x">Share</a> three. {}', "One three. {}"),
+    ('One <span class="social"><span>Like</span> us</span> three. {}', "One three. {}"),
+    ('One <a class="comment-link" href="#c">4</a><b>two</b> <a href="/">three</a>. {}', "One two three. {}"),
+    ('One <svg class="i"/> two. {}', "One two. {}"), ("One <svg><text>x</text></svg> two. {}", "One two. {}"),
+    ("<title-bar>One</title-bar><style-guide>two</style-guide> {}", "One two {}"),
+    ('<h2 id="search-algorithms">One</h2><section id="related-work">two</section> {}', "One two {}"),
+    ('<h2 id="comments">One</h2><p>{}</p><section id="comments">Me too</section>', "One {}"),
+    ('<ul class="menu"><li>A<ul><li>B</ul><li>C</ul>One. {}', "One. {}"),
+    ('<ul><li class="share">Share<li>One</ul> {}', "One {}"),
+])
+def test_whole_articles_are_kept(source, text):
+    page = templates.Page(f"<body><nav>Home</nav><article>{source.format(REST)}</article><footer>Us</footer></body>")
+    assert page.text() == text.format(REST)
+
+
 def test_whole_table(spark, data_dir):
     found = jobs.page_texts(spark, f"{data_dir}/sf0.001").collect()
     sources = {r.page_id: r.html for r in spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet").collect()}
