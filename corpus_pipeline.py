@@ -9,46 +9,57 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import bpe, jobs, language, secrets, simhash, winnowing
+from loglens.llm import bpe, jobs, language, search, secrets, simhash, winnowing
 from loglens.llm.rows import row_key
 from loglens.sources.tables import read_table
 from loglens.sources.workspace import fresh_dir
 
 # Below this mean probability a text is in none of the learned languages.
 LEAST_CONFIDENCE = 0.3
+# Benchmark items of fewer words are found in texts that have nothing to do with them.
+PASSAGE_WORDS = winnowing.WINDOW_WORDS
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("row", row_key(F.col("doc_id"), F.col("text")))
+    """``docs`` with a key of each row, under a name that documents don't use."""
+    return docs.withColumn("__row", row_key(F.col("doc_id"), F.col("text")))
+
+
+def texts(docs: DataFrame) -> DataFrame:
+    """What the operators need, so that other columns can have any name."""
+    return docs.select("doc_id", "text")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language the corpus has labels for, and fill in missing labels."""
     network = jobs.language_network(docs)
-    found = docs.withColumn("found", language.identify(F.col("text"), network))
-    found = found.where((F.col("found.lang") != language.UNDETERMINED) & (F.col("found.score") >= LEAST_CONFIDENCE))
-    return found.withColumn("lang", F.coalesce("lang", "found.lang")).select(docs.columns)
+    found = docs.withColumn("__found", language.identify(F.col("text"), network))
+    found = found.where((F.col("__found.lang") != language.UNDETERMINED)
+                        & (F.col("__found.score") >= LEAST_CONFIDENCE))
+    return found.withColumn("lang", F.coalesce("lang", "__found.lang")).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, radius=2)
-    firsts = groups.select(F.col("first_row").alias("row")).distinct()
-    return keyed(docs).join(firsts, "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
+    groups = simhash.near_duplicates(texts(docs), shingle_words=3, radius=2)
+    firsts = groups.select(F.col("first_row").alias("__row")).distinct()
+    return keyed(docs).join(firsts, "__row", "left_semi").dropDuplicates(["__row"]).select(docs.columns)
 
 
 def benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = winnowing.overlaps(docs, read_table(spark, sf_dir, "benchmark"))
-    return keyed(docs).join(found.where("n_hit > 0"), "row", "left_anti").select(docs.columns)
+    """Drop documents that hold a passage of a benchmark item, of at least ``PASSAGE_WORDS`` words."""
+    items = read_table(spark, sf_dir, "benchmark")
+    items = items.where(F.regexp_count("text", F.lit(search.TERM)) >= PASSAGE_WORDS)
+    found = winnowing.overlaps(texts(docs), items).where("n_hit > 0").withColumnRenamed("row", "__row")
+    return keyed(docs).join(found, "__row", "left_anti").select(docs.columns)
 
 
 def live_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials that look live by a mark; published examples stay."""
-    found = (secrets.scan(docs).where(F.exists("spans", lambda s: s["live"]))
-             .select("row", "spans").dropDuplicates(["row"]))
-    spans = F.coalesce("spans", F.array().cast(found.schema["spans"].dataType))
-    return (keyed(docs).join(found, "row", "left").withColumn("text", secrets.redact(F.col("text"), spans))
+    found = secrets.scan(docs.select("doc_id", "text", "source")).where(F.exists("spans", lambda s: s["live"]))
+    found = found.select(F.col("row").alias("__row"), F.col("spans").alias("__spans")).dropDuplicates(["__row"])
+    spans = F.coalesce("__spans", F.array().cast(found.schema["__spans"].dataType))
+    return (keyed(docs).join(found, "__row", "left").withColumn("text", secrets.redact(F.col("text"), spans))
             .withColumn("n_chars", F.length("text").cast("long")).select(docs.columns))
 
 
