@@ -7,8 +7,8 @@ it has seen. A search walks the graph greedily: it starts at the query's own nei
 neighbours of the best vectors found so far, and ends when these lead to nothing better. The best are
 then scored by their original vectors in double precision.
 
-While the graph is built and walked, vectors travel as 8-bit integers with a common factor. Equal
-vectors are one node of the graph, however many rows share them. Vectors that are null, zero, or hold null
+While the graph is built and walked, vectors travel as whole numbers with a common factor, precise enough
+to tell apart vectors that differ by slight noise, as those of near copies do. Equal vectors are one node of the graph, however many rows share them. Vectors that are null, zero, or hold null
 or non-finite components take no part, nor do those with another length than most, or without an id.
 Repeated rows count once.
 """
@@ -29,30 +29,32 @@ from loglens.llm.components import kept
 NEIGHBOURS, MEETING = 24, 48
 # The first graph: vectors in a block, and random directions along which blocks are cut.
 BLOCK, DIRECTIONS = 4096, 3
-DESCENTS = 3
+# The graph is done when a round renews no more than this share of its links, or after so many rounds.
+RENEWED, DESCENTS = 0.02, 12
 # Of those that meet, the most that each hears of at once.
 HEARD = 16
 #: Nodes that a search remembers, and those it looks beyond in one step.
 BEAM, STEP = 400, 200
-FAR = float(np.finfo(np.float32).min)
+FAR = float(np.finfo(np.float64).min)
 
 
 def packed(vectors: Column, length: int) -> Column:
     """``code`` and places along random directions of a column of valid vectors."""
-    directions = np.random.default_rng(0).normal(size=(length, DIRECTIONS)).astype(np.float32)
+    directions = np.random.default_rng(0).normal(size=(length, DIRECTIONS))
+    largest_whole = 2 ** ((53 - length.bit_length()) // 2) - 1  # doubles hold sums of products exactly
 
     def of_batch(vectors: pa.Array) -> pa.Array:
-        x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float32).reshape(-1, length)
-        factor = np.maximum(np.abs(x).max(axis=1, initial=0), 1e-30) / 127
-        whole = np.rint(x / factor[:, None]).astype(np.int8)
-        data = np.concatenate([factor.astype(np.float32)[:, None].view(np.uint8), whole.view(np.uint8)], axis=1)
-        offsets = np.arange(len(x) + 1, dtype=np.int32) * (length + 4)
+        x = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, length)
+        factor = np.maximum(np.abs(x).max(axis=1, initial=0), 1e-300) / largest_whole
+        whole = np.rint(x / factor[:, None]).astype(np.int32)
+        data = np.concatenate([factor[:, None].view(np.uint8), whole.view(np.uint8)], axis=1)
+        offsets = np.arange(len(x) + 1, dtype=np.int32) * (4 * length + 8)
         codes = pa.Array.from_buffers(pa.binary(), len(x), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
         return pa.StructArray.from_arrays([codes, *map(pa.array, (x @ directions).T.copy())],
                                           names=["code", *(f"place{i}" for i in range(DIRECTIONS))])
 
     of_batch.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
-    places = ",".join(f"place{i}:float" for i in range(DIRECTIONS))
+    places = ",".join(f"place{i}:double" for i in range(DIRECTIONS))
     return F.arrow_udf(of_batch, f"struct<code:binary,{places}>")(vectors)
 
 
@@ -61,12 +63,12 @@ class Vectors:
 
     def __init__(self, codes: pa.Array):
         data = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
-        self.factor = data[:, :4].copy().view(np.float32)[:, 0] if len(data) else np.zeros(0, np.float32)
-        self.whole = data[:, 4:].view(np.int8).astype(np.float32)
+        self.factor = data[:, :8].copy().view(np.float64)[:, 0] if len(data) else np.zeros(0)
+        self.whole = data[:, 8:].copy().view(np.int32)
 
     def closeness(self, some: slice, others: slice) -> np.ndarray:
         factors = self.factor[some][:, None] * self.factor[others]
-        return (self.whole[some] @ self.whole[others].T) * factors
+        return (self.whole[some].astype(np.float64) @ self.whole[others].T.astype(np.float64)) * factors
 
 
 def largest(table: np.ndarray, most: int) -> np.ndarray:
@@ -104,19 +106,20 @@ def within_blocks(nodes: DataFrame, count: int, direction: int) -> DataFrame:
         if waiting:
             yield from linked()
 
-    return placed.select("node", "code").mapInArrow(link, "node long, other long, near float")
+    return placed.select("node", "code").mapInArrow(link, "node long, other long, near double")
 
 
 def best_links(links: DataFrame, most: int) -> DataFrame:
-    """The closest ``most`` links of every node, each once."""
-    place = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("near"), "other"))
+    """The closest ``most`` links of every node, each once. Equally close nodes go first at different nodes."""
+    order = (F.desc("near"), F.xxhash64("node", "other"), "other")
+    place = F.dense_rank().over(Window.partitionBy("node").orderBy(*order))
     return links.withColumn("place", place).where(F.col("place") <= most).drop("place").distinct()
 
 
 def surroundings(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """For every node the nodes linked to or from it, with codes and the least closeness each still wants."""
     wants = links.groupBy("node").agg(
-        F.when(F.count("*") >= NEIGHBOURS, F.min("near")).otherwise(F.lit(FAR)).cast("float").alias("least"))
+        F.when(F.count("*") >= NEIGHBOURS, F.min("near")).otherwise(F.lit(FAR)).alias("least"))
     both = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other"), "near"))
     others = nodes.join(wants, "node").select(F.col("node").alias("other"), "code", "least")
     return (best_links(both, MEETING).select("node", "other").join(others, "other")
@@ -129,23 +132,23 @@ def meet(around: Column) -> Column:
     def of_batch(lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
         names, least = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 2))
-        vectors, offsets = Vectors(flat.field(1)), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        codes, offsets = flat.field(1), lists.offsets.to_numpy() - lists.offsets[0].as_py()
         found, counts = [], []
         for start, end in zip(offsets, offsets[1:]):
-            near = vectors.closeness(slice(start, end), slice(start, end))
+            near = Vectors(codes.slice(start, end - start)).closeness(slice(None), slice(None))
             np.fill_diagonal(near, FAR)
             best = largest(near, HEARD)
             near = np.take_along_axis(near, best, axis=1)
             row, place = np.nonzero(near > least[start:end, None])
             found.append((names[start + row], names[start + best[row, place]], near[row, place]))
             counts.append(len(row))
-        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0, np.float32)]
+        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.ListArray.from_arrays(
             pa.array(np.r_[0, np.cumsum(counts)].astype(np.int32)),
             pa.StructArray.from_arrays(list(map(pa.array, columns)), names=["node", "other", "near"]))
 
     of_batch.__annotations__ = {"lists": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of_batch, "array<struct<node:long,other:long,near:float>>")(around)
+    return F.arrow_udf(of_batch, "array<struct<node:long,other:long,near:double>>")(around)
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
@@ -157,7 +160,9 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     links = kept(best_links(links, NEIGHBOURS))
     for _ in range(DESCENTS):
         news = surroundings(links, nodes).select(F.explode(meet(F.col("around"))).alias("link")).select("link.*")
-        links = kept(best_links(links.unionAll(news), NEIGHBOURS))
+        before, links = links, kept(best_links(links.unionAll(news), NEIGHBOURS))
+        if links.join(before, ["node", "other"], "left_anti").count() <= RENEWED * NEIGHBOURS * count:
+            break
     return links
 
 
@@ -166,21 +171,22 @@ def look_around(code: Column, least: Column, around: Column) -> Column:
 
     def of_batch(codes: pa.Array, least: pa.Array, lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
-        names, own, others = flat.field(0).to_numpy(), Vectors(codes), Vectors(flat.field(1))
+        names, own, others = flat.field(0).to_numpy(), Vectors(codes), flat.field(1)
         counts = np.diff(lists.offsets.to_numpy())
         row = np.repeat(np.arange(len(counts)), counts)
-        near = np.empty(len(row), np.float32)
-        for start in range(0, len(row), 1 << 16):
-            part = slice(start, start + (1 << 16))
-            near[part] = (np.einsum("ij,ij->i", own.whole[row[part]], others.whole[part])
-                          * (own.factor[row[part]] * others.factor[part]))
+        near = np.empty(len(row))
+        for start in range(0, len(row), 1 << 14):
+            part = slice(start, start + (1 << 14))
+            some = Vectors(others.slice(start, 1 << 14))
+            near[part] = (np.einsum("ij,ij->i", own.whole[row[part]].astype(np.float64), some.whole.astype(np.float64))
+                          * (own.factor[row[part]] * some.factor))
         closer = near > least.to_numpy()[row]
         offsets = np.r_[0, np.cumsum(np.bincount(row[closer], minlength=len(counts)))].astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
             [pa.array(names[closer]), pa.array(near[closer])], names=["node", "near"]))
 
     of_batch.__annotations__ = {"codes": pa.Array, "least": pa.Array, "lists": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of_batch, "array<struct<node:long,near:float>>")(code, least, around)
+    return F.arrow_udf(of_batch, "array<struct<node:long,near:double>>")(code, least, around)
 
 
 def go_on(query: Column, beam: Column, found: Column) -> Column:
@@ -208,22 +214,22 @@ def go_on(query: Column, beam: Column, found: Column) -> Column:
             least.append(near[-1] if len(near) == BEAM else FAR)
         offsets = lambda lists: pa.array(np.r_[0, np.cumsum([len(x) for x in lists])].astype(np.int32))
         columns = [pa.array(np.concatenate([np.zeros(0, kind), *c]).astype(kind)) for c, kind in
-                   zip(list(zip(*out)) or [(), (), ()], (np.int64, np.float32, bool))]
+                   zip(list(zip(*out)) or [(), (), ()], (np.int64, np.float64, bool))]
         beam = pa.ListArray.from_arrays(offsets([o[0] for o in out]), pa.StructArray.from_arrays(
             columns, names=["node", "near", "seen"]))
         ahead = pa.ListArray.from_arrays(offsets(nexts), pa.array(np.concatenate([np.zeros(0, np.int64), *nexts])))
-        return pa.StructArray.from_arrays([beam, ahead, pa.array(np.array(least, np.float32))],
+        return pa.StructArray.from_arrays([beam, ahead, pa.array(np.array(least, np.float64))],
                                           names=["beam", "ahead", "least"])
 
     of_batch.__annotations__ = {"queries": pa.Array, "beams": pa.Array, "founds": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of_batch, "struct<beam:array<struct<node:long,near:float,seen:boolean>>,ahead:array<long>,"
-                                 "least:float>")(query, beam, found)
+    return F.arrow_udf(of_batch, "struct<beam:array<struct<node:long,near:double,seen:boolean>>,ahead:array<long>,"
+                                 "least:double>")(query, beam, found)
 
 
 def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
     """``query, other`` for the best nodes that a greedy search from each query node finds."""
     spark = nodes.sparkSession
-    none = F.array().cast("array<struct<node:long,near:float>>")
+    none = F.array().cast("array<struct<node:long,near:double>>")
     step = lambda states, found: states.withColumn("now", go_on(F.col("query"), F.col("beam"), found)).select(
         "query", "code", "now.*")
     own = links.groupBy(F.col("node").alias("query")).agg(

@@ -56,3 +56,19 @@ def test_few_rows(spark):
     assert [tuple(r) for r in neighbours.nearest(frame, F.col("vec_id") % 5 == 0).collect()] == [(5, 1, 6, 0.5)]
     assert neighbours.nearest(frame.where("vec_id = 5"), F.col("vec_id") % 5 == 0).count() == 0
     assert neighbours.nearest(frame.where("false"), F.col("vec_id") % 5 == 0).count() == 0
+
+
+def test_vectors_that_differ_by_slight_noise_find_each_other(spark):
+    pick = np.random.default_rng(7)
+    apart = pick.normal(size=(3000, 32))
+    alike = pick.normal(size=32) + pick.normal(scale=1e-3, size=(3000, 32))
+    both = np.concatenate([apart, alike])
+    both /= np.linalg.norm(both, axis=1)[:, None]
+    rows = [(i, v.tolist()) for i, v in enumerate(both.astype(np.float32))]
+    found = {}
+    for r in neighbours.nearest(spark.createDataFrame([(*r, 0.0) for r in rows], VECTORS),
+                                F.col("vec_id") % 5 == 0, most=10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    exact = brute_force(rows, 10)
+    for group in (range(0, 3000, 5), range(3000, 6000, 5)):
+        assert sum(len(found[q] & {i for i, _ in exact[q]}) for q in group) > 9 * len(group)
