@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from loglens.llm import (alignment, bpe, language, mixing, neighbours, rules, search, secrets, simhash, templates,
                          toxicity, warc, winnowing)
 from loglens.llm.components import kept
-from loglens.llm.folds import in_fold
+from loglens.llm.folds import among_lowest, in_fold
 from loglens.sources.tables import read_table
 from loglens.sources.workspace import fresh_dir
 
@@ -93,8 +93,10 @@ def labelled_ids(labels: DataFrame, column: str, folds: int, held_out: int, most
     known = (labels.where(F.col(column).isNotNull() & F.col("doc_id").isNotNull()
                           & ~in_fold(F.col("doc_id"), folds, held_out))
              .groupBy("doc_id").agg(F.max(column).alias("label")))
-    some = [known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-            for label in (0, 1)]
+    counts = {r["label"]: r["count"] for r in known.where("label in (0, 1)").groupBy("label").count().collect()}
+    order = F.xxhash64("doc_id")
+    some = [known.where((F.col("label") == label) & among_lowest(order, most, counts.get(label, 0)))
+            .orderBy(order, "doc_id").limit(most) for label in (0, 1)]
     return some[0].unionAll(some[1])
 
 
@@ -112,13 +114,17 @@ def quality_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Per document: how likely it is toxic, by a classifier trained under weak supervision."""
+    """Per document: how likely it is toxic, by a classifier trained under weak supervision.
+
+    It learns from up to ``TOXICITY_SAMPLE`` documents of each label, and as many whose labels it doesn't read.
+    """
     documents = read_table(spark, base, "documents").select("doc_id", "text")
     chosen = labelled_ids(read_table(spark, base, "labels"), "toxic", 5, 0, TOXICITY_SAMPLE)
-    unlabelled = (documents.select("doc_id", F.lit(None).cast("int").alias("label"))
-                  .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOXICITY_SAMPLE))
+    order = F.xxhash64("doc_id")
+    unlabelled = (documents.where(among_lowest(order, TOXICITY_SAMPLE, documents.count())).select("doc_id").distinct()
+                  .orderBy(order, "doc_id").limit(TOXICITY_SAMPLE).withColumn("label", F.lit(None).cast("int")))
     sample = sorted((r.text, -1 if r.label is None else r.label) for r in documents.where("text is not null")
-                    .join(F.broadcast(chosen.unionAll(unlabelled)), "doc_id").select("text", "label").collect())
+                    .join(F.broadcast(chosen.unionAll(unlabelled)), "doc_id").distinct().collect())
     classifier = toxicity.train([(text, label == 1) for text, label in sample if label >= 0],
                                 [text for text, label in sample if label < 0])
     return (documents.select("doc_id", in_fold(F.col("doc_id"), 5, 0).alias("held_out"),

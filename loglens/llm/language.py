@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.batches import slices
+from loglens.llm.folds import among_lowest
 
 UNDETERMINED = "und"
 HIDDEN = 8
@@ -142,15 +143,21 @@ def train(passages: list[tuple[str, str]], seed: int = 0) -> Network:
 
 
 def sample(documents: DataFrame, text_column: str, language_column: str) -> list[tuple[str, str]]:
-    """Passages for training, from at most ``SAMPLE_PASSAGES`` documents of each language."""
+    """Passages for training, at most ``SAMPLE_PASSAGES`` different ones of each language."""
     text, language = F.col(f"`{text_column}`"), F.col(f"`{language_column}`")
     order = F.xxhash64(text)
     labelled = (documents.where(language.isNotNull() & text.rlike(r"\p{L}"))
                 .select(language.alias("language"), order.alias("order"), F.substring(
                     text, F.pmod(order, F.greatest(F.length(text) - PASSAGE_CHARACTERS, F.lit(1)))
                     .cast("int") + 1, F.lit(PASSAGE_CHARACTERS)).alias("passage")))
+    # Counts are estimates that may be a few percent off, so half as many again may pass.
+    texts = labelled.groupBy("language").agg(F.approx_count_distinct("order").alias("texts")).collect()
+    texts = documents.sparkSession.createDataFrame(texts, "language string, texts long")
+    some = (labelled.join(F.broadcast(texts), "language")
+            .where(among_lowest(F.col("order"), SAMPLE_PASSAGES * 3 // 2, F.col("texts")))
+            .select("language", "order", "passage").distinct())
     place = F.row_number().over(Window.partitionBy("language").orderBy("order", "passage"))
-    rows = labelled.withColumn("place", place).where(F.col("place") <= SAMPLE_PASSAGES)
+    rows = some.withColumn("place", place).where(F.col("place") <= SAMPLE_PASSAGES)
     return sorted((r.passage, r.language) for r in rows.collect())
 
 

@@ -45,3 +45,22 @@ def test_texts_without_letters_and_labels(spark):
     assert found[3].lang == "en" and found[4].lang in ("de", "en")
     nothing = language.train(language.sample(frame.where("false"), "text", "lang"))
     assert frame.select(language.identify(F.col("text"), nothing).alias("f")).first().f.lang == "und"
+
+
+def test_copies_of_one_text_do_not_fill_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_PASSAGES", 50)
+    rows = spark.range(8000).selectExpr("if(id % 2 = 0, 'same text', concat('text ', id)) text",
+                                        "if(id % 4 < 2, 'a', 'b') lang", "1 language", "2 `order`")
+    found = language.sample(rows, "text", "lang")
+    assert len(set(found)) == len(found) == 100
+    assert sorted({lang for _, lang in found}) == ["a", "b"]
+
+
+def test_a_sample_is_the_lowest_hashes_however_many_rows_there_are(spark):
+    labels = spark.range(20_000).selectExpr("id doc_id", "int(id % 2) toxic")
+    found = jobs.labelled_ids(labels, "toxic", 5, 0, 100)
+    order = F.xxhash64("doc_id")
+    for label in (0, 1):
+        kept = labels.where((F.col("toxic") == label) & ~jobs.in_fold(F.col("doc_id"), 5, 0))
+        expected = {r.doc_id for r in kept.orderBy(order).limit(100).collect()}
+        assert {r.doc_id for r in found.where(F.col("label") == label).collect()} == expected
