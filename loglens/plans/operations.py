@@ -1,4 +1,4 @@
-"""Jobs for those who run the servers: lost lines, slow pages, scanners, and whom to block."""
+"""Jobs for those who run the servers: lost lines, slow pages, unusual hours, scanners, and whom to block."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.operators import events as E
+from loglens.operators import messages
 from loglens.operators import metrics as M
 from loglens.operators import parse as P
 from loglens.plans import alerts
-from loglens.plans.activity import accepted_login, login_address
+from loglens.plans.activity import SUMMARY_BY_HOUR_SQL, accepted_login, login_address, summary_by_hour
 from loglens.plans.alerts import BRUTE_FORCE_CTES
 from loglens.plans.lines import KEY, SYSLOG_YEAR, events, lines
 from loglens.sources.tables import read_log_lines, read_table, spread
@@ -19,6 +20,8 @@ from loglens.sources.workspace import stored
 AUDIT_CHUNK_LINES = 1_000_000
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 IPV4 = rf"^{_OCTET}(?:\.{_OCTET}){{3}}\z"
+WEEK_HOURS = 168
+WATCHED = ["lines_total", "http_5xx", "security_events"]
 
 
 def delivery_audit(spark: SparkSession, base: str, max_delay: int = 3600) -> DataFrame:
@@ -94,6 +97,47 @@ def scanner_sources(spark: SparkSession, base: str, min_paths: int = 5) -> DataF
         "ip", "requests", "not_found", "missing_paths", (F.col("not_found") / F.col("requests")).alias("share_404"))
 
 
+def traffic_anomalies(spark: SparkSession, base: str, factor: float = 6) -> DataFrame:
+    """Hours in which a host's lines, server errors or attacks are far from their median of the week before.
+
+    Far is more than ``factor`` times the week's median distance from that median, and more than ``factor``. Hosts
+    are watched from their second week until lines last arrived, also while they are silent. A host
+    is one task, with a row for each hour.
+    """
+    hour = lambda time: F.floor(F.unix_seconds(time) / 3600)
+    last = read_table(spark, base, "log_lines").select(hour(F.max("ingested_at"))).scalar()
+    host = Window.partitionBy("host")
+    rows = summary_by_hour(spark, base).where("hour is not null").select("host", hour("hour").alias("start"), *WATCHED)
+    rows = (rows.withColumn("first", F.min("start").over(host))
+            .withColumn("next", F.lead("start").over(host.orderBy("start"))))
+    # Silence is unusual for a week at most, so longer gaps needn't be filled.
+    until = F.least(F.col("next") - 1, F.col("start") + WEEK_HOURS)
+    filled = rows.withColumn("hour", F.explode(F.sequence("start", until))).where(F.col("hour") <= last).select(
+        "host", "first", "hour", *(F.when(F.col("hour") == F.col("start"), F.col(m)).otherwise(0).alias(m) for m in WATCHED))
+    before = F.collect_list(F.struct(*WATCHED)).over(host.orderBy("hour").rangeBetween(-WEEK_HOURS, -1))
+    weeks = filled.withColumn("week", before).where(F.col("hour") >= F.col("first") + WEEK_HOURS)
+
+    silent = F.array_repeat(F.lit(0).cast("bigint"), WEEK_HOURS - F.size("week"))
+    metric = lambda m: F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"),
+                                F.sort_array(F.concat(F.col(f"week.{m}"), silent)).alias("values"))
+    middle = lambda values: (F.get(values, F.lit(WEEK_HOURS // 2 - 1)) + F.get(values, F.lit(WEEK_HOURS // 2))) / 2
+    judged = weeks.select("host", "hour", F.inline(F.array(*map(metric, WATCHED)))).withColumn("usual", middle(F.col("values")))
+    away = F.abs(F.col("value") - F.col("usual"))
+    distances = F.sort_array(F.transform("values", lambda value: F.abs(value - F.col("usual"))))
+    far = E.barrier(E.barrier(judged).where(away > factor).withColumn("spread", middle(distances)))
+    return (far.where(away > factor * F.greatest("spread", F.lit(1.0)))
+            .select("host", "metric", F.timestamp_seconds(F.col("hour") * 3600).alias("hour"), "value", "usual", "spread"))
+
+
+def message_templates(spark: SparkSession, base: str) -> DataFrame:
+    """The messages of application, syslog and Nginx lines, split into the text of their kind and the values in it."""
+    formats = ["json", "syslog", "nginx"]
+    parsed = P.parse_lines(lines(spark, base), year=SYSLOG_YEAR, keep=KEY, formats=formats)
+    message = F.coalesce(*(F.when(F.col("format") == f, F.col(f"{f}_message")) for f in formats))
+    rows = stored(parsed.where(F.col("format").isin(formats)).select(*KEY, "format", message.alias("message")), "messages")
+    return messages.split_messages(rows).drop("message")
+
+
 def _blocks(addresses: DataFrame, widest: int) -> DataFrame:
     """The blocks that hold each IPv4 address: ``bits`` of their prefix and its value ``net``."""
     part = lambda i: F.split_part("ip", F.lit("."), F.lit(i)).cast("bigint")
@@ -139,6 +183,19 @@ SELECT source_file, count(*) AS lines, CAST(sum(n) - count(*) AS BIGINT) AS repe
     coalesce(any_value(gaps), 0) AS gaps, any_value(first_missing) AS first_missing,
     count_if(epoch_us(arrived) - epoch_us(ts) > 3600000000) AS late
 FROM numbers LEFT JOIN times USING (source_file, line_no) LEFT JOIN losses USING (source_file) GROUP BY source_file"""
+TRAFFIC_ANOMALIES_SQL = f""", hourly AS ({SUMMARY_BY_HOUR_SQL}),
+starts AS (SELECT host, min(hour) AS first FROM hourly WHERE hour IS NOT NULL GROUP BY host),
+hours AS (
+    SELECT host, first, unnest(generate_series(first, (SELECT date_trunc('hour', max(ingested_at)) FROM log_lines),
+                                               INTERVAL 1 HOUR)) AS hour FROM starts),
+counted AS (SELECT host, first, hour, coalesce(lines_total, 0) AS lines_total, coalesce(http_5xx, 0) AS http_5xx,
+                coalesce(security_events, 0) AS security_events FROM hours LEFT JOIN hourly USING (host, hour)),
+weeks AS (
+    SELECT *, list(value) OVER (PARTITION BY host, metric ORDER BY hour ROWS BETWEEN 168 PRECEDING AND 1 PRECEDING) AS week
+    FROM (UNPIVOT counted ON lines_total, http_5xx, security_events INTO NAME metric VALUE value)),
+usuals AS (SELECT *, list_median(week) AS usual FROM weeks WHERE hour >= first + INTERVAL 168 HOUR),
+judged AS (SELECT *, list_median([abs(x - usual) FOR x IN week]) AS spread FROM usuals)
+SELECT host, metric, hour, value, usual, spread FROM judged WHERE abs(value - usual) > 6 * greatest(spread, 1)"""
 SCANNER_SOURCES_SQL = """, requests AS (SELECT ip, split_part(url, '?', 1) AS path, status_code FROM apache_typed WHERE accepted),
 served AS (SELECT DISTINCT path FROM requests WHERE status_code BETWEEN 200 AND 299 OR status_code = 304)
 SELECT ip, count(*) AS requests, count_if(status_code = 404) AS not_found,

@@ -61,3 +61,18 @@ def test_deny_list(spark, workdir):
     store(spark, workdir, [("f", i, line, None) for i, line in enumerate(lines)])
     assert sorted(tuple(r) for r in operations.deny_list(spark, workdir).collect()) == [
         ("010.0.0.9", 1, 1), ("10.0.0.0/25", 2, 2), ("10.0.1.128/25", 1, 1), ("10.0.2.7/32", 1, 1)]
+
+
+def test_traffic_anomalies(spark, workdir):
+    start, hour = datetime.datetime(2024, 3, 1), datetime.timedelta(hours=1)
+    count = lambda i: 0 if 190 <= i < 200 else 40 if i in (100, 180) else 10 + i % 3  # silent for ten hours
+    rows = [("web/a", 1, request("10.0.0.1", "/", 503 if i == 170 else 200, f"{start + i * hour:%d/%b/%Y:%H}:30:00"), start)
+            for i in range(205) for _ in range(count(i))]
+    rows += [("db/a", 1, request("10.0.0.1", "/", 200, "01/Mar/2023:10:00:00"), start)] * 50  # a single hour, long ago
+    rows += [("web/a", 2, "", start + 202 * hour)]
+    store(spark, workdir, rows)
+    found = sorted(tuple(r) for r in operations.traffic_anomalies(spark, workdir).collect())
+    at = lambda i: start + i * hour
+    assert found == sorted(
+        [("web", "lines_total", at(180), 40, 11.0, 1.0), ("web", "http_5xx", at(170), count(170), 0.0, 0.0)]
+        + [("web", "lines_total", at(i), 0, 11.0, 1.0) for i in range(190, 200)])
