@@ -107,7 +107,9 @@ def traffic_anomalies(spark: SparkSession, base: str, factor: float = 6) -> Data
     hour = lambda time: F.floor(F.unix_seconds(time) / 3600)
     last = read_table(spark, base, "log_lines").select(hour(F.max("ingested_at"))).scalar()
     host = Window.partitionBy("host")
-    rows = summary_by_hour(spark, base).where("hour is not null").select("host", hour("hour").alias("start"), *WATCHED)
+    rows = E.barrier(summary_by_hour(spark, base)).where("hour is not null").select("host", hour("hour").alias("start"), *WATCHED)
+    # Few bytes but much work: a number of tasks that is asked for isn't lowered for being small.
+    rows = rows.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "host")
     rows = (rows.withColumn("first", F.min("start").over(host))
             .withColumn("next", F.lead("start").over(host.orderBy("start"))))
     # Silence is unusual for a week at most, so longer gaps needn't be filled.
@@ -119,9 +121,12 @@ def traffic_anomalies(spark: SparkSession, base: str, factor: float = 6) -> Data
 
     silent = F.array_repeat(F.lit(0).cast("bigint"), WEEK_HOURS - F.size("week"))
     metric = lambda m: F.struct(F.lit(m).alias("metric"), F.col(m).alias("value"),
-                                F.sort_array(F.concat(F.col(f"week.{m}"), silent)).alias("values"))
+                                F.concat(F.col(f"week.{m}"), silent).alias("values"))
     middle = lambda values: (F.get(values, F.lit(WEEK_HOURS // 2 - 1)) + F.get(values, F.lit(WEEK_HOURS // 2))) / 2
-    judged = weeks.select("host", "hour", F.inline(F.array(*map(metric, WATCHED)))).withColumn("usual", middle(F.col("values")))
+    judged = weeks.select("host", "hour", F.inline(F.array(*map(metric, WATCHED))))
+    # The median lies between the week's extremes: no need to sort weeks whose extremes are both near.
+    reach = F.greatest(F.col("value") - F.array_min("values"), F.array_max("values") - F.col("value"))
+    judged = judged.where(reach > factor).withColumn("values", F.sort_array("values")).withColumn("usual", middle(F.col("values")))
     away = F.abs(F.col("value") - F.col("usual"))
     distances = F.sort_array(F.transform("values", lambda value: F.abs(value - F.col("usual"))))
     far = E.barrier(E.barrier(judged).where(away > factor).withColumn("spread", middle(distances)))
