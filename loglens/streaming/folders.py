@@ -28,6 +28,8 @@ from loglens.sources.files import RANGE_BYTES, folder_uri
 from loglens.sources.versions import write_version
 
 SCHEMA = "source_file string, line string, ingested_at timestamp"
+# Less than this isn't worth a task of its own.
+LEAST_BYTES = 1 << 20
 
 
 class Ranges(InputPartition):
@@ -35,7 +37,10 @@ class Ranges(InputPartition):
 
 
 class LogFolder(DataSource):
-    """Options: ``path``, the watched folder, and ``deliveries``, where lists of files are kept; both as URIs."""
+    """Options: ``path``, the watched folder, and ``deliveries``, where lists of files are kept; both as URIs.
+
+    ``cores`` is the number of tasks over which a batch is spread if it is large enough.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -45,12 +50,12 @@ class LogFolder(DataSource):
         return SCHEMA
 
     def streamReader(self, schema) -> DataSourceStreamReader:
-        return LogFolderReader(self.options["path"], self.options["deliveries"])
+        return LogFolderReader(self.options["path"], self.options["deliveries"], int(self.options.get("cores", 1)))
 
 
 class LogFolderReader(DataSourceStreamReader):
-    def __init__(self, path: str, deliveries: str):
-        self.path, self.deliveries = path, deliveries
+    def __init__(self, path: str, deliveries: str, cores: int = 1):
+        self.path, self.deliveries, self.cores = path, deliveries, cores
         self.seen, self.last = None, 0
 
     def initialOffset(self) -> dict:
@@ -94,16 +99,17 @@ class LogFolderReader(DataSourceStreamReader):
         return {"delivery": self.last}
 
     def partitions(self, start: dict, end: dict) -> list[Ranges]:
+        files = [file for number in range(start["delivery"] + 1, end["delivery"] + 1) for file in self._delivery(number)]
+        most = min(RANGE_BYTES, max(sum(size for _, size, _ in files) // self.cores, LEAST_BYTES))
         tasks, held = [[]], 0
-        for number in range(start["delivery"] + 1, end["delivery"] + 1):
-            for path, size, modified in self._delivery(number):
-                for at in range(0, size, RANGE_BYTES):
-                    to = min(at + RANGE_BYTES, size)
-                    if held and held + to - at > RANGE_BYTES:
-                        tasks.append([])
-                        held = 0
-                    tasks[-1].append((path, modified, at, to, size))
-                    held += to - at
+        for path, size, modified in files:
+            for at in range(0, size, most):
+                to = min(at + most, size)
+                if held and held + to - at > most:
+                    tasks.append([])
+                    held = 0
+                tasks[-1].append((path, modified, at, to, size))
+                held += to - at
         return [Ranges(ranges) for ranges in tasks if ranges]
 
     def read(self, partition: Ranges) -> Iterator[pa.RecordBatch]:
@@ -127,7 +133,7 @@ def log_folder_stream(spark: SparkSession, log_dir: str, deliveries: str) -> Dat
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(deliveries)
     kept = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
     return (spark.readStream.format("log_folder").option("path", folder_uri(spark, log_dir))
-            .option("deliveries", kept).load())
+            .option("deliveries", kept).option("cores", spark.sparkContext.defaultParallelism).load())
 
 
 def daily_counters_stream(lines: DataFrame, result_path: str, checkpoint: str, available_now: bool = True,

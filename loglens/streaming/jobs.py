@@ -47,7 +47,8 @@ def text_file_stream(spark: SparkSession, log_dir: str,
 
     ``.log`` and ``.json`` files at any depth are read line by line and split over tasks, so lines
     have no numbers: this feeds counters, not the detectors. ``ingested_at`` is the file's
-    modification time. Spark's file index skips names that start with '.' or '_'.
+    modification time. Spark's file index skips names that start with '.' or '_', and lists new files with
+    a task for each; ``folders.log_folder_stream`` does neither, and suits folders with many files.
     """
     reader = (spark.readStream.option("recursiveFileLookup", True).option("pathGlobFilter", "*.{log,json}"))
     if max_files_per_trigger:
