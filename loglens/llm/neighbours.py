@@ -16,11 +16,12 @@ Repeated rows count once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.components import kept
@@ -35,9 +36,25 @@ RENEWED, DESCENTS = 0.02, 12
 HEARD = 16
 #: Nodes that a search remembers, and those it looks beyond in one step.
 BEAM, STEP = 400, 200
+# Searches that look around one node together; more take turns, so that a row stays small.
+TOGETHER = 1024
+# Rows hold the vectors around a node. Each task keeps a few batches of them, in Spark and in Python.
+BATCH = "8m"
 FAR = float(np.finfo(np.float64).min)
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hands Python ``BATCH`` bytes at once for what is computed inside, then restores the session's setting."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, BATCH)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def packed(vectors: Column, length: int) -> Column:
     """``code`` and places along random directions of a column of valid vectors."""
     directions = np.random.default_rng(0).normal(size=(length, DIRECTIONS))
@@ -166,27 +183,29 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     return links
 
 
-def look_around(code: Column, least: Column, around: Column) -> Column:
-    """The nodes of ``around`` that are closer to ``code`` than ``least``."""
+def look_around(askers: Column, around: Column) -> Column:
+    """For each of ``askers`` the nodes of ``around`` that are closer to its ``code`` than its ``least``."""
 
-    def of_batch(codes: pa.Array, least: pa.Array, lists: pa.Array) -> pa.Array:
-        flat = lists.flatten()
-        names, own, others = flat.field(0).to_numpy(), Vectors(codes), flat.field(1)
-        counts = np.diff(lists.offsets.to_numpy())
-        row = np.repeat(np.arange(len(counts)), counts)
-        near = np.empty(len(row))
-        for start in range(0, len(row), 1 << 14):
-            part = slice(start, start + (1 << 14))
-            some = Vectors(others.slice(start, 1 << 14))
-            near[part] = (np.einsum("ij,ij->i", own.whole[row[part]].astype(np.float64), some.whole.astype(np.float64))
-                          * (own.factor[row[part]] * some.factor))
-        closer = near > least.to_numpy()[row]
-        offsets = np.r_[0, np.cumsum(np.bincount(row[closer], minlength=len(counts)))].astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(
-            [pa.array(names[closer]), pa.array(near[closer])], names=["node", "near"]))
-
-    of_batch.__annotations__ = {"codes": pa.Array, "least": pa.Array, "lists": pa.Array, "return": pa.Array}
-    return F.arrow_udf(of_batch, "array<struct<node:long,near:double>>")(code, least, around)
+    def of_batch(askers: pa.Array, lists: pa.Array) -> pa.Array:
+        asking, flat = askers.flatten(), lists.flatten()
+        least, names = asking.field(2).to_numpy(), flat.field(0).to_numpy()
+        own, others = asking.field(1), flat.field(1)
+        own_at, other_at = (x.offsets.to_numpy() - x.offsets[0].as_py() for x in (askers, lists))
+        found, counts = [(np.zeros(0, np.int64), np.zeros(0))], [np.zeros(1, np.int64)]
+        for start, end, first, last in zip(own_at, own_at[1:], other_at, other_at[1:]):
+            near = Vectors(pa.concat_arrays([own.slice(start, end - start), others.slice(first, last - first)])).closeness(
+                slice(None, end - start), slice(end - start, None))
+            closer = near > least[start:end, None]
+            found.append((names[first + np.nonzero(closer)[1]], near[closer]))
+            counts.append(np.count_nonzero(closer, axis=1))
+        nodes = pa.ListArray.from_arrays(
+            pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)),
+            pa.StructArray.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], names=["node", "near"]))
+        return pa.ListArray.from_arrays(pa.array(own_at.astype(np.int32)), pa.StructArray.from_arrays(
+            [asking.field(0), nodes], names=["query", "found"]))
+
+    of_batch.__annotations__ = {"askers": pa.Array, "lists": pa.Array, "return": pa.Array}
+    return F.arrow_udf(of_batch, "array<struct<query:long,found:array<struct<node:long,near:double>>>>")(askers, around)
 
 
 def go_on(query: Column, beam: Column, found: Column) -> Column:
@@ -240,10 +259,13 @@ def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     around = surroundings(links, nodes).repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
     while states.where(F.size("ahead") > 0).limit(1).count():
-        asked = states.select("query", "code", "least", F.explode("ahead").alias("node"))
-        found = (asked.join(around, "node")
-                 .select("query", look_around(F.col("code"), F.col("least"), F.col("around")).alias("found"))
-                 .groupBy("query").agg(F.flatten(F.collect_list("found")).alias("found")))
+        asked = states.select("query", "code", "least", F.explode("ahead").alias("node")).repartition(parts, "node")
+        turn = F.floor((F.row_number().over(Window.partitionBy("node").orderBy("query")) - 1) / TOGETHER)
+        askers = (asked.withColumn("turn", turn).groupBy("node", "turn")
+                  .agg(F.collect_list(F.struct("query", "code", "least")).alias("askers")))
+        found = (askers.join(around, "node")
+                 .select(F.explode(look_around(F.col("askers"), F.col("around"))).alias("asker"))
+                 .groupBy("asker.query").agg(F.flatten(F.collect_list("asker.found")).alias("found")))
         states = kept(step(states.join(found, "query", "left"), F.coalesce("found", none)))
     around.unpersist()
     return states.select("query", F.explode("beam.node").alias("other"))
@@ -271,9 +293,10 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20, id_column: str
     nodes = kept(same.withColumn("packed", packed(F.col("vector"), length)).select("node", "vector", "packed.*"))
     named = kept(rows.join(nodes.select("node", "vector"), "vector").select("node", "vec_id").distinct())
     queries = named.where(is_query)
-    links = neighbour_graph(nodes.drop("vector"))
     asking = queries.select(F.col("node").alias("query")).distinct()
-    found = walk(asking, links, nodes.select("node", "code"))
+    with small_batches(vectors.sparkSession):
+        links = neighbour_graph(nodes.drop("vector"))
+        found = walk(asking, links, nodes.select("node", "code"))
     found = found.unionAll(asking.select("query", F.col("query").alias("other")))  # rows with the same vector
 
     vector_of = lambda name, vector: nodes.select(F.col("node").alias(name), F.col("vector").alias(vector))

@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from loglens.llm import neighbours
@@ -72,3 +73,24 @@ def test_vectors_that_differ_by_slight_noise_find_each_other(spark):
     exact = brute_force(rows, 10)
     for group in (range(0, 3000, 5), range(3000, 6000, 5)):
         assert sum(len(found[q] & {i for i, _ in exact[q]}) for q in group) > 9 * len(group)
+
+
+def test_python_gets_the_vectors_around_nodes_in_small_batches(spark):
+    def size(lists: pa.Array) -> pa.Array:
+        return pa.array([lists.nbytes] * len(lists), pa.int64())
+
+    wide = spark.range(0, 2000, 1, 1).select(F.array_repeat(F.col("id"), 1500).alias("around"))
+    largest = lambda: wide.select(F.arrow_udf(size, "long")("around").alias("size")).agg(F.max("size")).first()[0]
+    before = largest()
+    with neighbours.small_batches(spark):
+        assert largest() < 10e6 < before
+    assert largest() == before
+
+
+def test_searches_take_turns_at_a_node_that_many_ask(spark, monkeypatch):
+    pick = np.random.default_rng(5)
+    frame = spark.createDataFrame([(i, v.tolist(), 0.0) for i, v in enumerate(pick.normal(size=(300, 8)))], VECTORS)
+    search = lambda: sorted(map(tuple, neighbours.nearest(frame, F.col("vec_id") % 5 == 0, most=5).collect()))
+    together = search()
+    monkeypatch.setattr(neighbours, "TOGETHER", 3)
+    assert len(together) == 300 and search() == together
