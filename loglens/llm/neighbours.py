@@ -15,6 +15,7 @@ Repeated rows count once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -36,6 +37,8 @@ RENEWED, DESCENTS = 0.02, 12
 HEARD = 16
 #: Nodes that a search remembers, and those it looks beyond in one step.
 BEAM, STEP = 400, 200
+# Nodes whose surroundings are one task's work, so that tasks stay small however large the table is.
+DEALT = 1024
 # Searches that look around one node together; more take turns, so that a row stays small.
 TOGETHER = 1024
 # Rows hold the vectors around a node. Each task keeps a few batches of them, in Spark and in Python.
@@ -127,19 +130,31 @@ def within_blocks(nodes: DataFrame, count: int, direction: int) -> DataFrame:
 
 
 def best_links(links: DataFrame, most: int) -> DataFrame:
-    """The closest ``most`` links of every node, each once. Equally close nodes go first at different nodes."""
+    """The closest ``most`` links of every node, each once, and ``new`` if all its copies are.
+
+    Equally close nodes go first at different nodes.
+    """
     order = (F.desc("near"), F.xxhash64("node", "other"), "other")
     place = F.dense_rank().over(Window.partitionBy("node").orderBy(*order))
-    return links.withColumn("place", place).where(F.col("place") <= most).drop("place").distinct()
+    return (links.withColumn("place", place).where(F.col("place") <= most)
+            .groupBy("node", "other", "near").agg(F.min("new").alias("new")))
+
 
+def tasks(count: int) -> int:
+    return max(1, math.ceil(count / DEALT))
 
-def surroundings(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """For every node the nodes linked to or from it, with codes and the least closeness each still wants."""
+
+def surroundings(links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
+    """For every node the nodes linked to or from it, with codes and the least closeness each still wants.
+
+    The ``count`` nodes are dealt out by ``node``, to ``tasks(count)`` tasks.
+    """
     wants = links.groupBy("node").agg(
         F.when(F.count("*") >= NEIGHBOURS, F.min("near")).otherwise(F.lit(FAR)).alias("least"))
-    both = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other"), "near"))
+    both = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other"), "near", "new"))
     others = nodes.join(wants, "node").select(F.col("node").alias("other"), "code", "least")
     return (best_links(both, MEETING).select("node", "other").join(others, "other")
+            .repartition(tasks(count), "node")
             .groupBy("node").agg(F.collect_list(F.struct("other", "code", "least")).alias("around")))
 
 
@@ -168,17 +183,17 @@ def meet(around: Column) -> Column:
     return F.arrow_udf(of_batch, "array<struct<node:long,other:long,near:double>>")(around)
 
 
-def neighbour_graph(nodes: DataFrame) -> DataFrame:
-    """Links ``node, other, near`` from every node to its nearest found."""
-    count = nodes.count()
+def neighbour_graph(nodes: DataFrame, count: int) -> DataFrame:
+    """Links ``node, other, near, new`` from each of the ``count`` nodes to its nearest found."""
     links = within_blocks(nodes, count, 0)
     for direction in range(1, DIRECTIONS):
         links = links.unionAll(within_blocks(nodes, count, direction))
-    links = kept(best_links(links, NEIGHBOURS))
+    links = kept(best_links(links.withColumn("new", F.lit(True)), NEIGHBOURS))
     for _ in range(DESCENTS):
-        news = surroundings(links, nodes).select(F.explode(meet(F.col("around"))).alias("link")).select("link.*")
-        before, links = links, kept(best_links(links.unionAll(news), NEIGHBOURS))
-        if links.join(before, ["node", "other"], "left_anti").count() <= RENEWED * NEIGHBOURS * count:
+        news = surroundings(links, nodes, count).select(F.explode(meet(F.col("around"))).alias("link"))
+        links = kept(best_links(links.withColumn("new", F.lit(False))
+                                .unionAll(news.select("link.*", F.lit(True).alias("new"))), NEIGHBOURS))
+        if links.where("new").count() <= RENEWED * NEIGHBOURS * count:
             break
     return links
 
@@ -245,9 +260,8 @@ def go_on(query: Column, beam: Column, found: Column) -> Column:
                                  "least:double>")(query, beam, found)
 
 
-def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
+def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
     """``query, other`` for the best nodes that a greedy search from each query node finds."""
-    spark = nodes.sparkSession
     none = F.array().cast("array<struct<node:long,near:double>>")
     step = lambda states, found: states.withColumn("now", go_on(F.col("query"), F.col("beam"), found)).select(
         "query", "code", "now.*")
@@ -256,10 +270,10 @@ def walk(queries: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
     states = kept(step(nodes.withColumnRenamed("node", "query").select("query", "code")
                        .join(queries, "query").join(own, "query"), none))
     # Kept where it was computed, dealt out by node, so that no step moves it again.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    around = surroundings(links, nodes).repartition(parts, "node").persist(StorageLevel.DISK_ONLY)
+    around = surroundings(links, nodes, count).persist(StorageLevel.DISK_ONLY)
     while states.where(F.size("ahead") > 0).limit(1).count():
-        asked = states.select("query", "code", "least", F.explode("ahead").alias("node")).repartition(parts, "node")
+        asked = states.select("query", "code", "least", F.explode("ahead").alias("node"))
+        asked = asked.repartition(tasks(count), "node")
         turn = F.floor((F.row_number().over(Window.partitionBy("node").orderBy("query")) - 1) / TOGETHER)
         askers = (asked.withColumn("turn", turn).groupBy("node", "turn")
                   .agg(F.collect_list(F.struct("query", "code", "least")).alias("askers")))
@@ -295,8 +309,9 @@ def nearest(vectors: DataFrame, is_query: Column, most: int = 20, id_column: str
     queries = named.where(is_query)
     asking = queries.select(F.col("node").alias("query")).distinct()
     with small_batches(vectors.sparkSession):
-        links = neighbour_graph(nodes.drop("vector"))
-        found = walk(asking, links, nodes.select("node", "code"))
+        count = nodes.count()
+        links = neighbour_graph(nodes.drop("vector"), count)
+        found = walk(asking, links, nodes.select("node", "code"), count)
     found = found.unionAll(asking.select("query", F.col("query").alias("other")))  # rows with the same vector
 
     vector_of = lambda name, vector: nodes.select(F.col("node").alias(name), F.col("vector").alias(vector))

@@ -94,3 +94,18 @@ def test_searches_take_turns_at_a_node_that_many_ask(spark, monkeypatch):
     together = search()
     monkeypatch.setattr(neighbours, "TOGETHER", 3)
     assert len(together) == 300 and search() == together
+
+
+def test_tasks_hold_few_nodes_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "DEALT", 50)
+    nodes = spark.range(1000).select(F.col("id").alias("node"), F.lit(b"").alias("code"))
+    links = nodes.select("node", ((F.col("node") + 1) % 1000).alias("other"), F.lit(1.0).alias("near"),
+                         F.lit(True).alias("new"))
+    held = neighbours.surroundings(links, nodes, 1000).groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    assert held.sum() == 1000 and held.max() < 100
+
+
+def test_a_link_is_new_only_if_it_was_not_there_before(spark):
+    links = spark.createDataFrame([(1, 2, 0.9, False), (1, 2, 0.9, True), (1, 3, 0.8, True), (1, 4, 0.7, False)],
+                                  "node long, other long, near double, new boolean")
+    assert sorted(map(tuple, neighbours.best_links(links, 2).collect())) == [(1, 2, 0.9, False), (1, 3, 0.8, True)]
