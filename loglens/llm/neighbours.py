@@ -3,7 +3,8 @@
 NN-descent builds the graph. It starts from the best neighbours within blocks of vectors that lie
 next to each other along random directions, and then repeats one Spark join: every vector's
 neighbours meet each other, as neighbours of a neighbour are likely to be near, and each keeps the best
-it has seen. A search walks the graph greedily: it starts at the query's own neighbours, looks at the
+it has seen. Those that meet say only what is news to the other, so the links proposed grow with what a round can
+improve, not with how closely a group of near copies is knit. A search walks the graph greedily: it starts at the query's own neighbours, looks at the
 neighbours of the best vectors found so far, and ends when these lead to nothing better. The best are
 then scored by their original vectors in double precision.
 
@@ -97,36 +98,41 @@ def largest(table: np.ndarray, most: int) -> np.ndarray:
     return np.argpartition(-table, most - 1, axis=1)[:, :most]
 
 
-def within_blocks(nodes: DataFrame, count: int, direction: int) -> DataFrame:
-    """Links of nodes to the best in their block along a direction."""
+def block_edges(nodes: DataFrame, count: int) -> list[list[float]]:
+    """For each direction, the places at which blocks of about ``BLOCK`` of the ``count`` nodes end."""
     parts = max(1, round(count / BLOCK))
-    placed = nodes.select("node", "code", f"place{direction}").repartitionByRange(parts, f"place{direction}")
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting: list[pa.RecordBatch] = []
-
-        def linked() -> Iterator[pa.RecordBatch]:
-            table = pa.Table.from_batches(waiting).combine_chunks()
-            names, vectors = table["node"].to_numpy(), Vectors(table["code"].combine_chunks())
-            for start in range(0, len(names) if len(names) > 1 else 0, 512):
-                near = vectors.closeness(slice(start, start + 512), slice(None))
-                own = np.arange(len(near))
-                near[own, own + start] = FAR
-                best = largest(near, min(NEIGHBOURS, len(names) - 1))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(names[start:start + 512], best.shape[1])), pa.array(names[best].ravel()),
-                     pa.array(np.take_along_axis(near, best, axis=1).ravel())], names=["node", "other", "near"])
-            waiting.clear()
-
-        for batch in batches:
-            for start in range(0, len(batch), BLOCK):
-                waiting.append(batch.slice(start, BLOCK))
-                if sum(map(len, waiting)) >= 2 * BLOCK:
-                    yield from linked()
-        if waiting:
-            yield from linked()
-
-    return placed.select("node", "code").mapInArrow(link, "node long, other long, near double")
+    if parts == 1:
+        return [[]] * DIRECTIONS
+    shares = [i / parts for i in range(1, parts)]
+    return list(nodes.agg(*(F.percentile_approx(f"place{i}", shares, max(10_000, 20 * parts)).alias(f"edges{i}")
+                            for i in range(DIRECTIONS))).first())
+
+
+def within_blocks(nodes: DataFrame, edges: list[float], direction: int) -> DataFrame:
+    """Links of nodes to the best in their block along a direction, whose blocks end at ``edges``.
+
+    Blocks are groups, so they are the same however many partitions the session makes.
+    """
+
+    def block(places: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(edges, places.to_numpy(zero_copy_only=False)), pa.int64())
+
+    def link(table: pa.Table) -> pa.Table:
+        names, vectors = table["node"].to_numpy(), Vectors(table["code"].combine_chunks())
+        found = [pa.table({"node": names[:0], "other": names[:0], "near": np.zeros(0)})]
+        for start in range(0, len(names) if len(names) > 1 else 0, 512):
+            near = vectors.closeness(slice(start, start + 512), slice(None))
+            own = np.arange(len(near))
+            near[own, own + start] = FAR
+            best = largest(near, min(NEIGHBOURS, len(names) - 1))
+            found.append(pa.table({"node": np.repeat(names[start:start + 512], best.shape[1]),
+                                   "other": names[best].ravel(),
+                                   "near": np.take_along_axis(near, best, axis=1).ravel()}))
+        return pa.concat_tables(found)
+
+    block.__annotations__ = {"places": pa.Array, "return": pa.Array}
+    return (nodes.select("node", "code", F.arrow_udf(block, "long")(f"place{direction}").alias("block"))
+            .groupBy("block").applyInArrow(link, "node long, other long, near double"))
 
 
 def best_links(links: DataFrame, most: int) -> DataFrame:
@@ -145,30 +151,41 @@ def tasks(count: int) -> int:
 
 
 def surroundings(links: DataFrame, nodes: DataFrame, count: int) -> DataFrame:
-    """For every node the nodes linked to or from it, with codes and the least closeness each still wants.
+    """For every node the nodes linked to or from it, each with its columns in ``nodes``.
 
     The ``count`` nodes are dealt out by ``node``, to ``tasks(count)`` tasks.
     """
-    wants = links.groupBy("node").agg(
-        F.when(F.count("*") >= NEIGHBOURS, F.min("near")).otherwise(F.lit(FAR)).alias("least"))
     both = links.unionAll(links.select(F.col("other").alias("node"), F.col("node").alias("other"), "near", "new"))
-    others = nodes.join(wants, "node").select(F.col("node").alias("other"), "code", "least")
+    others = nodes.withColumnRenamed("node", "other")
     return (best_links(both, MEETING).select("node", "other").join(others, "other")
             .repartition(tasks(count), "node")
-            .groupBy("node").agg(F.collect_list(F.struct("other", "code", "least")).alias("around")))
+            .groupBy("node").agg(F.collect_list(F.struct(*others.columns)).alias("around")))
+
+
+def with_wishes(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """``nodes`` with the least closeness that each still wants, and the nodes it already links to."""
+    return nodes.join(links.groupBy("node").agg(
+        F.when(F.count("*") >= NEIGHBOURS, F.min("near")).otherwise(F.lit(FAR)).alias("least"),
+        F.collect_list("other").alias("known")), "node")
 
 
 def meet(around: Column) -> Column:
-    """Links between the nodes around one node that both are closer than what one of them has."""
+    """New links between the nodes around one node, closer than what the linked node has."""
 
     def of_batch(lists: pa.Array) -> pa.Array:
         flat = lists.flatten()
         names, least = (flat.field(i).to_numpy(zero_copy_only=False) for i in (0, 2))
         codes, offsets = flat.field(1), lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        known, known_at = flat.field(3).flatten().to_numpy(), np.r_[0, np.cumsum(flat.field(3).value_lengths())]
         found, counts = [], []
         for start, end in zip(offsets, offsets[1:]):
             near = Vectors(codes.slice(start, end - start)).closeness(slice(None), slice(None))
             np.fill_diagonal(near, FAR)
+            order = np.argsort(names[start:end])
+            linked = known[known_at[start]:known_at[end]]
+            place = order[np.searchsorted(names[start:end], linked, sorter=order).clip(max=end - start - 1)]
+            here = names[start + place] == linked
+            near[np.repeat(np.arange(end - start), np.diff(known_at[start:end + 1]))[here], place[here]] = FAR
             best = largest(near, HEARD)
             near = np.take_along_axis(near, best, axis=1)
             row, place = np.nonzero(near > least[start:end, None])
@@ -185,12 +202,14 @@ def meet(around: Column) -> Column:
 
 def neighbour_graph(nodes: DataFrame, count: int) -> DataFrame:
     """Links ``node, other, near, new`` from each of the ``count`` nodes to its nearest found."""
-    links = within_blocks(nodes, count, 0)
+    edges = block_edges(nodes, count)
+    links = within_blocks(nodes, edges[0], 0)
     for direction in range(1, DIRECTIONS):
-        links = links.unionAll(within_blocks(nodes, count, direction))
+        links = links.unionAll(within_blocks(nodes, edges[direction], direction))
+    nodes = nodes.select("node", "code")
     links = kept(best_links(links.withColumn("new", F.lit(True)), NEIGHBOURS))
     for _ in range(DESCENTS):
-        news = surroundings(links, nodes, count).select(F.explode(meet(F.col("around"))).alias("link"))
+        news = surroundings(links, with_wishes(nodes, links), count).select(F.explode(meet(F.col("around"))).alias("link"))
         links = kept(best_links(links.withColumn("new", F.lit(False))
                                 .unionAll(news.select("link.*", F.lit(True).alias("new"))), NEIGHBOURS))
         if links.where("new").count() <= RENEWED * NEIGHBOURS * count:

@@ -109,3 +109,42 @@ def test_a_link_is_new_only_if_it_was_not_there_before(spark):
     links = spark.createDataFrame([(1, 2, 0.9, False), (1, 2, 0.9, True), (1, 3, 0.8, True), (1, 4, 0.7, False)],
                                   "node long, other long, near double, new boolean")
     assert sorted(map(tuple, neighbours.best_links(links, 2).collect())) == [(1, 2, 0.9, False), (1, 3, 0.8, True)]
+
+
+def near_copies(count, length=16):
+    """Nodes of ``count`` made-up vectors that are one vector plus slight noise."""
+    pick = np.random.default_rng(11)
+    return [(i, v.tolist()) for i, v in enumerate(pick.normal(size=length) + pick.normal(scale=0.01, size=(count, length)))]
+
+
+def as_nodes(spark, rows):
+    frame = spark.createDataFrame(rows, "node long, vector array<float>")
+    return frame.withColumn("packed", neighbours.packed(F.col("vector"), 16)).select("node", "packed.*").localCheckpoint()
+
+
+def test_neighbours_that_meet_propose_only_links_that_are_new(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 150)
+    nodes = as_nodes(spark, near_copies(600))
+    edges = neighbours.block_edges(nodes, 600)
+    both = neighbours.within_blocks(nodes, edges[0], 0).unionAll(neighbours.within_blocks(nodes, edges[1], 1))
+    links = neighbours.best_links(both.withColumn("new", F.lit(True)), neighbours.NEIGHBOURS).localCheckpoint()
+    around = neighbours.surroundings(links, neighbours.with_wishes(nodes.select("node", "code"), links), 600)
+    proposed = around.select(F.explode(neighbours.meet(F.col("around"))).alias("link")).select("link.*").localCheckpoint()
+    assert proposed.count() > 0
+    assert proposed.join(links, ["node", "other"]).count() == 0
+
+
+def test_first_links_do_not_depend_on_the_number_of_partitions(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 150)
+    nodes = as_nodes(spark, near_copies(600))
+    edges = neighbours.block_edges(nodes, 600)
+    assert [len(e) for e in edges] == [3] * neighbours.DIRECTIONS
+    first = lambda: sorted(map(tuple, neighbours.within_blocks(nodes, edges[0], 0).collect()))
+    few = first()
+    assert len(few) == 600 * neighbours.NEIGHBOURS
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "61")
+    try:
+        assert first() == few
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
