@@ -1,7 +1,8 @@
 """Approximate nearest neighbours by inner product, over a neighbour graph.
 
-NN-descent builds the graph. It starts from the best neighbours within blocks of vectors that lie
-next to each other along random directions, and then repeats one Spark join: every vector's
+NN-descent builds the graph. It starts from the best neighbours within blocks of vectors. Blocks come from
+halving the table again and again, each time along another random line, so their vectors are near in several
+directions and fewer first links need replacing. Then it repeats one Spark join: every vector's
 neighbours meet each other, as neighbours of a neighbour are likely to be near, and each keeps the best
 it has seen. Those that meet say only what is news to the other, so the links proposed grow with what a round can
 improve, not with how closely a group of near copies is knit. A search walks the graph greedily: it starts at the query's own neighbours, looks at the
@@ -30,8 +31,8 @@ from loglens.llm.components import kept
 
 #: Neighbours kept for each node, and those that meet at a node when links to it count too.
 NEIGHBOURS, MEETING = 24, 48
-# The first graph: vectors in a block, and random directions along which blocks are cut.
-BLOCK, DIRECTIONS = 4096, 3
+# The first graph: vectors in a block, how often all vectors are cut into blocks, and the random lines of each time.
+BLOCK, DIRECTIONS, LINES = 4096, 3, 6
 # The graph is done when a round renews no more than this share of its links, or after so many rounds.
 RENEWED, DESCENTS = 0.02, 12
 # Of those that meet, the most that each hears of at once.
@@ -60,8 +61,8 @@ def small_batches(spark: SparkSession) -> Iterator[None]:
 
 
 def packed(vectors: Column, length: int) -> Column:
-    """``code`` and places along random directions of a column of valid vectors."""
-    directions = np.random.default_rng(0).normal(size=(length, DIRECTIONS))
+    """``code`` and ``places`` along random lines of a column of valid vectors."""
+    lines = np.random.default_rng(0).normal(size=(length, DIRECTIONS * LINES))
     largest_whole = 2 ** ((53 - length.bit_length()) // 2) - 1  # doubles hold sums of products exactly
 
     def of_batch(vectors: pa.Array) -> pa.Array:
@@ -71,12 +72,12 @@ def packed(vectors: Column, length: int) -> Column:
         data = np.concatenate([factor[:, None].view(np.uint8), whole.view(np.uint8)], axis=1)
         offsets = np.arange(len(x) + 1, dtype=np.int32) * (4 * length + 8)
         codes = pa.Array.from_buffers(pa.binary(), len(x), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
-        return pa.StructArray.from_arrays([codes, *map(pa.array, (x @ directions).T.copy())],
-                                          names=["code", *(f"place{i}" for i in range(DIRECTIONS))])
+        ends = np.arange(len(x) + 1, dtype=np.int32) * lines.shape[1]
+        places = pa.ListArray.from_arrays(pa.array(ends), pa.array((x @ lines).ravel()))
+        return pa.StructArray.from_arrays([codes, places], names=["code", "places"])
 
     of_batch.__annotations__ = {"vectors": pa.Array, "return": pa.Array}
-    places = ",".join(f"place{i}:double" for i in range(DIRECTIONS))
-    return F.arrow_udf(of_batch, f"struct<code:binary,{places}>")(vectors)
+    return F.arrow_udf(of_batch, "struct<code:binary,places:array<double>>")(vectors)
 
 
 class Vectors:
@@ -98,24 +99,66 @@ def largest(table: np.ndarray, most: int) -> np.ndarray:
     return np.argpartition(-table, most - 1, axis=1)[:, :most]
 
 
-def block_edges(nodes: DataFrame, count: int) -> list[list[float]]:
-    """For each direction, the places at which blocks of about ``BLOCK`` of the ``count`` nodes end."""
-    parts = max(1, round(count / BLOCK))
-    if parts == 1:
-        return [[]] * DIRECTIONS
-    shares = [i / parts for i in range(1, parts)]
-    return list(nodes.agg(*(F.percentile_approx(f"place{i}", shares, max(10_000, 20 * parts)).alias(f"edges{i}")
-                            for i in range(DIRECTIONS))).first())
+def along(places: pa.Array, direction: int, halving: int) -> np.ndarray:
+    """Places along the line of a halving. Lines take turns if there are more halvings."""
+    table = places.flatten().to_numpy(zero_copy_only=False).reshape(len(places), DIRECTIONS * LINES)
+    return table[:, direction * LINES + halving % LINES]
+
+
+def first_block(places: pa.Array, edges: np.ndarray, direction: int, halvings: int) -> np.ndarray:
+    """The first of the blocks that a vector may still be in after so many halvings."""
+    first, end = np.zeros(len(places), np.int64), np.full(len(places), len(edges) + 1)
+    for halving in range(halvings):
+        middle = (first + end) // 2
+        after = along(places, direction, halving) > edges[middle - 1]
+        first, end = np.where(after, middle, first), np.where(after, end, middle)
+    return first
 
 
-def within_blocks(nodes: DataFrame, edges: list[float], direction: int) -> DataFrame:
-    """Links of nodes to the best in their block along a direction, whose blocks end at ``edges``.
+def to_halve(places: Column, edges: np.ndarray, halving: int) -> Column:
+    """For each direction the blocks that a vector is in so far, and its place along the line that halves them."""
+
+    def of_batch(places: pa.Array) -> pa.Array:
+        columns = [np.tile(np.arange(DIRECTIONS), len(places)),
+                   np.stack([first_block(places, e, i, halving) for i, e in enumerate(edges)], axis=1).ravel(),
+                   np.stack([along(places, i, halving) for i in range(DIRECTIONS)], axis=1).ravel()]
+        return pa.ListArray.from_arrays(
+            pa.array(np.arange(len(places) + 1, dtype=np.int32) * DIRECTIONS),
+            pa.StructArray.from_arrays(list(map(pa.array, columns)), names=["direction", "first", "place"]))
+
+    of_batch.__annotations__ = {"places": pa.Array, "return": pa.Array}
+    return F.arrow_udf(of_batch, "array<struct<direction:long,first:long,place:double>>")(places)
+
+
+def block_edges(nodes: DataFrame, count: int) -> np.ndarray:
+    """For each direction, the places at which the ``count`` nodes are halved until blocks hold about ``BLOCK``.
+
+    Edge ``i`` lies between the blocks up to ``i`` and those after it, among the blocks that it halves.
+    """
+    parts = max(1, round(count / BLOCK))
+    edges = np.zeros((DIRECTIONS, parts - 1))
+    ends = {0: parts}  # of the blocks that are still together, by the first of them
+    for halving in range((parts - 1).bit_length()):
+        share = {first: (end - first) // 2 / (end - first) for first, end in ends.items()}
+        shares = sorted(set(share.values()))
+        halves = (nodes.select(F.explode(to_halve(F.col("places"), edges, halving)).alias("cut"))
+                  .groupBy("cut.direction", "cut.first").agg(F.percentile_approx("cut.place", shares, 10_000)))
+        for direction, first, places in halves.collect():
+            if share[first]:
+                edges[direction, (first + ends[first]) // 2 - 1] = places[shares.index(share[first])]
+        middles = {first: (first + end) // 2 for first, end in ends.items()}
+        ends = {a: b for first, end in ends.items() for a, b in ((first, middles[first]), (middles[first], end)) if a < b}
+    return edges
+
+
+def within_blocks(nodes: DataFrame, edges: np.ndarray, direction: int) -> DataFrame:
+    """Links of nodes to the best in their block, for a direction's blocks with these ``edges``.
 
     Blocks are groups, so they are the same however many partitions the session makes.
     """
 
     def block(places: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(edges, places.to_numpy(zero_copy_only=False)), pa.int64())
+        return pa.array(first_block(places, edges, direction, len(edges).bit_length()))
 
     def link(table: pa.Table) -> pa.Table:
         names, vectors = table["node"].to_numpy(), Vectors(table["code"].combine_chunks())
@@ -131,7 +174,7 @@ def within_blocks(nodes: DataFrame, edges: list[float], direction: int) -> DataF
         return pa.concat_tables(found)
 
     block.__annotations__ = {"places": pa.Array, "return": pa.Array}
-    return (nodes.select("node", "code", F.arrow_udf(block, "long")(f"place{direction}").alias("block"))
+    return (nodes.select("node", "code", F.arrow_udf(block, "long")("places").alias("block"))
             .groupBy("block").applyInArrow(link, "node long, other long, near double"))
 
 

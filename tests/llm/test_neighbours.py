@@ -148,3 +148,18 @@ def test_first_links_do_not_depend_on_the_number_of_partitions(spark, monkeypatc
         assert first() == few
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_first_links_hold_most_near_vectors_among_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 250)
+    vectors = np.random.default_rng(3).normal(size=(4000, 16))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    nodes = as_nodes(spark, [(i, v.tolist()) for i, v in enumerate(vectors)])
+    edges = neighbours.block_edges(nodes, 4000)
+    found = {tuple(r) for i in range(neighbours.DIRECTIONS)
+             for r in neighbours.within_blocks(nodes, edges[i], i).select("node", "other").collect()}
+    near = vectors @ vectors.T
+    np.fill_diagonal(near, -1)
+    nearest = np.argsort(-near, axis=1)[:, :10]
+    share = np.mean([(i, int(other)) in found for i, others in enumerate(nearest) for other in others])
+    assert share > 0.5
