@@ -22,12 +22,15 @@ is one row with a running count for each mode, and only alerts are listed by
 mode. Files are cut into chunks of
 ``chunk_lines`` line numbers so one huge file spreads over many tasks; each
 chunk's leading run is continued from the run carried out of earlier chunks,
-which a small per-chunk summary table provides.
+which a small per-chunk summary table provides. After the sort, only rows that may
+raise an alert and each chunk's last row, which has the chunk's totals, are kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -103,12 +106,15 @@ def alerts_of_seconds(per_second: DataFrame, threshold: int = BRUTE_FORCE_THRESH
 
 def error_streak_alerts(matched: DataFrame, modes: list[str] | None = None,
                         every: int = STREAK_EVERY, chunk_lines: int = STREAK_CHUNK_LINES,
-                        carried: DataFrame | None = None) -> DataFrame:
+                        carried: DataFrame | None = None,
+                        with_runs: bool = False) -> DataFrame | tuple[DataFrame, DataFrame]:
     """Alerting rows ``(mode, source_file, line_no, ts)`` of server-error runs.
 
     ``matched`` are the rows that some mode reports (``events.matched_events``), with
     source_file, line_no, ts, event_types and ``status`` (the effective status). Exact repeats are
     consecutive rows. ``carried`` has the length ``run`` of the run in which a ``source_file`` already is.
+    With ``with_runs``, the length of the run in which each ``source_file`` is after its last row is returned
+    too, as ``run_<mode>``.
     """
     modes = modes or MODES
     err, types = F.col("err"), F.col("event_types")
@@ -116,14 +122,18 @@ def error_streak_alerts(matched: DataFrame, modes: list[str] | None = None,
     rows = matched.select("source_file", "line_no", "ts", "event_types",
                           F.coalesce(F.col("status").between(500, 599), F.lit(False)).alias("err"),
                           F.floor(F.col("line_no") / chunk_lines).alias("chunk"))
-    w = (Window.partitionBy(*chunk_keys).orderBy("line_no")
-         .rowsBetween(Window.unboundedPreceding, 0))
+    in_order = Window.partitionBy(*chunk_keys).orderBy("line_no")
+    w = in_order.rowsBetween(Window.unboundedPreceding, 0)
     # For each mode the running count of errors, and its value at the last other row so far.
     rows = rows.select("*", *(F.sum((err & shown_in(m, types)).cast("bigint")).over(w).alias(f"errors_{m}")
                               for m in modes))
     rows = rows.select("*", *(F.max(F.when(~err & shown_in(m, types), F.col(f"errors_{m}"))).over(w)
-                              .alias(f"ended_{m}") for m in modes))
-    rows = stored(rows, "error-runs")
+                              .alias(f"ended_{m}") for m in modes),
+                       F.lead(F.lit(True), 1, False).over(in_order).alias("followed"))
+    # A chunk's leading run may go on from an earlier chunk, so any of its errors may raise an alert.
+    may_alert = [shown_in(m, types) & (F.col(f"ended_{m}").isNull()
+                                       | ((F.col(f"errors_{m}") - F.col(f"ended_{m}")) % every == 0)) for m in modes]
+    rows = stored(rows.where(~F.col("followed") | (err & reduce(or_, may_alert))).drop("followed"), "error-runs")
 
     chunks = rows.groupBy(*chunk_keys).agg(
         *(F.max(f"{name}_{m}").alias(f"{name}_{m}") for name in ("errors", "ended") for m in modes))
@@ -144,9 +154,15 @@ def error_streak_alerts(matched: DataFrame, modes: list[str] | None = None,
         run = F.when(ended.isNull(), F.col(f"carried_{mode}") + errors).otherwise(errors - ended)
         return F.when(shown_in(mode, types) & (run % every == 0), F.lit(mode))
 
-    return (rows.where("err").join(runs, chunk_keys)
-            .select(F.explode(F.array(*map(alerting, modes))).alias("mode"), "source_file", "line_no", "ts")
-            .where(F.col("mode").isNotNull()))
+    alerts = (rows.where("err").join(runs, chunk_keys)
+              .select(F.explode(F.array(*map(alerting, modes))).alias("mode"), "source_file", "line_no", "ts")
+              .where(F.col("mode").isNotNull()))
+    if not with_runs:
+        return alerts
+    return alerts, chunks.groupBy("source_file").agg(*(
+        (F.coalesce(F.sum(f"errors_{m}"), F.lit(0)) - F.coalesce(
+            F.max(F.col(f"before_{m}") + F.col(f"ended_{m}")), -F.coalesce(F.max("run"), F.lit(0)))).alias(f"run_{m}")
+        for m in modes))
 
 
 def alert_counts(brute: DataFrame, streaks: DataFrame, modes: list[str]) -> DataFrame:

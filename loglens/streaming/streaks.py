@@ -49,25 +49,19 @@ def judge_batch(rows: DataFrame, path: str, batch: int, every: int = STREAK_EVER
              .select("source_file", F.coalesce("ended", F.lit(0)).alias("replaces_from")))
     again = stored(again, "again")
     earlier = earlier.join(again, "source_file").where("line_no > replaces_from").select(*rows.columns)
-    judged = stored(rows.unionByName(earlier), "judged")
 
     carried = files.where("not late and run > 0").select("source_file", "run")
-    alerts = error_streak_alerts(judged, ["full"], every, carried=carried).select(
-        "source_file", "line_no", "ts", F.lit(None).cast("bigint").alias("replaces_from"))
+    alerts, after = error_streak_alerts(rows.unionByName(earlier), ["full"], every, carried=carried, with_runs=True)
+    alerts = alerts.select("source_file", "line_no", "ts", F.lit(None).cast("bigint").alias("replaces_from"))
     marks = again.select("source_file", F.lit(None).cast("bigint").alias("line_no"),
                          F.lit(None).cast("timestamp").alias("ts"), "replaces_from")
     store_batch(alerts.unionByName(marks).withColumn("batch", F.lit(batch).cast("bigint")),
                 f"{path}/alerts", batch)
 
-    last_end = judged.groupBy("source_file").agg(F.max(F.when(~_is_error(), F.col("line_no"))).alias("ended"))
-    since = (judged.join(last_end, "source_file")
-             .groupBy("source_file", "ended").agg(F.count_if(
-                 _is_error() & (F.col("line_no") > F.coalesce("ended", F.lit(-1)))).alias("errors")))
-    goes_on = F.when(F.col("ended").isNull() & ~F.col("late"), F.coalesce("run", F.lit(0))).otherwise(F.lit(0))
-    changed = files.join(since, "source_file").select(
+    changed = files.join(after, "source_file").select(
         "source_file", F.greatest("last", F.coalesce("last_line", "last")).alias("last_line"),
-        (F.col("errors") + goes_on).alias("run"))
-    rest = runs.join(changed, "source_file", "left_anti")
+        F.col("run_full").alias("run"))
+    rest = runs.join(files, "source_file", "left_anti")
     store_batch(changed.unionByName(rest), f"{path}/runs", batch)
 
 

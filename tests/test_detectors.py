@@ -121,6 +121,35 @@ def test_streak_runs_stay_in_their_file(spark):
     assert D.error_streak_alerts(E.matched_events(E.barrier(ev))).count() == 0
 
 
+@pytest.mark.parametrize("chunk_lines", [4, 1000])
+def test_streaks_store_few_rows_and_give_the_runs_left_open(spark, monkeypatch, chunk_lines):
+    import random
+    pick = random.Random(5)
+    rows = [(f, n, None, pick.choice([1, 2, 4]), pick.choice([500, 503, 503, 200, None]))
+            for f in ("a.log", "b.log", "c.log") for n in range(1, 200)]
+    rows += [("c.log", n, None, 2, 500) for n in range(200, 213)] + [("d.log", n, None, 2, 500) for n in range(1, 9)]
+    rows += [rows[-1], rows[210]]  # delivered twice
+    matched = spark.createDataFrame(rows, "source_file string, line_no long, ts timestamp, event_types int, status int")
+    runs, expected = {"b.log": 4, "d.log": 7}, []
+    carried = spark.createDataFrame(list(runs.items()), "source_file string, run long")
+    for file, line, _, _, status in sorted(rows, key=lambda r: r[:2]):
+        runs[file] = runs.get(file, 0) + 1 if (status or 0) >= 500 else 0
+        if runs[file] and runs[file] % 10 == 0:
+            expected.append((file, line))
+    kept, store = [], D.stored
+
+    def stored(df, name):
+        kept.append(store(df, name))
+        return kept[-1]
+
+    monkeypatch.setattr(D, "stored", stored)
+    alerts, after = D.error_streak_alerts(matched, ["full"], chunk_lines=chunk_lines, carried=carried, with_runs=True)
+    assert sorted((r.source_file, r.line_no) for r in alerts.collect()) == expected and expected
+    assert {r.source_file: r.run_full for r in after.collect()} == runs
+    if chunk_lines == 1000:
+        assert sum(df.count() for df in kept) < len(rows) / 5
+
+
 def test_brute_force_matches_sequential_fold(spark):
     import random
     rng = random.Random(7)
