Classification: generated code stays short enough for the JVM to compile

Symptom: error_groups spent most of its CPU time in the stage that parses and classifies lines, far more than its regular expressions need.
Evidence: Spark fuses that stage into one method of 36,635 bytes. HotSpot never compiles methods over 8,000 bytes, so this one was interpreted for every line.
Fix: classify_lines sets spark.sql.codegen.hugeMethodLimit to 8000 for the session, unless it has a value already. Spark then runs such a stage operator by operator, in short methods.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 569 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 56 -> 45 s, peak JVM execution memory of a task 68 -> 75 MB; at 6 GB of input CPU 3301 -> 1953 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 101 -> 67 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 690 -> 544 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 68 -> 75 MB.

@@ -13,7 +13,7 @@ mode; severity and category counts use matched rows only.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens import MODE_BITS, MODES
@@ -34,6 +34,19 @@ PARSED_COLUMNS = ["source_file", "line_no", "format", "parsed", "ts", "ip", "aut
                   "method", "url"]
 
 
+METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
+JIT_LIMIT_BYTES = 8000  # HotSpot only interprets longer methods
+
+
+def keep_methods_compilable(spark: SparkSession) -> None:
+    """Has Spark run a stage operator by operator if its fused code would be too long for the JVM to compile.
+
+    Code for single operators is split into short methods. A limit that the session already has is kept.
+    """
+    if spark.conf.get(METHOD_LIMIT, None) is None:
+        spark.conf.set(METHOD_LIMIT, str(JIT_LIMIT_BYTES))
+
+
 def _pick(fmt: Column, per_format: dict[str, Column]) -> Column:
     """The value of the row's own format; NULL for other formats."""
     expr = None
@@ -54,6 +67,7 @@ def classify_lines(lines: DataFrame, year: int | None = None, keep: list[str] |
     """
     if keep is None:
         keep = [c for c in ("source_file", "line_no") if c in lines.columns]
+    keep_methods_compilable(lines.sparkSession)
     parsed, folded, rules, outputs = classify_layers()
     df = P.parse_lines(lines, year=year, keep=keep)
     df = df.select("*", parsed.alias("parsed"), *folded)

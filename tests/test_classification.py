@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.operators import events as E
 from loglens.operators import metrics as M
 from loglens.operators.events import classify_lines
 from tests.golden import GOLDEN, GOLDEN_SUMMARY
+from tests.helpers import golden_line, lines_frame
 
 
 @pytest.fixture(scope="module")
@@ -60,3 +62,12 @@ def test_unparsed_rows_have_no_classification(golden_events):
     rows = golden_events.where("not parsed").collect()
     assert {r.source_file for r in rows} == {"a14", "u1", "u2"}
     assert all(r.event_types is None and r.description is None for r in rows)
+
+
+def test_long_generated_code_is_run_in_compilable_parts(spark):
+    for own, expected in ((None, E.JIT_LIMIT_BYTES), ("20000", 20000)):
+        session = spark.newSession()
+        if own:
+            session.conf.set(E.METHOD_LIMIT, own)
+        E.classify_lines(lines_frame(session, [golden_line("a1"), ""]), year=2024)
+        assert int(session.conf.get(E.METHOD_LIMIT)) == expected
