Case folding: replace two characters without looking up every one

Symptom: error_groups, like all classification of log lines, spent about a tenth of its CPU time on folding the case of texts.
Evidence: In a profile, 11 % of the samples were in the translate function, which makes a string of each character and looks it up in a map, to replace two rare characters.
Fix: fold_case replaces the two characters with the replace function, which only searches for them. Results are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 682 -> 569 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 56 -> 45 s, peak JVM execution memory of a task 68 -> 75 MB; at 6 GB of input CPU 3301 -> 1953 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 101 -> 67 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 1 GB of input CPU 690 -> 544 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 57 -> 42 s, peak JVM execution memory of a task 68 -> 75 MB.

@@ -83,7 +83,10 @@ def fold_case(text: Column) -> Column:
     U+FFFD first, so no keyword can match through them. NULL becomes ''.
     Materialise the result as a column when several rules test it.
     """
-    return F.lower(F.translate(F.coalesce(text, F.lit("")), "\u0130\u212a", "\ufffd\ufffd"))
+    safe = F.coalesce(text, F.lit(""))
+    for char in ("\u0130", "\u212a"):
+        safe = F.replace(safe, F.lit(char), F.lit("\ufffd"))
+    return F.lower(safe)
 
 
 def icontains_any(folded: Column, needles: list[str]) -> Column:

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.functions.text import fold_case
 from loglens.operators import events as E
 from loglens.operators import metrics as M
 from loglens.operators.events import classify_lines
@@ -71,3 +72,9 @@ def test_long_generated_code_is_run_in_compilable_parts(spark):
             session.conf.set(E.METHOD_LIMIT, own)
         E.classify_lines(lines_frame(session, [golden_line("a1"), ""]), year=2024)
         assert int(session.conf.get(E.METHOD_LIMIT)) == expected
+
+
+def test_folding_case_matches_ascii_letters_only(spark):
+    texts = [("SQLMap \u0130\u212aIK \u0130\u00c9",), ("",), (None,)]
+    folded = spark.createDataFrame(texts, "text string").select(fold_case(F.col("text")).alias("folded"))
+    assert [r.folded for r in folded.collect()] == ["sqlmap \ufffd\ufffdik \ufffd\u00e9", "", ""]
